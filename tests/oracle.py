@@ -35,7 +35,8 @@ def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        # Dates arrive as midnight timestamps from DuckDB; compare as dates.
+        return v.isoformat().removesuffix("T00:00:00")
     if isinstance(v, dt.date):
         return v.isoformat()
     if hasattr(v, "item"):
