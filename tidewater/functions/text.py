@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def split_words(text: Column) -> Column:
@@ -24,19 +22,12 @@ def words_of_lines(lines: DataFrame, text_col: str = "value",
         .select(*keep, (F.col("pos0") + 1).cast("int").alias("pos"), "word")
 
 
-@F.pandas_udf(T.StringType())
-def _upper_full(words: pd.Series) -> pd.Series:
-    # Python's str.upper applies the full Unicode case rules, including
-    # one-to-many mappings such as 'ß' -> 'SS'.
-    return words.str.upper()
-
-
-def upper_full(col: Column) -> Column:
-    """Upper-case with full Unicode rules ('straße' -> 'STRASSE')."""
-    return _upper_full(col)
-
-
 def register_upper(spark: SparkSession, name: str = "to_upper") -> str:
-    """Register the upper-case function so SQL can call it by ``name``."""
-    spark.udf.register(name, _upper_full)
+    """Register a SQL function ``name(s)`` that upper-cases with full Unicode
+    rules ('straße' -> 'STRASSE').  It is a SQL function over the built-in
+    ``upper``, so it runs in the JVM with no Python round trip.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"not a function name: {name!r}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING RETURN upper(s)")
     return name

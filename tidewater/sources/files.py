@@ -31,15 +31,15 @@ def parse_sensor_lines(lines: DataFrame) -> DataFrame:
     """
     kept = lines.where(~F.col("value").rlike(BLANK_PATTERN))
     parts = F.split(F.col("value"), ",", -1)
-    ts_txt, vc_txt = F.element_at(parts, 2), F.element_at(parts, 3)
-    ts_val, vc_val = F.try_cast(ts_txt, "bigint"), F.try_cast(vc_txt, "int")
+    ts_txt, vc_txt = F.try_element_at(parts, F.lit(2)), F.try_element_at(parts, F.lit(3))
+    ts_val, vc_val = ts_txt.try_cast("bigint"), vc_txt.try_cast("int")
     good = F.coalesce(
-        (F.size(parts) == 3) & (F.element_at(parts, 1) != "")
+        (F.size(parts) == 3) & (F.try_element_at(parts, F.lit(1)) != "")
         & ts_txt.rlike(INTEGER_PATTERN) & vc_txt.rlike(INTEGER_PATTERN)
         & ts_val.isNotNull() & vc_val.isNotNull(), F.lit(False))
     return kept.select(
         "line_id", "path", "line_no",
-        F.when(good, F.element_at(parts, 1)).alias("id"),
+        F.when(good, F.try_element_at(parts, F.lit(1))).alias("id"),
         F.when(good, ts_val).alias("ts"),
         F.when(good, vc_val).alias("vc"),
         F.when(good, F.lit("ok")).otherwise(F.lit("bad")).alias("status"))

@@ -52,15 +52,15 @@ def parse_csv_reading(value: Column, sep: str = ",") -> Column:
     vc, none empty.  Any other separator leaves one field and is invalid.
     """
     parts = F.split(value, sep, -1)
-    ts_txt, vc_txt = F.element_at(parts, 2), F.element_at(parts, 3)
+    ts_txt, vc_txt = F.try_element_at(parts, F.lit(2)), F.try_element_at(parts, F.lit(3))
     ok = F.coalesce(
-        (F.size(parts) == 3) & (F.element_at(parts, 1) != "")
-        & ts_txt.rlike(INTEGER_PATTERN) & F.try_cast(ts_txt, "bigint").isNotNull()
+        (F.size(parts) == 3) & (F.try_element_at(parts, F.lit(1)) != "")
+        & ts_txt.rlike(INTEGER_PATTERN) & ts_txt.try_cast("bigint").isNotNull()
         & vc_txt.rlike(DECIMAL_PATTERN), F.lit(False))
     return F.struct(
-        F.when(ok, F.element_at(parts, 1)).alias("id"),
-        F.when(ok, F.try_cast(ts_txt, "bigint")).alias("ts"),
-        F.when(ok, F.try_cast(vc_txt, "double")).alias("vc"),
+        F.when(ok, F.try_element_at(parts, F.lit(1))).alias("id"),
+        F.when(ok, ts_txt.try_cast("bigint")).alias("ts"),
+        F.when(ok, vc_txt.try_cast("double")).alias("vc"),
         ok.alias("ok"))
 
 
