@@ -21,7 +21,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
 def _kind(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}"))
+    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
 
 
 def parse_json_reading(value: Column) -> Column:
