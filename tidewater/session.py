@@ -57,7 +57,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise ValueError("no checkpoint folder: set spark.checkpoint.dir on the session")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("no checkpoint folder: set spark.checkpoint.dir on the session")
+        # Local mode: driver and executors share this machine, so a local
+        # folder is shared by all of them.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
