@@ -33,3 +33,26 @@ def test_matches_sql(spark, sf_mid, fn, sql):
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), odd_dir, sql)
+
+
+def test_forced_split_matches_plain_windows(spark, sf_mid):
+    """Split the hot sensors into chunks and check every scan still matches."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from tidewater.operators.sequence import SplitOptions, running_aggregates, with_neighbors
+    df = s.readings(spark, sf_mid)
+    opts = SplitOptions(hot_keys=[("sensor_1",), ("sensor_2",), ("sensor_3",)], sample_fraction=1.0)
+    w = Window.partitionBy("id").orderBy("seq")
+    got = running_aggregates(df, ["id"], ["seq"], {"t": ("sum", F.col("vc")), "m": ("max", F.col("ts"))}, opts=opts)
+    want = df.select("seq", F.sum("vc").over(w).alias("t"), F.max("ts").over(w).alias("m"))
+    assert got.select("seq", "t", "m").exceptAll(want).count() == 0
+    nb = with_neighbors(df, ["id"], ["ts", "seq"], ["seq"], [1, 2, -1, -2], opts=opts)
+    w2 = Window.partitionBy("id").orderBy("ts", "seq")
+    ref = df.select("seq", *[F.lead("seq", n).over(w2).alias(f"next{n}_seq") for n in (1, 2)],
+                    *[F.lag("seq", n).over(w2).alias(f"prev{n}_seq") for n in (1, 2)])
+    cols = ["seq", "next1_seq", "next2_seq", "prev1_seq", "prev2_seq"]
+    assert nb.select(*cols).exceptAll(ref.select(*cols)).count() == 0
+    glob = running_aggregates(df, [], ["seq"], {"m": ("max", F.col("ts"))}, inclusive=False,
+                              opts=SplitOptions(hot_keys=[], sample_fraction=1.0))
+    ref3 = df.select("seq", F.max("ts").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
+    assert glob.select("seq", "m").exceptAll(ref3).count() == 0

@@ -49,6 +49,9 @@ class SplitOptions:
     pieces_per_partition: int = 4
     hot_keys: list[tuple] | None = None
     seed: int = 7
+    # Keys (and whole inputs) estimated below this many rows are never split:
+    # one task handles them comfortably.
+    min_split_rows: int = 1_000_000
 
 
 def _order_number(df: DataFrame, col: str) -> Column:
@@ -88,14 +91,15 @@ def _hot_table(df: DataFrame, keys: list[str], order_col: str, opts: SplitOption
             if key in shares:
                 hot.append((key, max(shares[key][0], 0.5), shares[key][1]))
     else:
+        total = sample.count()
+        if total == 0 or total / opts.sample_fraction < opts.min_split_rows:
+            return None
         not_null = F.col(keys[0]).isNotNull()
         for k in keys[1:]:
             not_null = not_null & F.col(k).isNotNull()
         counts = sample.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        total = sample.count()
-        if total == 0:
-            return None
-        threshold = max(2, math.ceil(share * total))
+        threshold = max(2, math.ceil(share * total),
+                        math.ceil(opts.min_split_rows * opts.sample_fraction))
         top = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(max_hot).collect()
         if not top:
             return None
@@ -133,9 +137,11 @@ def with_chunks(df: DataFrame, keys: list[str], order_col: str,
     if not keys:
         parts = shuffle_partitions(df.sparkSession)
         pieces = parts * opts.pieces_per_partition
-        q = (df.select(num.alias("_o")).sample(False, max(opts.sample_fraction, 0.05), opts.seed)
-             .agg(F.percentile_approx("_o", [0.001, 0.999], 10000)).first()[0])
-        if not q or q[0] is None:
+        fraction = max(opts.sample_fraction, 0.05)
+        n, q = (df.select(num.alias("_o")).sample(False, fraction, opts.seed)
+                .agg(F.count(F.lit(1)), F.percentile_approx("_o", [0.001, 0.999], 10000)).first())
+        small = opts.hot_keys is None and n / fraction < opts.min_split_rows
+        if small or not q or q[0] is None:
             return df.withColumn(CHUNK, F.lit(0)).withColumn(HOT, F.lit(True))
         lo, hi = float(q[0]), float(q[1])
         width = max((hi - lo) / pieces, 1e-9)

@@ -124,59 +124,67 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: KeyedFun
 
 @dataclass
 class MergeableAccumulator:
-    """A user aggregate: ``create() -> acc``, ``add(acc, value) -> acc``,
-    ``merge(a, b) -> acc`` and ``result(acc) -> value``.  Accumulators must be
-    tuples of numbers so partial results can travel between tasks.
+    """A user aggregate given as vectorised steps over pandas groups.
 
-    ``fold(values)`` folds a whole pandas Series into a fresh accumulator; by
-    default it applies ``add`` value by value, and a vectorised version can
-    be supplied.
+    * ``fold(values_by_group) -> DataFrame``: fold each group's values (a
+      pandas ``SeriesGroupBy``) into accumulator columns ``acc_fields``;
+    * ``merge(accs_by_group) -> DataFrame``: merge accumulators of the same
+      group (a ``DataFrameGroupBy`` over ``acc_fields``);
+    * ``result(accs) -> Series``: the final value from merged accumulators.
+
+    Accumulator fields are numbers so partial results can travel between
+    tasks.  Each step handles a whole Arrow batch at once.
     """
-    create: Callable[[], tuple]
-    add: Callable[[tuple, Any], tuple]
-    merge: Callable[[tuple, tuple], tuple]
-    result: Callable[[tuple], Any]
+    fold: Callable[[Any], pd.DataFrame]
+    merge: Callable[[Any], pd.DataFrame]
+    result: Callable[[pd.DataFrame], pd.Series]
     acc_fields: list[str]
-    fold: Callable[[pd.Series], tuple] | None = None
-
-    def fold_series(self, values: pd.Series) -> tuple:
-        if self.fold is not None:
-            return self.fold(values)
-        acc = self.create()
-        for v in values:
-            acc = self.add(acc, None if pd.isna(v) else v)
-        return acc
 
 
 def aggregate_with(df: DataFrame, keys: list[str], value: str, acc: MergeableAccumulator,
                    result_type: T.DataType, out: str = "result") -> DataFrame:
     """Apply ``acc`` per group in two phases.
 
-    Phase one folds each task's rows into one partial accumulator per group
-    (``mapInPandas``, no shuffle).  Only those partials are shuffled; phase
-    two merges them per group (``applyInPandas``).  A hot group therefore
-    sends one small row per task, not its rows.
+    Phase one folds every Arrow batch of every task into one partial
+    accumulator per group present in the batch (``mapInPandas``, no
+    shuffle).  Only partials are shuffled, hash-partitioned by group and
+    sorted; phase two merges them batch by batch, carrying the last group of
+    a batch into the next, so no group is ever gathered whole and a hot
+    group costs one small partial per batch.
     """
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + [T.StructField(f, T.DoubleType()) for f in acc.acc_fields])
+    final_schema = T.StructType(key_fields + [T.StructField(out, result_type)])
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict[tuple, tuple] = {}
         for batch in batches:
-            for key, group in batch.groupby(keys, dropna=False, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                folded = acc.fold_series(group[value])
-                accs[key] = acc.merge(accs[key], folded) if key in accs else folded
-        if accs:
-            yield pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=keys + acc.acc_fields)
+            if batch.empty:
+                continue
+            folded = acc.fold(batch.groupby(keys, dropna=False, sort=False)[value]).reset_index()
+            yield folded[keys + acc.acc_fields].astype({f: "float64" for f in acc.acc_fields})
 
-    final_schema = T.StructType(key_fields + [T.StructField(out, result_type)])
+    def finish(merged: pd.DataFrame) -> pd.DataFrame:
+        res = merged[keys].copy()
+        res[out] = acc.result(merged[acc.acc_fields]).to_numpy()
+        return res
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        total = acc.create()
-        for row in pdf[acc.acc_fields].itertuples(index=False):
-            total = acc.merge(total, tuple(row))
-        return pd.DataFrame([[*pdf.iloc[0][keys].tolist(), acc.result(total)]], columns=keys + [out])
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pending = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            if pending is not None:
+                batch = pd.concat([pending, batch], ignore_index=True)
+            merged = acc.merge(batch.groupby(keys, dropna=False, sort=False)[acc.acc_fields]).reset_index()
+            last = batch.iloc[[-1]][keys]
+            is_last = (merged[keys].astype(object).values == last.astype(object).values).all(axis=1)
+            pending = merged[is_last][keys + acc.acc_fields]
+            done = merged[~is_last]
+            if not done.empty:
+                yield finish(done)
+        if pending is not None and not pending.empty:
+            yield finish(pending)
 
     partials = df.select(*keys, value).mapInPandas(partial, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(merge, final_schema)
+    arranged = partials.repartition(*keys).sortWithinPartitions(*keys)
+    return arranged.mapInPandas(merge, final_schema)

@@ -118,12 +118,10 @@ def sensor_clock_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Mean as a user aggregate: (sum, count) accumulators merged by addition.
 MEAN_ACCUMULATOR = MergeableAccumulator(
-    create=lambda: (0.0, 0.0),
-    add=lambda acc, v: acc if v is None else (acc[0] + v, acc[1] + 1),
-    merge=lambda a, b: (a[0] + b[0], a[1] + b[1]),
-    result=lambda acc: acc[0] / acc[1] if acc[1] else None,
+    fold=lambda values: values.agg(vc_sum="sum", vc_n="count"),
+    merge=lambda accs: accs.sum(),
+    result=lambda accs: (accs["vc_sum"] / accs["vc_n"]).where(accs["vc_n"] > 0),
     acc_fields=["vc_sum", "vc_n"],
-    fold=lambda s: (float(s.sum()), float(s.count())),
 )
 
 
