@@ -32,7 +32,11 @@ def parse_json_reading(value: Column) -> Column:
     matter.  Invalid text (truncated, duplicate keys, wrong types) gives
     ``ok = false`` and null fields.
     """
-    v = F.try_parse_json(value)
+    return reading_from_variant(F.try_parse_json(value))
+
+
+def reading_from_variant(v: Column) -> Column:
+    """``parse_json_reading`` on text already parsed to a variant."""
     id_ok = (_kind(v, "id") == "STRING") & (F.try_variant_get(v, "$.id", "string") != "")
     ts_ok = _kind(v, "ts").isin(*INT_TYPES)
     vc_kind = _kind(v, "vc")
@@ -64,9 +68,14 @@ def parse_csv_reading(value: Column, sep: str = ",") -> Column:
         ok.alias("ok"))
 
 
-def _readings(messages: DataFrame, topic: str, parsed: Column, ts_to_instant) -> DataFrame:
+def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, pre=None) -> DataFrame:
     rows = messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-    out = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"), parsed.alias("r"))
+    if pre is not None:
+        # Parse once into its own column; later steps read the parsed value.
+        rows = rows.select("topic", "partition", "offset", "ts", pre.alias("_parsed"))
+    out = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"),
+                      parsed(F.col("_parsed") if pre is not None else F.col("value")).alias("r"))
+    out = out.select("topic", "partition", "offset", "broker_ts", "r")
     return out.select(
         "topic", "partition", "offset", "broker_ts",
         F.col("r.id").alias("id"), F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"),
@@ -76,12 +85,12 @@ def _readings(messages: DataFrame, topic: str, parsed: Column, ts_to_instant) ->
 
 def json_readings(messages: DataFrame, topic: str = "sensor_json") -> DataFrame:
     """Typed readings of a JSON topic; ``ts`` in epoch ms, ``rt`` its instant."""
-    return _readings(messages, topic, parse_json_reading(F.col("value")), F.timestamp_millis)
+    return _readings(messages, topic, reading_from_variant, F.timestamp_millis, pre=F.try_parse_json("value"))
 
 
 def csv_readings(messages: DataFrame, topic: str = "sensor_csv") -> DataFrame:
     """Typed readings of a CSV topic; ``ts`` in epoch seconds, ``rt`` its instant."""
-    return _readings(messages, topic, parse_csv_reading(F.col("value")), F.timestamp_seconds)
+    return _readings(messages, topic, parse_csv_reading, F.timestamp_seconds)
 
 
 def valid(readings: DataFrame) -> DataFrame:
