@@ -110,7 +110,6 @@ def _relaxed(df, keys, order, stages, fields, within, opts):
     current = table.where(F.col(flags[0])).select(
         *keys, F.struct(*[F.col(f) for f in cols]).alias(stages[0].name),
         *[F.col(f"_nx{i}") for i in range(1, len(stages))][:1])
-    lookup_cols = [f"_nx{i}" for i in range(2, len(stages))]
     for i in range(1, len(stages)):
         right = table.select(*keys, F.col("_pos").alias(f"_nx{i}"),
                              F.struct(*[F.col(f) for f in cols]).alias(stages[i].name),
@@ -124,7 +123,6 @@ def _relaxed(df, keys, order, stages, fields, within, opts):
     if within and within.column not in fields:
         out = out.select(*keys, *[F.struct(*[F.col(f"{s.name}.{f}").alias(f) for f in fields]).alias(s.name)
                                   for s in stages])
-    del lookup_cols
     return out
 
 

@@ -53,71 +53,79 @@ def map_with_resource(df: DataFrame, factory: Callable[[], RowResource], schema:
     return df.mapInPandas(run, schema)
 
 
+class Timers:
+    """Event-time timers of the current key: ``register(t)`` and ``delete(t)``."""
+
+    def __init__(self) -> None:
+        self.pending: set = set()
+
+    def register(self, when) -> None:
+        self.pending.add(when)
+
+    def delete(self, when) -> None:
+        self.pending.discard(when)
+
+    def due(self, now) -> list:
+        """Pop and return, in time order, the timers at or before ``now``
+        (all of them when ``now`` is None)."""
+        fired = sorted(t for t in self.pending if now is None or t <= now)
+        self.pending.difference_update(fired)
+        return fired
+
+
 class KeyedFunction:
-    """User code for ``keyed_process``.
+    """User code for ``keyed_process``, called per key in the key's order.
 
-    ``process`` receives the key, the key's rows in order (pandas, in
-    batches) and a mutable ``state`` dict; it yields output rows as dicts.
-    ``on_timer`` runs for every registered timer (``state['timers']``, a
-    list of event times) that the key's last event time passes, and once more
-    at end of input for timers still pending.
+    ``on_row(key, row, state, timers)`` sees each row (a dict) with the
+    key's mutable ``state`` dict and its ``timers``; ``on_timer(key, when,
+    state, timers)`` runs when the key's event time reaches a registered
+    timer, before the row that reaches it, and for every timer still
+    pending at the end of input.  Both return an iterable of output dicts.
     """
 
-    def process(self, key: tuple, rows: pd.DataFrame, state: dict) -> Iterator[dict]:
-        return iter(())
+    def on_row(self, key: tuple, row: dict, state: dict, timers: Timers):
+        return ()
 
-    def on_timer(self, key: tuple, when: Any, state: dict) -> Iterator[dict]:
-        return iter(())
+    def on_timer(self, key: tuple, when: Any, state: dict, timers: Timers):
+        return ()
 
 
 def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: KeyedFunction,
-                  schema: T.StructType | str, time_col: str | None = None) -> DataFrame:
-    """Run ``fn`` over each key's rows in ``order``.
+                  schema: T.StructType | str, time_col: str) -> DataFrame:
+    """Run ``fn`` over each key's rows in ``order`` with state and timers.
 
     Rows are hash-partitioned by key and sorted within partitions, then
     streamed through ``mapInPandas``: a key's rows arrive as consecutive
-    batches and only the current key's state is in memory, so a hot key is
-    streamed, never collected.
+    batches and only the current key's state is held, so a key of any size
+    is streamed, never collected.  (Arbitrary user code is sequential per
+    key, so one key's rows run in one task.)
     """
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
     out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     names = out_schema.fieldNames()
 
-    def fire(key, state, upto):
-        timers = sorted(state.get("timers", []))
-        due = [t for t in timers if upto is None or t <= upto]
-        state["timers"] = [t for t in timers if not (upto is None or t <= upto)]
-        for t in due:
-            yield from fn.on_timer(key, t, state)
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, state, buffer = None, {}, []
+        current, state, timers = None, {}, Timers()
+        out: list[dict] = []
         for batch in batches:
-            if batch.empty:
-                continue
-            key_frame = batch[keys]
-            change = (key_frame != key_frame.shift()).any(axis=1)
-            starts = list(batch.index[change]) + [None]
-            bounds = [batch.index.get_loc(s) for s in starts[:-1]] + [len(batch)]
-            segments = [(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1)]
-            for lo, hi in segments:
-                seg = batch.iloc[lo:hi]
-                key = tuple(seg.iloc[0][k] for k in keys)
+            for row in batch.to_dict("records"):
+                key = tuple(row[k] for k in keys)
                 if key != current:
                     if current is not None:
-                        buffer.extend(fire(current, state, None))
-                    current, state = key, {}
-                last_time = seg[time_col].iloc[-1] if time_col else None
-                buffer.extend(fn.process(key, seg.reset_index(drop=True), state))
-                if time_col:
-                    buffer.extend(fire(key, state, last_time))
-            if buffer:
-                yield pd.DataFrame(buffer, columns=names)
-                buffer = []
+                        for t in timers.due(None):
+                            out.extend(fn.on_timer(current, t, state, timers))
+                    current, state, timers = key, {}, Timers()
+                for t in timers.due(row[time_col]):
+                    out.extend(fn.on_timer(key, t, state, timers))
+                out.extend(fn.on_row(key, row, state, timers))
+            if out:
+                yield pd.DataFrame(out, columns=names)
+                out = []
         if current is not None:
-            buffer.extend(fire(current, state, None))
-        if buffer:
-            yield pd.DataFrame(buffer, columns=names)
+            for t in timers.due(None):
+                out.extend(fn.on_timer(current, t, state, timers))
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     return arranged.mapInPandas(run, out_schema)
 
