@@ -110,3 +110,17 @@ def sum_changes(df: DataFrame, keys: list[str], order: str, value: str,
     return out.select(order, F.col("r.ord").cast("int").alias("ord"), F.col("r.op").alias("op"),
                       F.col("r.op").startswith("+").alias("is_add"), *keys,
                       F.col("r.value_sum").cast("long").alias("value_sum"))
+
+
+def running_distinct(df: DataFrame, keys: list[str], order: list[str], value: str,
+                     out: str = "distinct_so_far", opts: SplitOptions | None = None) -> DataFrame:
+    """Every row with the number of distinct ``value`` seen so far in its key.
+
+    A row counts when it is the first of its value (a prefix count per key
+    and value equal to 1); the flags are then summed per key.  Both steps
+    are skew-safe prefix scans.
+    """
+    numbered = running_aggregates(df, keys + [value], order, {"_occ": ("count", F.lit(1))}, opts=opts)
+    flagged = numbered.withColumn("_first", F.when(F.col("_occ") == 1, 1).otherwise(0))
+    res = running_aggregates(flagged, keys, order, {out: ("sum", F.col("_first"))}, opts=opts)
+    return res.withColumn(out, F.col(out).cast("long")).drop("_occ", "_first")
