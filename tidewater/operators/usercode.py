@@ -119,13 +119,13 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: KeyedFun
                     out.extend(fn.on_timer(key, t, state, timers))
                 out.extend(fn.on_row(key, row, state, timers))
             if out:
-                yield pd.DataFrame(out, columns=names)
+                yield pd.DataFrame(out, columns=names, dtype=object)
                 out = []
         if current is not None:
             for t in timers.due(None):
                 out.extend(fn.on_timer(current, t, state, timers))
         if out:
-            yield pd.DataFrame(out, columns=names)
+            yield pd.DataFrame(out, columns=names, dtype=object)
 
     return arranged.mapInPandas(run, out_schema)
 
