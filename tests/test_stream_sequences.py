@@ -57,3 +57,19 @@ def test_order_status_stream(spark, sf_small, tmp_path):
     _same(got.select("order_id", "create_seq", "create_ts", "status"), orders.order_pay_status(spark, sf_small))
     paid = got.where("status = 'paid'").select("order_id", "create_seq", "pay_seq", "create_ts", "pay_ts", "tx_id")
     _same(paid, orders.order_pay_match(spark, sf_small))
+
+
+def test_lateness_stream_equals_batch_with_restart(spark, sf_small, tmp_path):
+    from tidewater.operators.lateness import late_window_counts
+    from tidewater.streaming.lateness import tag_lateness_stream, window_counts_from
+    landing = str(tmp_path / "landing")
+    acc, late, ck = str(tmp_path / "acc"), str(tmp_path / "late"), str(tmp_path / "ck")
+    for which in ([0, 1], [2, 3]):
+        _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 4, which=which)
+        tag_lateness_stream(_stream(spark, landing, SENSOR_READINGS), "seq", "ts", 5, 2, 2, acc, late, ck)
+    got = window_counts_from(spark, acc, ["id"]).select(
+        "id", F.timestamp_seconds("win_start").alias("window_start"),
+        F.timestamp_seconds("win_end").alias("window_end"), "n", "n_updates")
+    _same(got, sensors.sensor_window_late_updates(spark, sf_small))
+    late_rows = spark.read.parquet(late).select("seq")
+    _same(late_rows, sensors.sensor_late_rows(spark, sf_small).select("seq"))

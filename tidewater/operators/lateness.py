@@ -25,14 +25,19 @@ ON_TIME, LATE_OK, TOO_LATE = "on_time", "late_ok", "too_late"
 
 
 def classify_lateness(df: DataFrame, arrival: str, ts: str, size: int, delay: int,
-                      lateness: int, opts: SplitOptions | None = None) -> DataFrame:
+                      lateness: int, opts: SplitOptions | None = None,
+                      max_seen_before: int | None = None) -> DataFrame:
     """Add ``wm`` (epoch number, null for the first row), ``win_start``,
     ``win_end`` (epoch numbers of the row's tumbling window) and ``status``.
 
     ``ts`` and the durations share one unit (for example seconds).
+    ``max_seen_before`` is the largest event time of rows that came before
+    this frame (a stream's earlier micro-batches).
     """
     seen = running_aggregates(df, [], [arrival], {"_max_before": ("max", F.col(ts))},
                               inclusive=False, opts=opts)
+    if max_seen_before is not None:
+        seen = seen.withColumn("_max_before", F.greatest(F.col("_max_before"), F.lit(max_seen_before)))
     start = F.col(ts) - F.pmod(F.col(ts), F.lit(size))
     wm = F.col("_max_before") - F.lit(delay)
     status = (F.when(F.col("_max_before").isNull(), F.lit(ON_TIME))
