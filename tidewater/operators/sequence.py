@@ -52,6 +52,9 @@ class SplitOptions:
     # Keys (and whole inputs) estimated below this many rows are never split:
     # one task handles them comfortably.
     min_split_rows: int = 1_000_000
+    # A fixed chunk expression, non-decreasing in the ordering, used for every
+    # row instead of sampling (for example the day of an epoch-seconds column).
+    chunk_by: Column | None = None
 
 
 def _order_number(df: DataFrame, col: str) -> Column:
@@ -134,6 +137,8 @@ def with_chunks(df: DataFrame, keys: list[str], order_col: str,
     """Add ``_chunk`` (int) and ``_hot`` (bool) columns as described above."""
     opts = opts or SplitOptions()
     num = _order_number(df, order_col)
+    if opts.chunk_by is not None:
+        return df.withColumn(CHUNK, opts.chunk_by.cast("long")).withColumn(HOT, F.lit(True))
     if not keys:
         parts = shuffle_partitions(df.sparkSession)
         pieces = parts * opts.pieces_per_partition
@@ -142,7 +147,8 @@ def with_chunks(df: DataFrame, keys: list[str], order_col: str,
                 .agg(F.count(F.lit(1)), F.percentile_approx("_o", [0.001, 0.999], 10000)).first())
         small = opts.hot_keys is None and n / fraction < opts.min_split_rows
         if small or not q or q[0] is None:
-            return df.withColumn(CHUNK, F.lit(0)).withColumn(HOT, F.lit(True))
+            # One chunk: no carries needed.
+            return df.withColumn(CHUNK, F.lit(0)).withColumn(HOT, F.lit(False))
         lo, hi = float(q[0]), float(q[1])
         width = max((hi - lo) / pieces, 1e-9)
         chunk = F.least(F.greatest(F.floor((num - F.lit(lo)) / F.lit(width)), F.lit(-1)), F.lit(pieces))

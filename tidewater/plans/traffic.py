@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import running_aggregates
+from tidewater.operators.sequence import SplitOptions, running_aggregates
 from tidewater.operators.windows import time_window_aggregate
 from tidewater.sources import read_table
 
@@ -39,14 +39,16 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each user counts at their first view; the per-second counts of first
     views are then summed in time order.  The prefix sum runs over seconds,
-    not rows, and is split into time ranges, so its size follows the time
-    span rather than the log.
+    not rows, split into UTC days with a carried total per day, so no task
+    holds more than one day of seconds.
     """
     pv = page_view_rows(spark, base_dir)
     firsts = pv.groupBy("user_id").agg(F.min("ts").alias("ts")).groupBy("ts").agg(F.count(F.lit(1)).alias("new_users"))
     seconds = pv.select("ts").distinct()
     per_second = seconds.join(firsts, "ts", "left").fillna(0, ["new_users"])
-    res = running_aggregates(per_second, [], ["ts"], {"uv_so_far": ("sum", F.col("new_users"))})
+    # One chunk per UTC day: at most 86,400 seconds per window task.
+    by_day = SplitOptions(chunk_by=F.floor(F.col("ts") / 86400))
+    res = running_aggregates(per_second, [], ["ts"], {"uv_so_far": ("sum", F.col("new_users"))}, opts=by_day)
     return res.select("ts", F.col("uv_so_far").cast("long").alias("uv_so_far"))
 
 
