@@ -26,3 +26,9 @@ def local_time_text(ts: Column, offset: str = "+08:00",
 def hour_window(ts: Column, duration: str = "1 hour", slide: str | None = None) -> Column:
     """Epoch-aligned half-open window struct (start, end) of instant ``ts``."""
     return F.window(ts, duration, slide) if slide else F.window(ts, duration)
+
+
+def with_processing_time(df, name: str = "pt", clock: Column | None = None):
+    """Add a processing-time column: the supplied clock column, or the query
+    clock (one value per micro-batch on a stream)."""
+    return df.withColumn(name, clock if clock is not None else F.current_timestamp())

@@ -224,3 +224,14 @@ SENSOR_SEARCH_INDEX_SQL = _JSON + """
 SELECT 'sensor' AS index, topic || '/' || partition || '/' || "offset" AS doc_id,
        to_json(struct_pack(id := id, ts := ts, vc := vc)) AS body FROM j WHERE ok
 """
+
+
+def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Continuous SQL insert job: CSV topic in, JSON messages out.
+
+    The output here is a folder of JSON message files (one message per
+    line), checkpointed so a restart neither loses nor repeats a batch; with
+    a broker connector, ``sinks.stores.write_topic`` sends the same rows.
+    """
+    from tidewater.streaming.runner import run_available
+    run_available(csv_to_json_messages(spark, messages_stream), out_dir, checkpoint, fmt="json")

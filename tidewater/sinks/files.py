@@ -20,3 +20,10 @@ def stream_lines(df: DataFrame, column: str, path: str, checkpoint: str):
     """Streaming form of ``write_lines``: an append-only text sink."""
     return (df.select(column).writeStream.format("text").option("path", path)
             .option("checkpointLocation", checkpoint).outputMode("append"))
+
+
+def write_labeled(df: DataFrame, label: str, path: str, fmt: str = "parquet") -> None:
+    """Append results under a label (a ``label=<name>`` folder), so several
+    outputs of one job can share a result table."""
+    from pyspark.sql import functions as F
+    df.withColumn("label", F.lit(label)).write.mode("append").partitionBy("label").format(fmt).save(path)

@@ -79,3 +79,24 @@ def stream_into(stream: DataFrame, writer: Callable[[DataFrame], None], checkpoi
     """
     return (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, _epoch: writer(batch)))
+
+
+def to_json_messages(df: DataFrame, key_col: str | None = None) -> DataFrame:
+    """Rows as broker messages: ``value`` is the row as JSON (null fields
+    omitted), ``key`` the key column's text or null."""
+    from pyspark.sql import functions as F
+    key = F.col(key_col).cast("string") if key_col else F.lit(None).cast("string")
+    return df.select(key.alias("key"), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str | None = None):
+    """Send ``key, value`` rows to a broker topic (connector jar required).
+
+    A batch frame is written at once; for a stream the ``DataStreamWriter``
+    is returned for the caller to start.
+    """
+    if messages.isStreaming:
+        return (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", servers)
+                .option("topic", topic).option("checkpointLocation", checkpoint))
+    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save()
+    return None

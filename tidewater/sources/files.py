@@ -60,3 +60,11 @@ def read_text_folder(spark: SparkSession, folder: str, streaming: bool = False,
         df = spark.read.format("text").load(folder)
     return df.select(F.col("_metadata.file_path").alias("path"), "value",
                      F.col("_metadata.file_modification_time").alias("arrived_at"))
+
+
+def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",", streaming: bool = False,
+                   header: bool = False) -> DataFrame:
+    """A delimited text file (or folder) as a typed table with a declared schema."""
+    reader = spark.readStream if streaming else spark.read
+    return (reader.schema(schema).option("sep", sep).option("header", str(header).lower())
+            .option("mode", "PERMISSIVE").csv(path))
