@@ -26,6 +26,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,7 +75,17 @@ def _hot_table(df: DataFrame, keys: list[str], order_col: str, opts: SplitOption
     max_hot = opts.max_hot or 2 * parts
     share = opts.hot_share if opts.hot_share is not None else 1.0 / (2 * parts)
     num = _order_number(df, order_col).alias("_o")
-    sample = df.select(*keys, num).sample(False, opts.sample_fraction, opts.seed)
+    # The sample is read by up to three small jobs; keep it (spilling to disk
+    # if needed, recomputed from its lineage if an executor is lost).
+    sample = df.select(*keys, num).sample(False, opts.sample_fraction, opts.seed) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts)
+    finally:
+        sample.unpersist()
+
+
+def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame | None:
 
     if opts.hot_keys is not None:
         if not opts.hot_keys:
