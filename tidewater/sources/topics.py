@@ -70,17 +70,17 @@ def parse_csv_reading(value: Column, sep: str = ",") -> Column:
 
 def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, pre=None) -> DataFrame:
     rows = messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-    if pre is not None:
-        # Parse once into its own column; later steps read the parsed value.
-        rows = rows.select("topic", "partition", "offset", "ts", pre.alias("_parsed"))
-    out = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"),
-                      parsed(F.col("_parsed") if pre is not None else F.col("value")).alias("r"))
-    out = out.select("topic", "partition", "offset", "broker_ts", "r")
+    rows = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"),
+                       (pre if pre is not None else F.col("value")).alias("parsed_value"))
+    # The checks come out of a one-element generator, so later filters on
+    # the fields stay above it: each message is parsed and checked once,
+    # instead of once per predicate pushed down into the scan.
+    out = rows.select("topic", "partition", "offset", "broker_ts",
+                      F.inline(F.array(parsed(F.col("parsed_value")))))
     return out.select(
-        "topic", "partition", "offset", "broker_ts",
-        F.col("r.id").alias("id"), F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"),
-        F.when(F.col("r.ok"), ts_to_instant(F.col("r.ts"))).alias("rt"),
-        F.when(F.col("r.ok"), F.lit("ok")).otherwise(F.lit("bad")).alias("status"))
+        "topic", "partition", "offset", "broker_ts", "id", "ts", "vc",
+        F.when(F.col("ok"), ts_to_instant(F.col("ts"))).alias("rt"),
+        F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("bad")).alias("status"))
 
 
 def json_readings(messages: DataFrame, topic: str = "sensor_json") -> DataFrame:
