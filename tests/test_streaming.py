@@ -70,3 +70,33 @@ def test_unique_visitors_stream(spark, sf_small, tmp_path):
     q.awaitTermination()
     got = spark.sql("SELECT uv FROM uv_stream").collect()[-1]["uv"]
     assert got == traffic.unique_visitors(spark, sf_small).first()["uv"]
+
+
+def test_same_function_on_stream_and_batch(spark, sf_small, tmp_path):
+    from tidewater.plans import ads
+    from tidewater.schemas import AD_CLICKS
+    landing = str(tmp_path / "landing")
+    _land_in_pieces(spark, sf_small, "ad_clicks", "ts", landing, 3)
+    q = (ads.clicks_by_province(_stream(spark, landing, AD_CLICKS)).writeStream.outputMode("complete")
+         .format("memory").queryName("clicks_stream").option("checkpointLocation", str(tmp_path / "ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    _same(spark.sql("SELECT * FROM clicks_stream"), ads.ad_clicks_by_province(spark, sf_small))
+
+
+def test_event_time_windows_on_stream_with_watermark(spark, sf_small, tmp_path):
+    """Append mode emits a window once the watermark passes its end; a final
+    far-future row closes the last windows."""
+    from tidewater.operators.windows import time_window_aggregate
+    landing = str(tmp_path / "landing")
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 3)
+    far = read_table(spark, sf_small, "sensor_readings").agg(F.max("ts")).first()[0] + 10 ** 6
+    spark.createDataFrame([(2 ** 62, "~end", far, None, None)], SENSOR_READINGS).coalesce(1) \
+        .write.parquet(os.path.join(landing, "piece-end"))
+    stream = _stream(spark, landing, SENSOR_READINGS).withColumn("rt", F.timestamp_seconds("ts")) \
+        .withWatermark("rt", "2 hours")
+    res = time_window_aggregate(stream, ["id"], F.col("rt"), "5 seconds",
+                                {"n": F.count(F.lit(1)), "vc_sum": F.sum(F.col("vc").cast("long"))})
+    run_available(res, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).where("id <> '~end'")
+    _same(got, sensors.sensor_event_tumble_count(spark, sf_small))
