@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.sequence import SplitOptions, running_aggregates, with_neighbors
+from tidewater.operators.sequence import SplitOptions, order_number, running_aggregates, with_neighbors
 
 
 @dataclass
@@ -96,24 +96,26 @@ def repeated_relaxed(df: DataFrame, keys: list[str], order: list[str], condition
 def _relaxed(df, keys, order, stages, fields, within, opts):
     """Distinct stage conditions: chain "first later row satisfying c_i".
 
-    Rows are numbered per key; for every row and stage ``i`` a reversed
-    prefix minimum finds the position of the next row satisfying ``c_i``.
-    Stages are then followed with equi-joins on ``(key, position)``.
+    A row is identified by its ordering values.  For every row and stage
+    ``i``, a prefix minimum in reversed order finds the identity of the next
+    row satisfying ``c_i``; stages are then followed with equi-joins on
+    ``(key, identity)``.
     """
     flags = [f"_c{i}" for i in range(len(stages))]
     base = df.select("*", *[F.coalesce(s.condition, F.lit(False)).alias(f) for s, f in zip(stages, flags)])
-    numbered = running_aggregates(base, keys, order, {"_pos": ("count", F.lit(1))}, opts=opts)
-    numbered = numbered.withColumn("_rpos", -F.col("_pos"))
-    nxt = {f"_nx{i}": ("min", F.when(F.col(flags[i]), F.col("_pos"))) for i in range(1, len(stages))}
-    table = running_aggregates(numbered, keys, ["_rpos"], nxt, inclusive=False, opts=opts) if nxt else numbered
+    reverse = [f"_rev{i}" for i in range(len(order))]
+    base = base.select("*", *[(-order_number(df, c)).alias(r) for c, r in zip(order, reverse)])
+    ident = F.struct(*[F.col(c) for c in order])
+    nxt = {f"_nx{i}": ("min", F.when(F.col(flags[i]), ident)) for i in range(1, len(stages))}
+    table = running_aggregates(base, keys, reverse, nxt, inclusive=False, opts=opts) if nxt else base
     cols = list(dict.fromkeys(fields + ([within.column] if within else [])))
     current = table.where(F.col(flags[0])).select(
         *keys, F.struct(*[F.col(f) for f in cols]).alias(stages[0].name),
         *[F.col(f"_nx{i}") for i in range(1, len(stages))][:1])
     for i in range(1, len(stages)):
-        right = table.select(*keys, F.col("_pos").alias(f"_nx{i}"),
-                             F.struct(*[F.col(f) for f in cols]).alias(stages[i].name),
-                             *([F.col(f"_nx{i + 1}")] if i + 1 < len(stages) else []))
+        right = table.where(F.col(flags[i])).select(
+            *keys, ident.alias(f"_nx{i}"), F.struct(*[F.col(f) for f in cols]).alias(stages[i].name),
+            *([F.col(f"_nx{i + 1}")] if i + 1 < len(stages) else []))
         current = current.join(right, keys + [f"_nx{i}"], "inner").drop(f"_nx{i}")
     cond = F.lit(True)
     if within:

@@ -58,7 +58,7 @@ class SplitOptions:
     chunk_by: Column | None = None
 
 
-def _order_number(df: DataFrame, col: str) -> Column:
+def order_number(df: DataFrame, col: str) -> Column:
     """The ordering column as a number, so it can be cut into ranges."""
     dtype = df.schema[col].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
@@ -74,7 +74,7 @@ def _hot_table(df: DataFrame, keys: list[str], order_col: str, opts: SplitOption
     parts = shuffle_partitions(spark)
     max_hot = opts.max_hot or 2 * parts
     share = opts.hot_share if opts.hot_share is not None else 1.0 / (2 * parts)
-    num = _order_number(df, order_col).alias("_o")
+    num = order_number(df, order_col).alias("_o")
     # The sample is read by up to three small jobs; keep it (spilling to disk
     # if needed, recomputed from its lineage if an executor is lost).
     sample = df.select(*keys, num).sample(False, opts.sample_fraction, opts.seed) \
@@ -147,7 +147,7 @@ def with_chunks(df: DataFrame, keys: list[str], order_col: str,
                 opts: SplitOptions | None = None) -> DataFrame:
     """Add ``_chunk`` (int) and ``_hot`` (bool) columns as described above."""
     opts = opts or SplitOptions()
-    num = _order_number(df, order_col)
+    num = order_number(df, order_col)
     if opts.chunk_by is not None:
         return df.withColumn(CHUNK, opts.chunk_by.cast("long")).withColumn(HOT, F.lit(True))
     if not keys:
