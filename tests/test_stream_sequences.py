@@ -73,3 +73,20 @@ def test_lateness_stream_equals_batch_with_restart(spark, sf_small, tmp_path):
     _same(got, sensors.sensor_window_late_updates(spark, sf_small))
     late_rows = spark.read.parquet(late).select("seq")
     _same(late_rows, sensors.sensor_late_rows(spark, sf_small).select("seq"))
+
+
+def test_keyed_function_stream_equals_batch(spark, sf_small, tmp_path):
+    from tidewater.operators.usercode import keyed_process
+    from tidewater.plans import custom
+    from tidewater.streaming.keyed import keyed_process_stream
+    landing = str(tmp_path / "landing")
+    far = read_table(spark, sf_small, "sensor_readings").agg(F.max("ts")).first()[0] + 10 ** 6
+    _land_with_end(spark, sf_small, "sensor_readings", SENSOR_READINGS, landing,
+                   (2 ** 62, "~end", far, None, None))
+    stream = keyed_process_stream(_stream(spark, landing, SENSOR_READINGS), ["id"], ["id", "seq", "ts", "vc"],
+                                  custom.RisingLevel(), custom.ALERT_SCHEMA, "ts", "seq", delay="2 hours")
+    run_available(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out"))
+    readings = read_table(spark, sf_small, "sensor_readings").select("id", "seq", "ts", "vc")
+    want = keyed_process(readings, ["id"], ["ts", "seq"], custom.RisingLevel(), custom.ALERT_SCHEMA, "ts")
+    _same(got, want)

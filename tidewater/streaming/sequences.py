@@ -26,6 +26,29 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 
 Matcher = Callable[[tuple, list, list, int, Callable[[int], None]], tuple[list, list]]
 
+_INTEGRAL = ("tinyint", "smallint", "int", "bigint")
+
+
+def state_tuples(pdf: pd.DataFrame, fields: list[str], row_schema: str) -> list[tuple]:
+    """Rows of ``pdf`` as plain Python tuples matching ``row_schema``.
+
+    Nullable integer columns reach pandas as floats; they are turned back
+    into ints so the state store keeps them.
+    """
+    kinds = [part.strip().split(" ", 1)[1].strip() for part in row_schema.split(",")]
+    out = []
+    for rec in pdf[fields].itertuples(index=False, name=None):
+        row = []
+        for v, kind in zip(rec, kinds):
+            if v is None or (not isinstance(v, str) and pd.isna(v)):
+                row.append(None)
+            elif kind in _INTEGRAL:
+                row.append(int(v))
+            else:
+                row.append(v.item() if hasattr(v, "item") else v)
+        out.append(tuple(row))
+    return out
+
 
 class EventTimeSequenceProcessor(StatefulProcessor):
     """Buffer, release by watermark, match with carried context.
@@ -47,8 +70,7 @@ class EventTimeSequenceProcessor(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
         pdf["done"] = False
-        tuples = [tuple(None if pd.isna(v) else (v.item() if hasattr(v, "item") else v) for v in r)
-                  for r in pdf[self.fields].itertuples(index=False, name=None)]
+        tuples = state_tuples(pdf, self.fields, self.row_schema)
         self.buffer.appendList(tuples)
         for t in set(int(r[self.ts_i]) for r in tuples):
             self.handle.registerTimer(t * 1000)
