@@ -100,3 +100,13 @@ def test_event_time_windows_on_stream_with_watermark(spark, sf_small, tmp_path):
     run_available(res, str(tmp_path / "out"), str(tmp_path / "ck"))
     got = spark.read.parquet(str(tmp_path / "out")).where("id <> '~end'")
     _same(got, sensors.sensor_event_tumble_count(spark, sf_small))
+
+
+def test_count_windows_stream_equals_batch(spark, sf_small, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 3)
+    for name, size, slide, batch_fn in [("tumble", 3, None, sensors.sensor_count_window_sum),
+                                        ("slide", 5, 2, sensors.sensor_count_window_sliding)]:
+        out, ck = str(tmp_path / f"out-{name}"), str(tmp_path / f"ck-{name}")
+        run_available(jobs.sensor_count_window_stream(_stream(spark, landing, SENSOR_READINGS), size, slide), out, ck)
+        _same(spark.read.parquet(out), batch_fn(spark, sf_small))

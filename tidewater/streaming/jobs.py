@@ -64,3 +64,9 @@ def unique_visitors_stream(behavior: DataFrame) -> DataFrame:
     (as an exact count must).  Run in complete or update mode."""
     users = behavior.where(F.col("behavior") == "pv").select("user_id").dropDuplicates(["user_id"])
     return users.agg(F.count(F.lit(1)).alias("uv"))
+
+
+def sensor_count_window_stream(readings: DataFrame, size: int = 3, slide: int | None = None) -> DataFrame:
+    from tidewater.streaming.processors import count_windows_stream
+    res = count_windows_stream(readings, ["id"], "seq", "vc", size, slide)
+    return res.select("id", "last_seq", "n", F.col("value_sum").alias("vc_sum"))

@@ -104,3 +104,51 @@ def previous_row(stream: DataFrame, keys: list[str], order: list[str], fields: l
     return stream.groupBy(*keys).transformWithStateInPandas(
         PreviousRowProcessor(order, fields, field_schema, columns), _schema(stream, columns, extra),
         "Append", "None")
+
+
+class CountWindowProcessor(StatefulProcessor):
+    """Count windows per key across micro-batches.
+
+    State: the key's row count and its last ``size - 1`` values.  Tumbling
+    (``slide`` None) emits on every ``size``-th row; sliding emits on every
+    ``slide``-th row over the last ``size`` rows.
+    """
+
+    def __init__(self, order: list[str], value: str, last_col: str, size: int, slide: int | None,
+                 out_names: list[str]):
+        self.order, self.value, self.last_col, self.size, self.slide = order, value, last_col, size, slide
+        self.out_names = out_names
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("window", "n_rows bigint, recent array<bigint>")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _key_rows(rows, self.order)
+        n_rows, recent = self.state.get() if self.state.exists() else (0, [])
+        recent = list(recent or [])
+        out = []
+        step = self.slide or self.size
+        for last, v in zip(pdf[self.last_col].tolist(), pdf[self.value].tolist()):
+            n_rows += 1
+            recent.append(0 if v is None or v != v else int(v))
+            recent = recent[-self.size:]
+            if n_rows % step == 0 and (self.slide is not None or len(recent) == self.size):
+                out.append((*key, int(last), len(recent), sum(recent)))
+        self.state.update((n_rows, recent[-(self.size - 1):] if self.size > 1 else []))
+        if out:
+            yield pd.DataFrame(out, columns=self.out_names, dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def count_windows_stream(stream: DataFrame, keys: list[str], order: str, value: str, size: int,
+                         slide: int | None = None) -> DataFrame:
+    """Stream form of ``operators.running.count_windows``; output columns are
+    the keys, ``last_<order>``, ``n`` and ``value_sum``."""
+    schema = T.StructType([stream.schema[k] for k in keys] + [
+        T.StructField(f"last_{order}", stream.schema[order].dataType), T.StructField("n", T.IntegerType()),
+        T.StructField("value_sum", T.LongType())])
+    proc = CountWindowProcessor([order], value, order, size, slide, schema.fieldNames())
+    return stream.select(*keys, order, value).groupBy(*keys).transformWithStateInPandas(
+        proc, schema, "Append", "None")
