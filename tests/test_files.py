@@ -49,3 +49,13 @@ def test_export_writes_exact_lines(spark, sf_mid, tmp_path):
     written = sorted(r["value"] for r in spark.read.text(out).collect())
     assert written == sorted(r["out_line"] for r in rows.collect())
     assert all("|" in w and "," not in w for w in written)
+
+
+def test_words_table_function_in_sql(spark, sf_small):
+    from tidewater.functions.text import register_words_table_function
+    from tidewater.sources import read_table
+    name = register_words_table_function(spark)
+    lines = read_table(spark, sf_small, "file_lines").where(F.col("path").startswith("landing/words/"))
+    got = spark.sql(f"SELECT l.line_id, w.pos, w.word FROM {{lines}} l, LATERAL {name}(l.value) w", lines=lines)
+    want = files.word_occurrences(spark, sf_small).select("line_id", "pos", "word")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -31,3 +31,27 @@ def register_upper(spark: SparkSession, name: str = "to_upper") -> str:
         raise ValueError(f"not a function name: {name!r}")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) RETURNS STRING RETURN upper(s)")
     return name
+
+
+def register_words_table_function(spark: SparkSession, name: str = "line_words") -> str:
+    """Register a table function ``name(text)`` giving one row ``(pos, word)``
+    per word, for ``LATERAL`` joins in SQL.  It follows ``split_words``.
+
+    Built-in ``posexplode`` is the fast path; this form exists for SQL users
+    who call a named row-generating function.
+    """
+    from pyspark.sql.functions import udtf
+
+    @udtf(returnType="pos int, word string", useArrow=True)
+    class LineWords:
+        def eval(self, text):
+            if text is None:
+                return
+            pos = 0
+            for token in text.split(" "):
+                if token:
+                    pos += 1
+                    yield pos, token
+
+    spark.udtf.register(name, LineWords)
+    return name
