@@ -74,6 +74,7 @@ def test_strict_and_relaxed_three_above_30(spark):
 
 
 def _logins(spark, events):
+    # Made-up sign-in events of one user for the test.
     return spark.createDataFrame([(7, i + 1, e, t) for i, (e, t) in enumerate(events)],
                                  "user_id long, seq long, event_type string, ts long")
 

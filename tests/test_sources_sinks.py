@@ -12,6 +12,7 @@ from tidewater.schemas import TOPIC_MESSAGES
 def test_delimited_round_trip(spark, tmp_path):
     from tidewater.sinks.files import write_delimited
     from tidewater.sources.files import read_delimited
+    # Made-up readings for the test.
     df = spark.createDataFrame([("sensor_1", 1000, 10), ("sensor_2", 2000, None)], "id string, ts long, vc int")
     write_delimited(df, str(tmp_path / "out"), sep="|")
     lines = sorted(r["value"] for r in spark.read.text(str(tmp_path / "out")).collect())

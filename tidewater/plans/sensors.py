@@ -177,7 +177,7 @@ def sensor_pattern_relaxed(spark: SparkSession, base_dir: str) -> DataFrame:
     return _pattern_out(m, ["first", "second", "third"])
 
 
-# -- reference SQL ------------------------------------------------------------------
+# -- results stated in SQL (DuckDB dialect) -------------------------------------------
 
 SENSOR_RUNNING_TOTAL_SQL = """
 SELECT seq, id, ts, vc,
