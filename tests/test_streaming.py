@@ -110,3 +110,19 @@ def test_count_windows_stream_equals_batch(spark, sf_small, tmp_path):
         out, ck = str(tmp_path / f"out-{name}"), str(tmp_path / f"ck-{name}")
         run_available(jobs.sensor_count_window_stream(_stream(spark, landing, SENSOR_READINGS), size, slide), out, ck)
         _same(spark.read.parquet(out), batch_fn(spark, sf_small))
+
+
+def test_session_windows_on_stream(spark, sf_small, tmp_path):
+    from tidewater.operators.windows import session_aggregate_stream
+    landing = str(tmp_path / "landing")
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 3)
+    far = read_table(spark, sf_small, "sensor_readings").agg(F.max("ts")).first()[0] + 10 ** 6
+    spark.createDataFrame([(2 ** 62, "~end", far, None, None)], SENSOR_READINGS).coalesce(1) \
+        .write.parquet(os.path.join(landing, "piece-end"))
+    stream = _stream(spark, landing, SENSOR_READINGS).withColumn("rt", F.timestamp_seconds("ts")) \
+        .withWatermark("rt", "2 hours")
+    res = session_aggregate_stream(stream, ["id"], F.col("rt"), "3 seconds",
+                                   {"n": F.count(F.lit(1)), "vc_min": F.min("vc"), "vc_max": F.max("vc")})
+    run_available(res, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).where("id <> '~end'")
+    _same(got, sensors.sensor_session_count(spark, sf_small))

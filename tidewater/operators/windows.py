@@ -47,3 +47,19 @@ def session_aggregate(df: DataFrame, keys: list[str], ts: str, gap: int, tiebrea
             .agg(F.min(ts).alias("session_first"), F.max(ts).alias("session_last"),
                  *[agg.alias(name) for name, agg in aggs.items()])
             .drop("_session"))
+
+
+def session_aggregate_stream(stream: DataFrame, keys: list[str], time: Column, gap: str,
+                             aggs: dict[str, Column]) -> DataFrame:
+    """Session windows on a stream with a watermark on ``time``.
+
+    Spark's session windows give each row ``[t, t + gap)`` and merge
+    overlapping or touching spans, so rows exactly ``gap`` apart share a
+    session, as in ``session_aggregate``.  Emitted in append mode once the
+    watermark passes a session's end.
+    """
+    win = F.session_window(time, gap)
+    return (stream.groupBy(*keys, win.alias("_session"))
+            .agg(*[agg.alias(name) for name, agg in aggs.items()])
+            .select(*keys, F.col("_session.start").alias("session_start"),
+                    F.col("_session.end").alias("session_end"), *aggs.keys()))
