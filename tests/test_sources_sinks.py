@@ -117,3 +117,65 @@ def test_json_messages_omit_null_fields(spark):
     from tidewater.sinks.stores import to_json_messages
     df = spark.createDataFrame([("a", None)], "id string, vc double")
     assert to_json_messages(df).first()["value"] == '{"id":"a"}'
+
+
+class FakeTopic:
+    """A keyed-topic client appending messages to files (a test double)."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def send_many(self, messages):
+        with open(os.path.join(self.folder, f"{os.getpid()}-{id(self)}.jsonl"), "a") as fh:
+            for key, value in messages:
+                fh.write(json.dumps({"key": key, "value": value}) + "\n")
+
+
+def test_upsert_stream_compacts_to_latest(spark, sf_small, tmp_path):
+    folder = str(tmp_path / "topic")
+    os.makedirs(folder)
+    stream = (spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", "topic_messages.parquet")
+              .parquet(sf_small))
+    q = topics.upsert_latest_stream(stream, lambda: FakeTopic(folder), str(tmp_path / "ck"))
+    q.awaitTermination()
+    compacted = {}
+    for name in sorted(os.listdir(folder)):
+        with open(os.path.join(folder, name)) as fh:
+            for line in fh:
+                r = json.loads(line)
+                compacted[r["key"]] = r["value"]
+    want = {r["key_json"]: r["value_json"] for r in topics.sensor_upsert_latest(spark, sf_small).collect()}
+    assert compacted == want
+
+
+def test_topic_filter_stream_resumes(spark, sf_small, tmp_path):
+    from tidewater.sources.topics import json_readings
+    from tidewater.streaming.runner import run_available
+    landing = str(tmp_path / "landing")
+    msgs = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
+    first, second = msgs.where("offset % 2 = 0"), msgs.where("offset % 2 = 1")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for i, part in enumerate([first, second]):
+        part.coalesce(1).write.parquet(os.path.join(landing, f"piece-{i}"))
+        stream = (spark.readStream.schema(TOPIC_MESSAGES).option("recursiveFileLookup", "true")
+                  .parquet(landing))
+        run_available(topics.filter_sensor(json_readings(stream)), out, ck)
+    got = spark.read.parquet(out)
+    want = topics.topic_json_filter_sensor(spark, sf_small)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_read_text_folder_and_quarantine(spark, sf_small, tmp_path):
+    from tidewater.sources.files import parse_sensor_lines, read_text_folder, write_quarantine
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up sensor lines, some of them malformed on purpose.
+    (folder / "a.csv").write_text("sensor_1,10,5\nsensor_2, 11,6\n\nsensor_3,12,n/a\n")
+    (folder / "b.csv").write_text("sensor_1,13,7,extra\nsensor_4,14,8\n")
+    lines = read_text_folder(spark, str(folder))
+    assert lines.count() == 6
+    numbered = lines.withColumn("line_id", F.monotonically_increasing_id()).withColumn("line_no", F.lit(0))
+    parsed = parse_sensor_lines(numbered)
+    assert sorted(r["id"] for r in parsed.where("status = 'ok'").collect()) == ["sensor_1", "sensor_4"]
+    write_quarantine(parsed, str(tmp_path / "bad"))
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 3

@@ -235,3 +235,19 @@ def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir
     """
     from tidewater.streaming.runner import run_available
     run_available(csv_to_json_messages(spark, messages_stream), out_dir, checkpoint, fmt="json")
+
+
+def upsert_latest_stream(messages_stream: DataFrame, factory, checkpoint: str):
+    """Keep a compacted keyed target up to date from the JSON topic stream.
+
+    The latest reading per id is a grouped ``max_by`` kept in the state
+    store; update mode emits the ids changed by each micro-batch, and every
+    micro-batch is sent as keyed messages, so a replay rewrites the same
+    keys.  Returns the started query.
+    """
+    from tidewater.sinks.stores import stream_into, write_keyed_messages
+    latest = latest_json_readings(messages_stream)
+    payload = latest.select(F.to_json(F.struct("id")).alias("key_json"),
+                            F.to_json(F.struct("id", "vc")).alias("value_json"))
+    return stream_into(payload, lambda batch: write_keyed_messages(batch, "key_json", "value_json", factory),
+                       checkpoint, output_mode="update").trigger(availableNow=True).start()

@@ -68,3 +68,9 @@ def read_delimited(spark: SparkSession, path: str, schema, sep: str = ",", strea
     reader = spark.readStream if streaming else spark.read
     return (reader.schema(schema).option("sep", sep).option("header", str(header).lower())
             .option("mode", "PERMISSIVE").csv(path))
+
+
+def write_quarantine(parsed: DataFrame, path: str, mode: str = "append") -> None:
+    """Write the bad lines (path, line number, line id) to a quarantine table."""
+    (parsed.where(F.col("status") == "bad").select("line_id", "path", "line_no")
+     .write.mode(mode).parquet(path))
