@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tidewater.operators import lateness, running, windows
-from tidewater.operators.patterns import Stage, Within, match_pattern, next_event_status, repeated_relaxed
+from tidewater.operators.patterns import Stage, match_pattern, next_event_status, repeated_relaxed
 from tidewater.plans import logins
 
 

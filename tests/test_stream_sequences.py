@@ -60,7 +60,6 @@ def test_order_status_stream(spark, sf_small, tmp_path):
 
 
 def test_lateness_stream_equals_batch_with_restart(spark, sf_small, tmp_path):
-    from tidewater.operators.lateness import late_window_counts
     from tidewater.streaming.lateness import tag_lateness_stream, window_counts_from
     landing = str(tmp_path / "landing")
     acc, late, ck = str(tmp_path / "acc"), str(tmp_path / "late"), str(tmp_path / "ck")
