@@ -70,3 +70,9 @@ def sensor_count_window_stream(readings: DataFrame, size: int = 3, slide: int |
     from tidewater.streaming.processors import count_windows_stream
     res = count_windows_stream(readings, ["id"], "seq", "vc", size, slide)
     return res.select("id", "last_seq", "n", F.col("value_sum").alias("vc_sum"))
+
+
+def sensor_sum_retractions_stream(readings: DataFrame) -> DataFrame:
+    """The changelog as add (``is_add``) and retract records."""
+    changes = sensor_sum_changelog_stream(readings)
+    return changes.select("seq", "ord", F.col("op").startswith("+").alias("is_add"), "id", "vc_sum")
