@@ -61,3 +61,15 @@ def test_json_validity_rules(spark):
     df = spark.createDataFrame([(v,) for v in values], "value string")
     got = [r["ok"] for r in df.select(parse_json_reading(F.col("value")).alias("r")).select("r.ok").collect()]
     assert got == [True, True, False, False, False, False, False, False, False]
+
+
+def test_quarantine_stream_splits_every_message(spark, sf_small, tmp_path):
+    from tidewater.schemas import TOPIC_MESSAGES
+    from tidewater.sources.topics import json_readings, split_quarantine_stream
+    stream = (spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", "topic_messages.parquet")
+              .parquet(sf_small))
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    split_quarantine_stream(json_readings(stream), good, bad, str(tmp_path / "ck"))
+    batch = t.topic_json_sensors(spark, sf_small)
+    assert spark.read.parquet(good).count() == batch.where("status = 'ok'").count()
+    assert spark.read.parquet(bad).count() == batch.where("status = 'bad'").count()

@@ -100,3 +100,18 @@ def valid(readings: DataFrame) -> DataFrame:
 def quarantine(readings: DataFrame) -> DataFrame:
     """The bad messages with their topic, partition and offset."""
     return readings.where(F.col("status") == "bad").select("topic", "partition", "offset", "broker_ts")
+
+
+def split_quarantine_stream(readings_stream: DataFrame, good_dir: str, bad_dir: str, checkpoint: str) -> None:
+    """Run a topic reader as a stream: valid readings to ``good_dir``, bad
+    messages (topic, partition, offset, broker time) to ``bad_dir``.  Each
+    micro-batch is written under its batch id, so a replay overwrites it."""
+    from tidewater.streaming.runner import run_available_batches
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        valid(batch).write.mode("overwrite").parquet(f"{good_dir}/batch={epoch_id}")
+        quarantine(batch).write.mode("overwrite").parquet(f"{bad_dir}/batch={epoch_id}")
+        batch.unpersist()
+
+    run_available_batches(readings_stream, handle, checkpoint)
