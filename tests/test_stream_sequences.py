@@ -89,3 +89,15 @@ def test_keyed_function_stream_equals_batch(spark, sf_small, tmp_path):
     readings = read_table(spark, sf_small, "sensor_readings").select("id", "seq", "ts", "vc")
     want = keyed_process(readings, ["id"], ["ts", "seq"], custom.RisingLevel(), custom.ALERT_SCHEMA, "ts")
     _same(got, want)
+
+
+def test_order_stream_side_outputs(spark, sf_small, tmp_path):
+    from tidewater.streaming.sequences import run_order_status_stream
+    landing = str(tmp_path / "landing")
+    far = read_table(spark, sf_small, "order_events").agg(F.max("ts")).first()[0] + 10 ** 6
+    _land_with_end(spark, sf_small, "order_events", ORDER_EVENTS, landing, (2 ** 62, -1, "pay", "end", far))
+    matches, timeouts = str(tmp_path / "matches"), str(tmp_path / "timeouts")
+    run_order_status_stream(_stream(spark, landing, ORDER_EVENTS), matches, timeouts, str(tmp_path / "ck"),
+                            delay="1 minute")
+    _same(spark.read.parquet(matches).drop("batch"), orders.order_pay_match(spark, sf_small))
+    _same(spark.read.parquet(timeouts).drop("batch").where("order_id <> -1"), orders.order_pay_timeout(spark, sf_small))

@@ -86,7 +86,7 @@ def _hot_table(df: DataFrame, keys: list[str], order_col: str, opts: SplitOption
 
 
 def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame | None:
-
+    """Pick the hot keys from the sample and size their ranges."""
     if opts.hot_keys is not None:
         if not opts.hot_keys:
             return None

@@ -184,3 +184,23 @@ def order_status_stream(events: DataFrame, bound: int = 900, delay: str = "15 se
     out_cols = ["order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "tx_id"]
     proc = EventTimeSequenceProcessor(fields, row_schema, matcher, out_cols)
     return prepared.groupBy("order_id").transformWithStateInPandas(proc, ORDER_STATUS_SCHEMA, "Append", "EventTime")
+
+
+def run_order_status_stream(events: DataFrame, matches_dir: str, timeouts_dir: str, checkpoint: str,
+                            bound: int = 900, delay: str = "15 seconds") -> None:
+    """Run ``order_status_stream`` over the available input, writing paid
+    matches and timed-out creations to separate outputs (the timeout side
+    output).  Each micro-batch is written under its id, so a replay
+    overwrites it."""
+    from tidewater.streaming.runner import run_available_batches
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        (batch.where(F.col("status") == "paid")
+         .select("order_id", "create_seq", "pay_seq", "create_ts", "pay_ts", "tx_id")
+         .write.mode("overwrite").parquet(f"{matches_dir}/batch={epoch_id}"))
+        (batch.where(F.col("status") == "timeout").select("order_id", "create_seq", "create_ts")
+         .write.mode("overwrite").parquet(f"{timeouts_dir}/batch={epoch_id}"))
+        batch.unpersist()
+
+    run_available_batches(order_status_stream(events, bound, delay), handle, checkpoint)
