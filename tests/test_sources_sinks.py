@@ -179,3 +179,11 @@ def test_read_text_folder_and_quarantine(spark, sf_small, tmp_path):
     assert sorted(r["id"] for r in parsed.where("status = 'ok'").collect()) == ["sensor_1", "sensor_4"]
     write_quarantine(parsed, str(tmp_path / "bad"))
     assert spark.read.parquet(str(tmp_path / "bad")).count() == 3
+
+
+def test_command_line_catalog_and_run(spark, sf_small, tmp_path, capsys):
+    from tidewater.__main__ import catalog, main
+    names = catalog()
+    assert "ad_clicks_by_province" in names and "keyed_user_function" in names
+    assert main(["run", "ad_clicks_by_province", "--base-dir", sf_small, "--out", str(tmp_path / "res")]) == 0
+    assert spark.read.parquet(str(tmp_path / "res")).count() > 0

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.windows import time_window_aggregate
 from tidewater.sources import read_table
 
+__all__ = ["ad_clicks_by_province", "ad_clicks_province_hourly"]
+
 
 def clicks_by_province(clicks: DataFrame) -> DataFrame:
     """Works on a batch frame or a stream (update or complete mode)."""
@@ -16,10 +18,12 @@ def clicks_by_province(clicks: DataFrame) -> DataFrame:
 
 
 def ad_clicks_by_province(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks per province and ad."""
     return clicks_by_province(read_table(spark, base_dir, "ad_clicks"))
 
 
 def ad_clicks_province_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly clicks per province and ad."""
     ac = read_table(spark, base_dir, "ad_clicks")
     res = time_window_aggregate(ac, ["province", "ad_id"], F.timestamp_seconds("ts"), "1 hour",
                                 {"clicks": F.count(F.lit(1))})

@@ -30,6 +30,8 @@ from tidewater.operators.patterns import Stage, Within, match_pattern
 from tidewater.operators.usercode import KeyedFunction, keyed_process
 from tidewater.sources import read_table
 
+__all__ = ["pattern_custom_select", "keyed_user_function"]
+
 PATTERN_OUT = ["pattern", "key", "first_seq", "last_seq", "first_ts", "last_ts", "n_stages"]
 
 
@@ -61,6 +63,8 @@ def create_then_pay(events: DataFrame) -> DataFrame:
 
 
 def pattern_custom_select(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three hand-written patterns (unstable sensor level, login after failure, payment after
+    creation) with per-stage conditions, relaxed contiguity, time bounds and one output builder."""
     return union_all(unstable_levels(read_table(spark, base_dir, "sensor_readings")),
                      fail_then_success(read_table(spark, base_dir, "login_events")),
                      create_then_pay(read_table(spark, base_dir, "order_events")))
@@ -119,6 +123,8 @@ class UnresolvedFailure(KeyedFunction):
 
 
 def keyed_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyed user code with state and event-time timers (rising sensor level for 5 s, failed login
+    unresolved for 10 s)."""
     readings = read_table(spark, base_dir, "sensor_readings").select("id", "seq", "ts", "vc")
     logins = read_table(spark, base_dir, "login_events").select("user_id", "seq", "ts", "event_type")
     return union_all(

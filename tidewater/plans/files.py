@@ -17,6 +17,9 @@ from tidewater.operators.windows import time_window_aggregate
 from tidewater.sources import read_table
 from tidewater.sources.files import parse_sensor_lines, under
 
+__all__ = ["word_count_files", "word_count_running", "word_clock_tumble_counts", "word_clock_sliding_counts",
+           "word_upper_function", "water_lines_parse", "water_lines_key_sum", "water_csv_range_export"]
+
 WORDS_PREFIX = "landing/words/"
 WATER_PREFIX = "landing/water/"
 EXPORT_FROM_ID = "sensor_2"
@@ -28,6 +31,7 @@ def word_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts over the word files."""
     return word_occurrences(spark, base_dir).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -41,12 +45,14 @@ def word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_clock_tumble_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10 s arrival-clock word counts."""
     res = time_window_aggregate(word_occurrences(spark, base_dir), ["word"], F.col("arrived_at"), "10 seconds",
                                 {"n": F.count(F.lit(1))})
     return res.select("word", "window_start", "window_end", "n")
 
 
 def word_clock_sliding_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """6 s / 3 s arrival-clock word counts."""
     res = time_window_aggregate(word_occurrences(spark, base_dir), ["word"], F.col("arrived_at"), "6 seconds",
                                 {"n": F.count(F.lit(1))}, slide="3 seconds")
     return res.select("word", "window_start", "window_end", "n")
@@ -60,10 +66,12 @@ def word_upper_function(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def water_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensor CSV lines to typed readings with bad-line quarantine."""
     return parse_sensor_lines(under(read_table(spark, base_dir, "file_lines"), WATER_PREFIX))
 
 
 def water_lines_key_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Level total per sensor from the landing files."""
     good = water_lines_parse(spark, base_dir).where(F.col("status") == "ok")
     return good.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 

@@ -14,6 +14,8 @@ from tidewater.operators.patterns import Stage, Within, match_pattern, repeated_
 from tidewater.operators.sequence import with_neighbors
 from tidewater.sources import read_table
 
+__all__ = ["login_fail_consecutive", "login_fail_relaxed", "login_fail_arrival"]
+
 FAIL_BOUND_SECONDS = 2
 
 
@@ -53,14 +55,17 @@ def arrival_failures(events: DataFrame, bound: float = FAIL_BOUND_SECONDS) -> Da
 
 
 def login_fail_consecutive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two consecutive failures under 2 s."""
     return consecutive_failures(logins(spark, base_dir))
 
 
 def login_fail_relaxed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two failures under 2 s, successes between ignored."""
     return relaxed_failures(logins(spark, base_dir))
 
 
 def login_fail_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrival-order failure after a failure within 2 s."""
     return arrival_failures(logins(spark, base_dir))
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.patterns import next_event_status
 from tidewater.sources import read_table
 
+__all__ = ["order_pay_status", "order_pay_match", "order_pay_timeout", "order_status_daily"]
+
 PAY_BOUND_SECONDS = 900
 
 
@@ -29,11 +31,13 @@ def _status(spark, base_dir):
 
 
 def order_pay_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid / timeout / broken per order creation."""
     return _status(spark, base_dir).select("order_id", F.col("seq").alias("create_seq"),
                                            F.col("ts").alias("create_ts"), "status")
 
 
 def order_pay_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creations matched to their payment within 15 minutes."""
     res = _status(spark, base_dir).where(F.col("status") == "paid")
     return res.select("order_id", F.col("seq").alias("create_seq"), F.col("next1_seq").alias("pay_seq"),
                       F.col("ts").alias("create_ts"), F.col("next1_ts").alias("pay_ts"),
@@ -41,6 +45,7 @@ def order_pay_match(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_pay_timeout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Creations with no next event within 15 minutes."""
     res = _status(spark, base_dir).where(F.col("status") == "timeout")
     return res.select("order_id", F.col("seq").alias("create_seq"), F.col("ts").alias("create_ts"))
 

@@ -17,6 +17,11 @@ from tidewater.sinks.custom import RecordingSink, write_with
 from tidewater.sources import read_table
 from tidewater.streaming.runner import run_available
 
+__all__ = ["sensor_event_time_local", "sensor_table_filter_sum", "sensor_sql_group_aggregate",
+           "sensor_sql_filter_view", "sensor_select_append", "sensor_partition_by_id", "sensor_rebalance",
+           "sensor_replicate_shards", "sensor_map_with_setup", "connect_readings_logins",
+           "sensor_custom_sink", "line_stream_landing"]
+
 FILTER_ID = "sensor_1"
 VIEW_NAME = "sensor_readings_view"
 VIEW_FROM_ID = "sensor_2"
@@ -47,6 +52,7 @@ def table_filter_sum(r: DataFrame, sensor_id: str = FILTER_ID) -> DataFrame:
 
 
 def sensor_table_filter_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One sensor's level sum as a table query."""
     return table_filter_sum(readings(spark, base_dir))
 
 
@@ -69,18 +75,22 @@ def select_append(r: DataFrame, sensor_id: str = FILTER_ID) -> DataFrame:
 
 
 def sensor_select_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Append-only (seq, id, vc) of sensor_1."""
     return select_append(readings(spark, base_dir))
 
 
 def sensor_partition_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings co-located by sensor id."""
     return partition_by_key(readings(spark, base_dir), target_partitions(spark), "id")
 
 
 def sensor_rebalance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings spread evenly over partitions."""
     return rebalance(readings(spark, base_dir), target_partitions(spark))
 
 
 def sensor_replicate_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading copied to 4 shards."""
     r = readings(spark, base_dir).select("seq", "id", "ts", "vc")
     return replicate_to_shards(r, SHARDS).select("shard", "seq", "id", "ts", "vc")
 
@@ -107,6 +117,7 @@ LABEL_SCHEMA = T.StructType([
 
 
 def sensor_map_with_setup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-row label through a per-partition resource."""
     return map_with_resource(readings(spark, base_dir).select("seq", "id", "vc"), LabelResource, LABEL_SCHEMA)
 
 

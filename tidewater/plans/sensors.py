@@ -23,6 +23,13 @@ from tidewater.operators.usercode import MergeableAccumulator, aggregate_with
 from tidewater.operators.windows import session_aggregate, time_window_aggregate
 from tidewater.sources import read_table
 
+__all__ = ["sensor_running_total", "sensor_running_avg", "sensor_jump_alert", "sensor_count_window_sum",
+           "sensor_count_window_sliding", "sensor_sum_changelog", "sensor_sum_retractions",
+           "sensor_event_tumble_count", "sensor_event_sliding_count", "sensor_session_count",
+           "sensor_clock_window_sum", "sensor_clock_window_count", "sensor_window_avg",
+           "sensor_lateness_status", "sensor_window_late_updates", "sensor_late_rows",
+           "sensor_pattern_strict", "sensor_pattern_relaxed"]
+
 # Parameters of the analyses.
 JUMP_THRESHOLD = 10
 COUNT_WINDOW = 3
@@ -41,16 +48,19 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- arrival-order running results -------------------------------------------
 
 def sensor_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running level total per sensor in arrival order (skew-safe prefix scan)."""
     res = running_total(readings(spark, base_dir), ["id"], ["seq"], "vc", out="vc_total")
     return res.select("seq", "id", "ts", "vc", "vc_total")
 
 
 def sensor_running_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running mean level per sensor from (sum, count)."""
     res = running_mean(readings(spark, base_dir), ["id"], ["seq"], "vc", out="vc_avg")
     return res.select("seq", "id", "vc", "vc_avg")
 
 
 def sensor_jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alert on a level jump of more than 10 from the previous non-null reading."""
     res = jump_alerts(readings(spark, base_dir), ["id"], ["seq"], "vc", JUMP_THRESHOLD)
     return res.select("seq", "id", "ts", "vc", F.col("prev_vc").cast("int").alias("prev_vc"),
                       F.col("diff").cast("int").alias("diff"))
@@ -62,10 +72,12 @@ def _count_window(spark, base_dir, size, slide):
 
 
 def sensor_count_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sums of every 3 consecutive readings per sensor."""
     return _count_window(spark, base_dir, COUNT_WINDOW, None)
 
 
 def sensor_count_window_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of the last 5 readings on every 2nd reading per sensor."""
     return _count_window(spark, base_dir, SLIDING_COUNT_SIZE, SLIDING_COUNT_SLIDE)
 
 
@@ -74,28 +86,33 @@ def _changes(spark, base_dir):
 
 
 def sensor_sum_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor sum as +I/-U/+U change records."""
     return _changes(spark, base_dir).select("seq", "ord", "op", "id", F.col("value_sum").alias("vc_sum"))
 
 
 def sensor_sum_retractions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-sensor sum as add/retract records."""
     return _changes(spark, base_dir).select("seq", "ord", "is_add", "id", F.col("value_sum").alias("vc_sum"))
 
 
 # -- event-time and clock windows --------------------------------------------
 
 def sensor_event_tumble_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5 s event-time window counts and sums per sensor."""
     return time_window_aggregate(readings(spark, base_dir), ["id"], F.timestamp_seconds("ts"),
                                  f"{TUMBLE_SECONDS} seconds",
                                  {"n": F.count(F.lit(1)), "vc_sum": F.sum(F.col("vc").cast("long"))})
 
 
 def sensor_event_sliding_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """6 s windows sliding by 3 s per sensor."""
     return time_window_aggregate(readings(spark, base_dir), ["id"], F.timestamp_seconds("ts"),
                                  f"{SLIDE_SIZE_SECONDS} seconds", {"n": F.count(F.lit(1))},
                                  slide=f"{SLIDE_STEP_SECONDS} seconds")
 
 
 def sensor_session_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """3 s gap sessions per sensor."""
     res = session_aggregate(readings(spark, base_dir), ["id"], "ts", SESSION_GAP_SECONDS, "seq",
                             {"n": F.count(F.lit(1)), "vc_min": F.min("vc"), "vc_max": F.max("vc")})
     return res.select("id", F.timestamp_seconds("session_first").alias("session_start"),
@@ -112,6 +129,7 @@ def sensor_clock_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_clock_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """10 s arrival-clock windows with bounds."""
     return time_window_aggregate(readings(spark, base_dir), ["id"], F.col("ingest_time"), "10 seconds",
                                  {"n": F.count(F.lit(1))})
 
@@ -126,6 +144,7 @@ MEAN_ACCUMULATOR = MergeableAccumulator(
 
 
 def sensor_window_avg(spark: SparkSession, base_dir: str) -> DataFrame:
+    """5 s window mean through a user mergeable accumulator."""
     win = F.window(F.timestamp_seconds("ts"), f"{TUMBLE_SECONDS} seconds")
     rows = readings(spark, base_dir).select(
         "id", win.start.alias("window_start"), win.end.alias("window_end"), F.col("vc").cast("double").alias("vc"))
@@ -140,16 +159,19 @@ def classified(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_lateness_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """On_time / late_ok / too_late per reading."""
     return classified(spark, base_dir).select("seq", "id", "ts", "status")
 
 
 def sensor_window_late_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Window counts with allowed lateness and re-emission counts."""
     res = late.late_window_counts(classified(spark, base_dir), ["id"])
     return res.select("id", F.timestamp_seconds("win_start").alias("window_start"),
                       F.timestamp_seconds("win_end").alias("window_end"), "n", "n_updates")
 
 
 def sensor_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Side output of readings too late for their window."""
     res = classified(spark, base_dir).where(F.col("status") == late.TOO_LATE)
     return res.select("seq", "id", "ts", "vc", F.timestamp_seconds("win_start").alias("window_start"),
                       F.timestamp_seconds("wm").alias("wm"))
@@ -165,6 +187,7 @@ def _pattern_out(matches: DataFrame, names: list[str]) -> DataFrame:
 
 
 def sensor_pattern_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three consecutive readings above 30."""
     high = F.col("vc") > PATTERN_LEVEL
     stages = [Stage("first", high), Stage("second", high), Stage("third", high)]
     m = match_pattern(readings(spark, base_dir), ["id"], ["ts", "seq"], stages, ["seq", "ts"], "strict")
@@ -172,6 +195,7 @@ def sensor_pattern_strict(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_pattern_relaxed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three readings above 30 with others between."""
     m = repeated_relaxed(readings(spark, base_dir), ["id"], ["ts", "seq"], F.col("vc") > PATTERN_LEVEL, 3,
                          ["seq", "ts"], names=["first", "second", "third"])
     return _pattern_out(m, ["first", "second", "third"])

@@ -14,6 +14,10 @@ from tidewater.operators.combine import union_all
 from tidewater.sources import read_table
 from tidewater.sources.topics import csv_readings, json_readings, valid
 
+__all__ = ["topic_json_sensors", "topic_csv_sensors", "topic_json_filter_sensor", "topic_csv_to_json_topic",
+           "topic_sql_tumble_event", "topic_sql_tumble_clock", "unified_sensor_readings",
+           "sensor_upsert_latest", "sensor_kv_latest", "sensor_kv_hash", "sensor_search_index"]
+
 FILTER_SENSOR = "sensor_2"
 CSV_EXPORT_FROM_ID = "1002"
 HASH_NAME = "0213"
@@ -25,11 +29,13 @@ def messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def topic_json_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """JSON topic as typed readings with quarantine."""
     res = json_readings(messages(spark, base_dir))
     return res.select("partition", "offset", "id", "ts", "vc", "rt", "status")
 
 
 def topic_csv_sensors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """CSV topic as typed readings with quarantine."""
     res = csv_readings(messages(spark, base_dir))
     return res.select("partition", "offset", "id", "ts", "vc", "rt", "status")
 
@@ -40,6 +46,7 @@ def filter_sensor(readings: DataFrame, sensor_id: str = FILTER_SENSOR) -> DataFr
 
 
 def topic_json_filter_sensor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings of sensor_2 from the JSON topic."""
     return filter_sensor(json_readings(messages(spark, base_dir)))
 
 
@@ -65,6 +72,7 @@ def csv_to_json_messages(spark: SparkSession, msgs: DataFrame, from_id: str = CS
 
 
 def topic_csv_to_json_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SQL job from CSV topic to JSON messages."""
     return csv_to_json_messages(spark, messages(spark, base_dir))
 
 
@@ -101,6 +109,7 @@ def unified_readings(table: DataFrame, msgs: DataFrame) -> DataFrame:
 
 
 def unified_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Table and both topics in one reading schema."""
     return unified_readings(read_table(spark, base_dir, "sensor_readings"), messages(spark, base_dir))
 
 
@@ -145,6 +154,7 @@ def index_documents(readings: DataFrame, index: str = INDEX_NAME) -> DataFrame:
 
 
 def sensor_search_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One search document per valid JSON message."""
     return index_documents(json_readings(messages(spark, base_dir)))
 
 

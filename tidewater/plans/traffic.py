@@ -14,6 +14,9 @@ from tidewater.operators.sequence import SplitOptions, running_aggregates
 from tidewater.operators.windows import time_window_aggregate
 from tidewater.sources import read_table
 
+__all__ = ["page_views", "unique_visitors", "unique_visitors_running", "hourly_page_views",
+           "hourly_unique_visitors", "approx_hourly_unique_visitors", "behavior_counts_by_category"]
+
 # Precision of the hourly visitor sketch: 2^16 registers, about 0.4 % error,
 # and exact counts while an hour has few visitors.
 SKETCH_LG_K = 16
@@ -57,10 +60,12 @@ def _hourly(pv: DataFrame, aggs) -> DataFrame:
 
 
 def hourly_page_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views per hour."""
     return _hourly(page_view_rows(spark, base_dir), {"pv": F.count(F.lit(1))})
 
 
 def hourly_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct users per hour."""
     return _hourly(page_view_rows(spark, base_dir), {"uv": F.count_distinct("user_id")})
 
 
