@@ -153,7 +153,9 @@ def test_topic_filter_stream_resumes(spark, sf_small, tmp_path):
     from tidewater.streaming.runner import run_available
     landing = str(tmp_path / "landing")
     msgs = spark.read.parquet(os.path.join(sf_small, "topic_messages.parquet"))
-    first, second = msgs.where("offset % 2 = 0"), msgs.where("offset % 2 = 1")
+    # Land the messages in two pieces by broker time, earlier half first.
+    middle = msgs.selectExpr("percentile_approx(unix_micros(ts), 0.5)").first()[0]
+    first, second = msgs.where(F.unix_micros("ts") <= middle), msgs.where(F.unix_micros("ts") > middle)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     for i, part in enumerate([first, second]):
         part.coalesce(1).write.parquet(os.path.join(landing, f"piece-{i}"))
