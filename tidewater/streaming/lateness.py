@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,22 @@ from tidewater.streaming.runner import run_available_batches
 
 
 def _carried_max(spark: SparkSession, state_dir: str, epoch_id: int) -> int | None:
-    """Largest event time seen before ``epoch_id`` (None before any row)."""
+    """Largest event time seen before ``epoch_id`` (None before any row).
+
+    Micro-batch ids are consecutive, so the previous batch's record is read
+    directly; only if it is missing are all earlier records scanned.
+    """
+    if epoch_id == 0:
+        return None
+    schema = "epoch bigint, max_ts bigint"
+    try:
+        row = spark.read.schema(schema).json(f"{state_dir}/epoch-{epoch_id - 1}").first()
+        return row["max_ts"]
+    except AnalysisException:
+        pass
     try:
-        state = spark.read.json(state_dir).where(F.col("epoch") < epoch_id)
-    except Exception:  # no micro-batch has been stored yet
+        state = spark.read.schema(schema).json(state_dir).where(F.col("epoch") < epoch_id)
+    except AnalysisException:
         return None
     row = state.orderBy(F.desc("epoch")).select("max_ts").first()
     return None if row is None else row["max_ts"]
