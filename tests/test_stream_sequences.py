@@ -101,3 +101,27 @@ def test_order_stream_side_outputs(spark, sf_small, tmp_path):
                             delay="1 minute")
     _same(spark.read.parquet(matches).drop("batch"), orders.order_pay_match(spark, sf_small))
     _same(spark.read.parquet(timeouts).drop("batch").where("order_id <> -1"), orders.order_pay_timeout(spark, sf_small))
+
+
+def test_relaxed_pattern_streams(spark, sf_small, tmp_path):
+    from tidewater.streaming.sequences import relaxed_pattern_stream
+    landing = str(tmp_path / "landing")
+    far = read_table(spark, sf_small, "sensor_readings").agg(F.max("ts")).first()[0] + 10 ** 6
+    _land_with_end(spark, sf_small, "sensor_readings", SENSOR_READINGS, landing,
+                   (2 ** 62, "~end", far, 99, None))
+    stream = relaxed_pattern_stream(_stream(spark, landing, SENSOR_READINGS), ["id"], F.col("vc") > 30, 3,
+                                    ["seq", "ts"], delay="2 hours")
+    run_available(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    got = spark.read.parquet(str(tmp_path / "out")).select("id", "seq1", "seq2", "seq3", "ts1", "ts3")
+    _same(got, sensors.sensor_pattern_relaxed(spark, sf_small))
+
+    landing2 = str(tmp_path / "landing2")
+    far = read_table(spark, sf_small, "login_events").agg(F.max("ts")).first()[0] + 10 ** 6
+    _land_with_end(spark, sf_small, "login_events", LOGIN_EVENTS, landing2, (2 ** 62, -1, None, "fail", far))
+    stream = relaxed_pattern_stream(_stream(spark, landing2, LOGIN_EVENTS), ["user_id"],
+                                    F.col("event_type") == "fail", 2, ["seq", "ts"], delay="20 minutes", within=2)
+    run_available(stream, str(tmp_path / "out2"), str(tmp_path / "ck2"))
+    got = spark.read.parquet(str(tmp_path / "out2")).select(
+        "user_id", F.col("seq1").alias("first_seq"), F.col("seq2").alias("second_seq"),
+        F.col("ts1").alias("first_ts"), F.col("ts2").alias("second_ts"))
+    _same(got, logins.login_fail_relaxed(spark, sf_small))

@@ -204,3 +204,12 @@ def run_order_status_stream(events: DataFrame, matches_dir: str, timeouts_dir: s
         batch.unpersist()
 
     run_available_batches(order_status_stream(events, bound, delay), handle, checkpoint)
+
+
+def relaxed_pattern_stream(stream: DataFrame, keys: list[str], condition, times: int, out_fields: list[str],
+                           delay: str, within: float | None = None) -> DataFrame:
+    """Stream form of ``operators.patterns.repeated_relaxed``: rows failing
+    the condition can never take part, so they are dropped before the
+    buffer and the rest must be consecutive."""
+    kept = stream.where(F.coalesce(condition, F.lit(False)))
+    return strict_pattern_stream(kept, keys, [F.lit(True)] * times, out_fields, delay, within)
