@@ -59,3 +59,18 @@ def test_words_table_function_in_sql(spark, sf_small):
     got = spark.sql(f"SELECT l.line_id, w.pos, w.word FROM {{lines}} l, LATERAL {name}(l.value) w", lines=lines)
     want = files.word_occurrences(spark, sf_small).select("line_id", "pos", "word")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_word_count_split_by_time_matches_plain(spark, sf_mid):
+    """Frequent words split into arrival-time ranges give the plain window's counts."""
+    from pyspark.sql import Window
+    from tidewater.operators.sequence import SplitOptions, running_aggregates
+    occ = files.word_occurrences(spark, sf_mid)
+    top = [(r["word"],) for r in occ.groupBy("word").count().orderBy(F.desc("count")).limit(3).collect()]
+    order = ["arrived_at", "line_id", "pos"]
+    split = running_aggregates(occ, ["word"], order, {"n": ("count", F.lit(1))},
+                               opts=SplitOptions(hot_keys=top, sample_fraction=1.0))
+    plain = occ.select("line_id", "pos", "word", F.count(F.lit(1)).over(
+        Window.partitionBy("word").orderBy(*order)).alias("n"))
+    got = split.select("line_id", "pos", "word", "n")
+    assert got.exceptAll(plain).count() == 0 and plain.exceptAll(got).count() == 0

@@ -19,6 +19,8 @@ of the data through one task.  The helpers here split such keys:
 
 The result never depends on the sample: a missed hot key is merely not split,
 and a wrongly flagged key is split into chunks that are stitched back exactly.
+The sample is taken when the frame is built (one small job, like
+``approxQuantile``), so building the frame already reads the key column.
 """
 
 from __future__ import annotations
