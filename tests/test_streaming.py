@@ -126,3 +126,14 @@ def test_session_windows_on_stream(spark, sf_small, tmp_path):
     run_available(res, str(tmp_path / "out"), str(tmp_path / "ck"))
     got = spark.read.parquet(str(tmp_path / "out")).where("id <> '~end'")
     _same(got, sensors.sensor_session_count(spark, sf_small))
+
+
+def test_landing_stream_picks_up_new_files_once(spark, sf_small, tmp_path):
+    from tidewater.plans import sensor_tables
+    landing, sink, ck = str(tmp_path / "landing"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    _land_in_pieces(spark, sf_small, "file_lines", "line_id", landing, 3, which=[0])
+    sensor_tables.land_lines(spark, landing, sink, ck, landing_folder=True)
+    _land_in_pieces(spark, sf_small, "file_lines", "line_id", landing, 3, which=[1, 2])
+    sensor_tables.land_lines(spark, landing, sink, ck, landing_folder=True)
+    sensor_tables.land_lines(spark, landing, sink, ck, landing_folder=True)
+    _same(spark.read.parquet(sink), sensor_tables.line_stream_landing(spark, sf_small))

@@ -144,11 +144,17 @@ def sensor_custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(CUSTOM_SINK_SCHEMA).json(folder).dropDuplicates(["seq"])
 
 
-def land_lines(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str) -> None:
-    """Stream the landing lines table from ``source_dir`` into ``sink_dir``."""
-    from tidewater.sources import read_table_stream
-    lines = read_table_stream(spark, source_dir, "file_lines").select("line_id", "path", "line_no", "value")
-    run_available(lines, sink_dir, checkpoint)
+def land_lines(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
+               landing_folder: bool = False) -> None:
+    """Stream the lines table from ``source_dir`` into ``sink_dir``.
+
+    ``source_dir`` holds ``file_lines.parquet``, or with ``landing_folder``
+    it is a folder where files of the table keep landing.
+    """
+    from tidewater.sources import read_landing_stream, read_table_stream
+    stream = (read_landing_stream(spark, source_dir, "file_lines") if landing_folder
+              else read_table_stream(spark, source_dir, "file_lines"))
+    run_available(stream.select("line_id", "path", "line_no", "value"), sink_dir, checkpoint)
 
 
 def line_stream_landing(spark: SparkSession, base_dir: str) -> DataFrame:

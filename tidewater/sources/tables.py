@@ -36,3 +36,14 @@ def read_table_stream(spark: SparkSession, base_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
+
+
+def read_landing_stream(spark: SparkSession, folder: str, name: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of table ``name`` landing anywhere
+    under ``folder`` (sub-folders included), with the table's schema."""
+    ensure_utc(spark)
+    reader = spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
