@@ -189,3 +189,30 @@ def test_command_line_catalog_and_run(spark, sf_small, tmp_path, capsys):
     assert "ad_clicks_by_province" in names and "keyed_user_function" in names
     assert main(["run", "ad_clicks_by_province", "--base-dir", sf_small, "--out", str(tmp_path / "res")]) == 0
     assert spark.read.parquet(str(tmp_path / "res")).count() > 0
+
+
+def test_partition_sink_closes_on_failure(spark, tmp_path):
+    import pytest
+    from tidewater.sinks.custom import PartitionSink, write_with
+    folder = str(tmp_path)
+
+    class Failing(PartitionSink):
+        def write(self, batch):
+            raise RuntimeError("target refused the batch")
+
+        def close(self, error):
+            with open(os.path.join(folder, "closed"), "w") as fh:
+                fh.write(type(error).__name__)
+
+    df = spark.createDataFrame([(1,)], "x int").coalesce(1)
+    with pytest.raises(Exception):
+        write_with(df, Failing)
+    assert open(os.path.join(folder, "closed")).read() == "RuntimeError"
+
+
+def test_partition_sink_sees_every_row_once(spark, tmp_path):
+    from tidewater.sinks.custom import RecordingSink, write_with
+    df = spark.range(0, 10_000, 1, 7).selectExpr("id", "cast(id % 13 as int) AS v")
+    assert write_with(df, lambda: RecordingSink(str(tmp_path / "rec"))) == 10_000
+    back = spark.read.parquet(str(tmp_path / "rec"))
+    assert back.count() == 10_000 and back.exceptAll(df).count() == 0

@@ -141,7 +141,7 @@ def sensor_custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     folder = scratch_path(spark, "custom-sink")
     write_with(readings(spark, base_dir).select("seq", "id", "ts", "vc"), lambda: RecordingSink(folder))
-    return spark.read.schema(CUSTOM_SINK_SCHEMA).json(folder).dropDuplicates(["seq"])
+    return spark.read.schema(CUSTOM_SINK_SCHEMA).parquet(folder).dropDuplicates(["seq"])
 
 
 def land_lines(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,

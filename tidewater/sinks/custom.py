@@ -1,62 +1,67 @@
 """User-written sinks: an object opened once per partition, fed the
-partition's rows in batches, and closed at the end (also on failure).
+partition's rows as Arrow record batches, and closed at the end (also on
+failure).
 
-``RecordingSink`` is a ready-made sink that appends what it receives as JSON
-lines to files in a shared folder; reading them back and removing
-duplicates by a key gives the target's final content, even when Spark
-retried a task.
+``RecordingSink`` is a ready-made sink that writes what it receives to one
+Parquet file per partition attempt in a shared folder; reading the folder
+back and removing duplicates by a key gives the target's final content, even
+when Spark retried a task.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class PartitionSink:
-    """Subclass: ``open(partition_id)``, ``write(rows)`` and ``close(error)``."""
+    """Subclass: ``open(partition_id)``, ``write(batch)`` and ``close(error)``.
+
+    ``batch`` is a ``pyarrow.RecordBatch`` of the frame's columns.
+    """
 
     def open(self, partition_id: int) -> None:
         pass
 
-    def write(self, rows: list[Row]) -> None:
+    def write(self, batch: pa.RecordBatch) -> None:
         raise NotImplementedError
 
     def close(self, error: BaseException | None) -> None:
         pass
 
 
-def write_with(df: DataFrame, factory: Callable[[], PartitionSink], batch_size: int = 1000) -> None:
+def write_with(df: DataFrame, factory: Callable[[], PartitionSink]) -> int:
     """Send every row of ``df`` through a sink made by ``factory``, one sink
-    per partition.  Delivery is at least once: a retried task sends its rows
-    again, so targets should be idempotent by key."""
+    per partition, and return the number of rows sent.  Delivery is at least
+    once: a retried task sends its rows again, so targets should be
+    idempotent by key."""
 
-    def run(rows: Iterable[Row]) -> None:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         ctx = TaskContext.get()
         sink = factory()
         sink.open(ctx.partitionId() if ctx else 0)
-        error = None
+        error, sent = None, 0
         try:
-            batch = []
-            for row in rows:
-                batch.append(row)
-                if len(batch) >= batch_size:
+            for batch in batches:
+                if batch.num_rows:
                     sink.write(batch)
-                    batch = []
-            if batch:
-                sink.write(batch)
+                    sent += batch.num_rows
         except BaseException as exc:
             error = exc
             raise
         finally:
             sink.close(error)
+        yield pa.RecordBatch.from_pydict({"rows": [sent]}, schema=pa.schema([("rows", pa.int64())]))
 
-    df.foreachPartition(run)
+    total = df.mapInArrow(run, "rows long").agg(F.sum("rows")).first()[0]
+    return int(total or 0)
 
 
 def mounted_path(uri: str) -> str:
@@ -71,24 +76,23 @@ def mounted_path(uri: str) -> str:
 
 
 class RecordingSink(PartitionSink):
-    """Appends received rows as JSON lines to one new file per partition
-    attempt in ``folder`` (a shared file system mounted on every executor)."""
+    """Writes received batches to one new Parquet file per partition attempt
+    in ``folder`` (a shared file system mounted on every executor)."""
 
     def __init__(self, folder: str):
         self.folder = mounted_path(folder)
-        self.handle = None
-        self.path = None
+        self.writer = None
 
     def open(self, partition_id: int) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"part-{partition_id:05d}-{uuid.uuid4().hex}.jsonl")
-        self.handle = open(self.path, "w", encoding="utf-8")
+        self.path = os.path.join(self.folder, f"part-{partition_id:05d}-{uuid.uuid4().hex}.parquet")
 
-    def write(self, rows: list[Row]) -> None:
-        for row in rows:
-            self.handle.write(json.dumps(row.asDict(), default=str) + "\n")
+    def write(self, batch: pa.RecordBatch) -> None:
+        if self.writer is None:
+            self.writer = pq.ParquetWriter(self.path, batch.schema)
+        self.writer.write_batch(batch)
 
     def close(self, error: BaseException | None) -> None:
-        if self.handle is not None:
-            self.handle.close()
-            self.handle = None
+        if self.writer is not None:
+            self.writer.close()
+            self.writer = None
