@@ -241,7 +241,10 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str],
     base = with_chunks(df, keys, order[0], opts)
     k_lead = max([n for n in offsets if n > 0], default=0)
     k_lag = max([-n for n in offsets if n < 0], default=0)
-    w = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    # The hot flag is constant per key; as a partition column it lets the
+    # border branch's filter on it run before this window, so that branch
+    # sorts only the rows of hot keys.
+    w = Window.partitionBy(*keys, CHUNK, HOT).orderBy(*order)
     w_all = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def name(f: str, n: int) -> str:
