@@ -28,14 +28,14 @@ def connect_tagged(left: DataFrame, right: DataFrame, left_tag: str, right_tag:
     lstruct = F.struct(*[F.col(c) for c in left_cols])
     rstruct = F.struct(*[F.col(c) for c in right_cols])
     lside = left.select(F.lit(left_tag).alias("side"), *shared, lstruct.alias(left_name),
-                        F.lit(None).cast(rstruct_type(right, right_cols)).alias(right_name))
+                        F.lit(None).cast(struct_type(right, right_cols)).alias(right_name))
     rside = right.select(F.lit(right_tag).alias("side"), *shared,
-                         F.lit(None).cast(rstruct_type(left, left_cols)).alias(left_name),
+                         F.lit(None).cast(struct_type(left, left_cols)).alias(left_name),
                          rstruct.alias(right_name))
     return lside.unionByName(rside)
 
 
-def rstruct_type(df: DataFrame, cols: list[str]) -> str:
+def struct_type(df: DataFrame, cols: list[str]) -> str:
     return "struct<" + ",".join(f"{c}:{df.schema[c].dataType.simpleString()}" for c in cols) + ">"
 
 

@@ -100,7 +100,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: KeyedFun
     key, so one key's rows run in one task.)
     """
     arranged = df.repartition(*keys).sortWithinPartitions(*keys, *order)
-    out_schema = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    out_schema = schema if isinstance(schema, T.StructType) else df.sparkSession.createDataFrame([], schema).schema
     names = out_schema.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
