@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.sequence import SplitOptions, running_aggregates
 from tidewater.operators.windows import time_window_aggregate
+from tidewater.session import checkpoint_root
 from tidewater.sources import read_table
 
 __all__ = ["page_views", "unique_visitors", "unique_visitors_running", "hourly_page_views",
@@ -48,7 +49,11 @@ def unique_visitors_running(spark: SparkSession, base_dir: str) -> DataFrame:
     pv = page_view_rows(spark, base_dir)
     firsts = pv.groupBy("user_id").agg(F.min("ts").alias("ts")).groupBy("ts").agg(F.count(F.lit(1)).alias("new_users"))
     seconds = pv.select("ts").distinct()
-    per_second = seconds.join(firsts, "ts", "left").fillna(0, ["new_users"])
+    # One row per second with views: bounded by the time span, not the log.
+    # Both branches of the day-chunked prefix sum read it, so it is written
+    # once to the shared checkpoint folder (which also cuts its lineage).
+    checkpoint_root(spark)
+    per_second = seconds.join(firsts, "ts", "left").fillna(0, ["new_users"]).checkpoint(eager=True)
     # One chunk per UTC day: at most 86,400 seconds per window task.
     by_day = SplitOptions(chunk_by=F.floor(F.col("ts") / 86400))
     res = running_aggregates(per_second, [], ["ts"], {"uv_so_far": ("sum", F.col("new_users"))}, opts=by_day)
