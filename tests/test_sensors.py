@@ -56,3 +56,17 @@ def test_forced_split_matches_plain_windows(spark, sf_mid):
                               opts=SplitOptions(hot_keys=[], sample_fraction=1.0))
     ref3 = df.select("seq", F.max("ts").over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)).alias("m"))
     assert glob.select("seq", "m").exceptAll(ref3).count() == 0
+
+
+def test_forced_split_sessions_match_sql(spark, sf_mid):
+    """Sessions with the hot sensors cut into ranges shared by both scans."""
+    from pyspark.sql import functions as F
+    from tests.oracle import duck, rows_of
+    from tidewater.operators.sequence import SplitOptions
+    from tidewater.operators.windows import session_aggregate
+    opts = SplitOptions(hot_keys=[("sensor_1",), ("sensor_2",)], sample_fraction=1.0, pieces_per_partition=8)
+    res = session_aggregate(s.readings(spark, sf_mid), ["id"], "ts", 3, "seq",
+                            {"n": F.count(F.lit(1)), "vc_min": F.min("vc"), "vc_max": F.max("vc")}, opts=opts)
+    got = res.select("id", F.timestamp_seconds("session_first").alias("session_start"),
+                     F.timestamp_seconds(F.col("session_last") + 3).alias("session_end"), "n", "vc_min", "vc_max")
+    assert rows_of(got.toPandas()) == rows_of(duck(sf_mid, s.SENSOR_SESSION_COUNT_SQL))

@@ -147,7 +147,14 @@ def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame
 
 def with_chunks(df: DataFrame, keys: list[str], order_col: str,
                 opts: SplitOptions | None = None) -> DataFrame:
-    """Add ``_chunk`` (int) and ``_hot`` (bool) columns as described above."""
+    """Add ``_chunk`` (int) and ``_hot`` (bool) columns as described above.
+
+    A frame that already has them (from an earlier scan over the same keys
+    and first ordering column, kept with ``keep_chunks``) is returned as it
+    is, so chained scans share one sample and one partitioning.
+    """
+    if CHUNK in df.columns and HOT in df.columns:
+        return df
     opts = opts or SplitOptions()
     num = order_number(df, order_col)
     if opts.chunk_by is not None:
@@ -186,7 +193,7 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min}
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
                        specs: dict[str, tuple[str, Column]], *, inclusive: bool = True,
-                       opts: SplitOptions | None = None) -> DataFrame:
+                       opts: SplitOptions | None = None, keep_chunks: bool = False) -> DataFrame:
     """Prefix aggregates per key in the given order, one value per row.
 
     ``specs`` maps an output name to ``(kind, expr)`` where kind is ``sum``,
@@ -213,11 +220,11 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
     earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carries = totals.select(*keys, CHUNK,
                             *[_AGG[kinds[n]](f"_v_{n}").over(earlier).alias(f"_v_{n}") for n in value_cols],
-                            F.lit(0).alias("_is_data"))
+                            F.lit(0).alias("_is_data"), F.lit(True).alias(HOT))
 
     both = data.unionByName(carries, allowMissingColumns=True)
     frame_end = Window.currentRow if inclusive else -1
-    w = (Window.partitionBy(*keys, CHUNK).orderBy("_is_data", *order)
+    w = (Window.partitionBy(*keys, CHUNK, HOT).orderBy("_is_data", *order)
          .rowsBetween(Window.unboundedPreceding, frame_end))
     outs = []
     for name in value_cols:
@@ -226,12 +233,13 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
             agg = F.coalesce(agg, F.lit(0)).cast("long")
         outs.append(agg.alias(name))
     result = both.select("*", *outs).where(F.col("_is_data") == 1)
-    return result.drop(CHUNK, HOT, "_is_data", *[f"_v_{n}" for n in value_cols])
+    result = result.drop("_is_data", *[f"_v_{n}" for n in value_cols])
+    return result if keep_chunks else result.drop(CHUNK, HOT)
 
 
 def with_neighbors(df: DataFrame, keys: list[str], order: list[str],
                    fields: list[str], offsets: list[int],
-                   opts: SplitOptions | None = None) -> DataFrame:
+                   opts: SplitOptions | None = None, keep_chunks: bool = False) -> DataFrame:
     """Add the values of the rows ``n`` places later (n > 0) or earlier (n < 0).
 
     For each field ``f`` and offset ``n`` the column is ``next{n}_f`` or
@@ -270,7 +278,8 @@ def with_neighbors(df: DataFrame, keys: list[str], order: list[str],
             fixed_cols.append(F.when(needs, shifted(f, n, wk)).otherwise(F.col(name(f, n))).alias(name(f, n)))
     edge_fixed = edge.select(*[c for c in main.columns if c not in {name(f, n) for f in fields for n in offsets}],
                              *fixed_cols).select(*main.columns)
-    return inner.unionByName(edge_fixed).drop(CHUNK, HOT, "_rn", "_cnt")
+    result = inner.unionByName(edge_fixed).drop("_rn", "_cnt")
+    return result if keep_chunks else result.drop(CHUNK, HOT)
 
 
 def row_numbers(df: DataFrame, keys: list[str], order: list[str], name: str = "rn",

@@ -38,7 +38,8 @@ def session_aggregate(df: DataFrame, keys: list[str], ts: str, gap: int, tiebrea
     and the aggregates of ``aggs`` (output name to expression).  Sessions are numbered with a prefix sum of
     start flags, so a long-lived hot key is split like any other scan.
     """
-    nb = with_neighbors(df, keys, [ts, tiebreak], [ts], [-1], opts=opts)
+    # Both scans share one cut of hot keys into ranges of ts.
+    nb = with_neighbors(df, keys, [ts, tiebreak], [ts], [-1], opts=opts, keep_chunks=True)
     starts = nb.withColumn("_start", F.when(F.col(f"prev1_{ts}").isNull() |
                                             (F.col(ts) - F.col(f"prev1_{ts}") > gap), 1).otherwise(0))
     numbered = running_aggregates(starts, keys, [ts, tiebreak], {"_session": ("sum", F.col("_start"))},
