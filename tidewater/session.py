@@ -74,3 +74,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def partitions_for(input_bytes: int, target_bytes: int = 200 * 1024 * 1024, minimum: int = 8) -> int:
+    """Shuffle partitions so each holds about ``target_bytes`` of input.
+
+    For example 100 TB at 200 MB per partition gives about 524,000; set it
+    with ``spark.sql.shuffle.partitions`` and let AQE coalesce small ones.
+    """
+    return max(minimum, -(-int(input_bytes) // int(target_bytes)))
