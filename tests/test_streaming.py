@@ -137,3 +137,16 @@ def test_landing_stream_picks_up_new_files_once(spark, sf_small, tmp_path):
     sensor_tables.land_lines(spark, landing, sink, ck, landing_folder=True)
     sensor_tables.land_lines(spark, landing, sink, ck, landing_folder=True)
     _same(spark.read.parquet(sink), sensor_tables.line_stream_landing(spark, sf_small))
+
+
+def test_previous_row_keeps_nullable_integers(spark, sf_small, tmp_path):
+    """Previous values of a nullable integer column survive the state store."""
+    from tidewater.streaming.processors import previous_row
+    landing = str(tmp_path / "landing")
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 3)
+    stream = previous_row(_stream(spark, landing, SENSOR_READINGS).select("seq", "id", "vc"), ["id"], ["seq"], ["vc"])
+    run_available(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    from pyspark.sql import Window
+    want = read_table(spark, sf_small, "sensor_readings").select(
+        "seq", "id", "vc", F.lag("vc").over(Window.partitionBy("id").orderBy("seq")).alias("prev_vc"))
+    _same(spark.read.parquet(str(tmp_path / "out")).select("seq", "id", "vc", "prev_vc"), want)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.streaming.sequences import state_tuples
+
 RUN_FIELDS = [
     T.StructField("run_total", T.LongType()),   # sum of non-null values so far
     T.StructField("run_values", T.LongType()),  # number of non-null values so far
@@ -75,9 +77,7 @@ class PreviousRowProcessor(StatefulProcessor):
             shifted = pdf[f].astype(object).shift(1)
             shifted.iloc[0] = prev[i]
             out[f"prev_{f}"] = shifted.to_numpy()
-        last = pdf.iloc[-1]
-        self.state.update(tuple(None if pd.isna(last[f]) else last[f].item() if hasattr(last[f], "item")
-                                else last[f] for f in self.fields))
+        self.state.update(state_tuples(pdf.iloc[[-1]], self.fields, self.field_schema)[0])
         yield out
 
     def close(self) -> None:
