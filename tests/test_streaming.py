@@ -150,3 +150,18 @@ def test_previous_row_keeps_nullable_integers(spark, sf_small, tmp_path):
     want = read_table(spark, sf_small, "sensor_readings").select(
         "seq", "id", "vc", F.lag("vc").over(Window.partitionBy("id").orderBy("seq")).alias("prev_vc"))
     _same(spark.read.parquet(str(tmp_path / "out")).select("seq", "id", "vc", "prev_vc"), want)
+
+
+def test_text_folder_stream_reads_new_files(spark, tmp_path):
+    from tidewater.sources.files import read_text_folder
+    folder = tmp_path / "words"
+    folder.mkdir()
+    # Made-up word files for the test.
+    (folder / "a.txt").write_text("hello world\nhello\n")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    run_available(read_text_folder(spark, str(folder), streaming=True), out, ck)
+    (folder / "b.txt").write_text("again\n")
+    run_available(read_text_folder(spark, str(folder), streaming=True), out, ck)
+    got = spark.read.parquet(out)
+    assert sorted(r["value"] for r in got.collect()) == ["again", "hello", "hello world"]
+    assert got.where(F.col("path").endswith("b.txt")).count() == 1
