@@ -4,6 +4,7 @@
     python -m tidewater run ad_clicks_by_province --base-dir /data/events \\
         --out /data/results/ad_clicks --format parquet
     python -m tidewater run page_views --base-dir /data/events --show 20
+    python -m tidewater run sensor_running_total --base-dir /data/events --explain
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
+    run.add_argument("--explain", action="store_true", help="print the physical plan")
     run.add_argument("--master", default=None)
     run.add_argument("--shuffle-partitions", type=int, default=None)
     args = parser.parse_args(argv)
@@ -54,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     from tidewater.session import build_session
     spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     result = analyses[args.name](spark, args.base_dir)
+    if args.explain:
+        result.explain("formatted")
     if args.out:
         result.write.mode("overwrite").format(args.format).save(args.out)
     if args.show:

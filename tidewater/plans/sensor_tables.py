@@ -145,15 +145,17 @@ def sensor_custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def land_lines(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,
-               landing_folder: bool = False) -> None:
+               landing_folder: bool = False, max_files_per_trigger: int = 1000) -> None:
     """Stream the lines table from ``source_dir`` into ``sink_dir``.
 
     ``source_dir`` holds ``file_lines.parquet``, or with ``landing_folder``
-    it is a folder where files of the table keep landing.
+    it is a folder where files of the table keep landing.  Each micro-batch
+    takes at most ``max_files_per_trigger`` files, so a large backlog is
+    consumed in bounded steps, each committed to the checkpoint.
     """
     from tidewater.sources import read_landing_stream, read_table_stream
-    stream = (read_landing_stream(spark, source_dir, "file_lines") if landing_folder
-              else read_table_stream(spark, source_dir, "file_lines"))
+    stream = (read_landing_stream(spark, source_dir, "file_lines", max_files_per_trigger) if landing_folder
+              else read_table_stream(spark, source_dir, "file_lines", max_files_per_trigger))
     run_available(stream.select("line_id", "path", "line_no", "value"), sink_dir, checkpoint)
 
 
