@@ -44,3 +44,10 @@ def test_page_views_empty_input_gives_zero(spark, tmp_path):
     from tidewater.schemas import USER_BEHAVIOR
     spark.createDataFrame([], USER_BEHAVIOR).write.parquet(str(tmp_path / "user_behavior.parquet"))
     assert traffic.page_views(spark, str(tmp_path)).collect()[0]["pv"] == 0
+
+
+def test_approx_visitors_on_odd_rows(spark, odd_dir):
+    got = {r["window_start"]: r["uv_approx"] for r in
+           traffic.approx_hourly_unique_visitors(spark, odd_dir).collect()}
+    exact = {r["window_start"]: r["uv"] for r in traffic.hourly_unique_visitors(spark, odd_dir).collect()}
+    assert got == exact
