@@ -165,3 +165,16 @@ def test_text_folder_stream_reads_new_files(spark, tmp_path):
     got = spark.read.parquet(out)
     assert sorted(r["value"] for r in got.collect()) == ["again", "hello", "hello world"]
     assert got.where(F.col("path").endswith("b.txt")).count() == 1
+
+
+@pytest.mark.parametrize("stream_fn,batch_fn", [(jobs.sensor_running_total_stream, sensors.sensor_running_total),
+                                                (jobs.sensor_sum_changelog_stream, sensors.sensor_sum_changelog)],
+                         ids=["running_total", "changelog"])
+def test_stream_equals_batch_other_cuts(spark, sf_small, tmp_path, stream_fn, batch_fn):
+    """Five pieces, a restart after three: results do not depend on the cuts."""
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 5, which=[0, 1, 2])
+    run_available(stream_fn(_stream(spark, landing, SENSOR_READINGS, max_files=2)), out, ck)
+    _land_in_pieces(spark, sf_small, "sensor_readings", "seq", landing, 5, which=[3, 4])
+    run_available(stream_fn(_stream(spark, landing, SENSOR_READINGS, max_files=1)), out, ck)
+    _same(spark.read.parquet(out), batch_fn(spark, sf_small))
