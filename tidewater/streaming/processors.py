@@ -124,19 +124,32 @@ class CountWindowProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = _key_rows(rows, self.order)
-        n_rows, recent = self.state.get() if self.state.exists() else (0, [])
+        n_before, recent = self.state.get() if self.state.exists() else (0, [])
         recent = list(recent or [])
-        out = []
+        values = pdf[self.value].fillna(0).astype("int64").to_numpy()
+        # Values of the carried rows followed by this batch, and their prefix sums.
+        allv = np.concatenate([np.asarray(recent, dtype="int64"), values])
+        sums = np.concatenate([[0], np.cumsum(allv)])
+        offset = len(recent)
+        numbers = n_before + np.arange(1, len(values) + 1)          # row numbers of this batch
         step = self.slide or self.size
-        for last, v in zip(pdf[self.last_col].tolist(), pdf[self.value].tolist()):
-            n_rows += 1
-            recent.append(0 if v is None or v != v else int(v))
-            recent = recent[-self.size:]
-            if n_rows % step == 0 and (self.slide is not None or len(recent) == self.size):
-                out.append((*key, int(last), len(recent), sum(recent)))
-        self.state.update((n_rows, recent[-(self.size - 1):] if self.size > 1 else []))
-        if out:
-            yield pd.DataFrame(out, columns=self.out_names, dtype=object)
+        emit = numbers % step == 0
+        if self.slide is None:
+            emit &= numbers >= self.size
+        idx = np.nonzero(emit)[0]
+        ends = offset + idx + 1                                       # positions in allv, exclusive
+        counts = np.minimum(numbers[idx], self.size)
+        totals = sums[ends] - sums[ends - counts]
+        n_after = int(n_before + len(values))
+        keep = allv[-(self.size - 1):].tolist() if self.size > 1 else []
+        self.state.update((n_after, keep))
+        if len(idx):
+            last = pdf[self.last_col].to_numpy()[idx]
+            out = pd.DataFrame({name: [k] * len(idx) for name, k in zip(self.out_names, key)})
+            out[self.out_names[len(key)]] = last
+            out["n"] = counts.astype("int32")
+            out["value_sum"] = totals.astype("int64")
+            yield out
 
     def close(self) -> None:
         pass

@@ -103,14 +103,21 @@ class EventTimeSequenceProcessor(StatefulProcessor):
 def strict_matcher(n_stages: int, flag_idx: list[int], out_idx: list[int], ts_i: int,
                    within: float | None) -> Matcher:
     """``n_stages`` directly consecutive rows, row ``i`` meeting flag ``i``."""
+    import numpy as np
+
     def match(key, context, released, wm, register):
         rows = context + released
+        count = len(rows) - n_stages + 1
         out = []
-        for i in range(len(rows) - n_stages + 1):
-            window = rows[i:i + n_stages]
-            if all(window[j][flag_idx[j]] for j in range(n_stages)):
-                if within is None or window[-1][ts_i] - window[0][ts_i] < within:
-                    out.append((*key, *[window[j][k] for j in range(n_stages) for k in out_idx]))
+        if count > 0:
+            ok = np.ones(count, dtype=bool)
+            for j in range(n_stages):
+                ok &= np.fromiter((bool(r[flag_idx[j]]) for r in rows[j:j + count]), dtype=bool, count=count)
+            if within is not None:
+                ts = np.fromiter((r[ts_i] for r in rows), dtype="float64", count=len(rows))
+                ok &= (ts[n_stages - 1:] - ts[:count]) < within
+            for i in np.nonzero(ok)[0]:
+                out.append((*key, *[rows[i + j][k] for j in range(n_stages) for k in out_idx]))
         return out, rows[-(n_stages - 1):] if n_stages > 1 else []
     return match
 
