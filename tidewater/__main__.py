@@ -30,6 +30,7 @@ def catalog() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and list or run an analysis; returns the exit code."""
     parser = argparse.ArgumentParser(prog="tidewater")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the analyses")

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 
 def epoch_seconds_to_ts(col: Column) -> Column:
+    """The instant ``col`` seconds after the epoch."""
     return F.timestamp_seconds(col)
 
 
 def epoch_millis_to_ts(col: Column) -> Column:
+    """The instant ``col`` milliseconds after the epoch."""
     return F.timestamp_millis(col)
 
 

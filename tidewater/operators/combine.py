@@ -36,6 +36,7 @@ def connect_tagged(left: DataFrame, right: DataFrame, left_tag: str, right_tag:
 
 
 def struct_type(df: DataFrame, cols: list[str]) -> str:
+    """DDL type of a struct of ``cols`` as typed in ``df``."""
     return "struct<" + ",".join(f"{c}:{df.schema[c].dataType.simpleString()}" for c in cols) + ">"
 
 

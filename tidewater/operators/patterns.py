@@ -29,6 +29,7 @@ from tidewater.operators.sequence import SplitOptions, order_number, running_agg
 
 @dataclass
 class Stage:
+    """A named pattern stage and its condition on one row."""
     name: str
     condition: Column
 

@@ -45,18 +45,21 @@ def select_matches(matches: DataFrame, name: str, key: str, stages: list[str]) -
 
 
 def unstable_levels(readings: DataFrame) -> DataFrame:
+    """High, then low, then high again within 60 s, per sensor."""
     stages = [Stage("high", F.col("vc") >= 60), Stage("low", F.col("vc") < 30), Stage("high_again", F.col("vc") >= 60)]
     m = match_pattern(readings, ["id"], ["ts", "seq"], stages, ["seq", "ts"], "relaxed", Within("ts", 60))
     return select_matches(m, "unstable_level", "id", [s.name for s in stages])
 
 
 def fail_then_success(events: DataFrame) -> DataFrame:
+    """A failed login followed by a success within 10 s, per user."""
     stages = [Stage("fail", F.col("event_type") == "fail"), Stage("success", F.col("event_type") == "success")]
     m = match_pattern(events, ["user_id"], ["ts", "seq"], stages, ["seq", "ts"], "relaxed", Within("ts", 10))
     return select_matches(m, "fail_then_success", "user_id", [s.name for s in stages])
 
 
 def create_then_pay(events: DataFrame) -> DataFrame:
+    """An order creation followed by a payment within 900 s."""
     stages = [Stage("create", F.col("event_type") == "create"), Stage("pay", F.col("event_type") == "pay")]
     m = match_pattern(events, ["order_id"], ["ts", "seq"], stages, ["seq", "ts"], "relaxed", Within("ts", 900))
     return select_matches(m, "create_then_pay", "order_id", [s.name for s in stages])

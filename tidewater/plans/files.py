@@ -26,6 +26,7 @@ EXPORT_FROM_ID = "sensor_2"
 
 
 def word_occurrences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every word of the word files with its line, position and arrival time."""
     lines = under(read_table(spark, base_dir, "file_lines"), WORDS_PREFIX)
     return words_of_lines(lines, keep=("line_id", "arrived_at"))
 

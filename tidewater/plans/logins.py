@@ -20,6 +20,7 @@ FAIL_BOUND_SECONDS = 2
 
 
 def logins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sign-in log."""
     return read_table(spark, base_dir, "login_events")
 
 

@@ -21,6 +21,7 @@ PAY_BOUND_SECONDS = 900
 
 
 def order_status(events: DataFrame, bound: float = PAY_BOUND_SECONDS) -> DataFrame:
+    """Every creation with its status and next event's fields."""
     res = next_event_status(events, ["order_id"], ["ts", "seq"], F.col("event_type") == "create",
                             F.col("event_type") == "pay", "ts", bound, ["seq", "tx_id"])
     return res.withColumn("status", F.when(F.col("status") == "matched", F.lit("paid")).otherwise(F.col("status")))

@@ -30,10 +30,12 @@ LOCAL_OFFSET = "+08:00"
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sensor readings log."""
     return read_table(spark, base_dir, "sensor_readings")
 
 
 def target_partitions(spark: SparkSession) -> int:
+    """Partition count used by the redistribution jobs."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

@@ -42,6 +42,7 @@ PATTERN_LEVEL = 30
 
 
 def readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sensor readings log."""
     return read_table(spark, base_dir, "sensor_readings")
 
 
@@ -155,6 +156,7 @@ def sensor_window_avg(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- lateness -------------------------------------------------------------------
 
 def classified(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every reading with its lateness status and window."""
     return late.classify_lateness(readings(spark, base_dir), "seq", "ts", LATE_WINDOW, LATE_DELAY, LATE_LATENESS)
 
 

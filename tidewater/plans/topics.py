@@ -25,6 +25,7 @@ INDEX_NAME = "sensor"
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The message landing table."""
     return read_table(spark, base_dir, "topic_messages")
 
 

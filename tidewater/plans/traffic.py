@@ -26,6 +26,7 @@ EXACT_BELOW_ESTIMATE = 128
 
 
 def page_view_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User and event time of every page view."""
     ub = read_table(spark, base_dir, "user_behavior")
     return ub.where(F.col("behavior") == "pv").select("user_id", "ts")
 

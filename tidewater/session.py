@@ -73,6 +73,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 

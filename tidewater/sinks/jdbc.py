@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 def append_jdbc(df: DataFrame, url: str, table: str, options: dict[str, str] | None = None,
                 batch_size: int = 1000) -> None:
+    """Append ``df`` to ``table`` at ``url`` with the caller's options."""
     writer = df.write.mode("append").format("jdbc").option("url", url).option("dbtable", table) \
         .option("batchsize", str(batch_size))
     for key, value in (options or {}).items():

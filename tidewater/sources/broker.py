@@ -19,6 +19,7 @@ def as_messages(raw: DataFrame) -> DataFrame:
 
 def read_topics(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",
                 streaming: bool = True, options: dict[str, str] | None = None) -> DataFrame:
+    """Topics of a broker as landing-table rows, as a stream or a batch."""
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topics).option("startingOffsets", starting))

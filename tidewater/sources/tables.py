@@ -14,6 +14,7 @@ from tidewater.session import ensure_utc
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -94,6 +94,7 @@ def csv_readings(messages: DataFrame, topic: str = "sensor_csv") -> DataFrame:
 
 
 def valid(readings: DataFrame) -> DataFrame:
+    """The readings that parsed."""
     return readings.where(F.col("status") == "ok")
 
 

@@ -15,17 +15,20 @@ from tidewater.streaming.processors import previous_row, running_scan
 
 
 def sensor_running_total_stream(readings: DataFrame) -> DataFrame:
+    """Running level total per sensor on a stream."""
     res = running_scan(readings.select("seq", "id", "ts", "vc"), ["id"], ["seq"], "vc")
     return res.select("seq", "id", "ts", "vc", F.col("run_total").alias("vc_total"))
 
 
 def sensor_running_avg_stream(readings: DataFrame) -> DataFrame:
+    """Running mean level per sensor on a stream."""
     res = running_scan(readings.select("seq", "id", "vc"), ["id"], ["seq"], "vc")
     avg = F.when(F.col("run_values") > 0, F.col("run_total").cast("double") / F.col("run_values"))
     return res.select("seq", "id", "vc", avg.alias("vc_avg"))
 
 
 def sensor_sum_changelog_stream(readings: DataFrame) -> DataFrame:
+    """Per-sensor sum as +I/-U/+U change records on a stream."""
     res = running_scan(readings.select("seq", "id", "vc"), ["id"], ["seq"], "vc")
     new, v = F.col("run_total"), F.coalesce(F.col("vc").cast("long"), F.lit(0))
     recs = (F.when(F.col("run_rows") == 1, F.array(F.struct(F.lit(1).alias("ord"), F.lit("+I").alias("op"), new.alias("s"))))
@@ -38,6 +41,7 @@ def sensor_sum_changelog_stream(readings: DataFrame) -> DataFrame:
 
 
 def sensor_jump_alert_stream(readings: DataFrame, threshold: int = 10) -> DataFrame:
+    """Level jumps above ``threshold`` from the previous non-null reading, on a stream."""
     present = readings.where(F.col("vc").isNotNull()).select("seq", "id", "ts", "vc")
     res = previous_row(present, ["id"], ["seq"], ["vc"])
     diff = F.col("vc") - F.col("prev_vc")
@@ -45,6 +49,7 @@ def sensor_jump_alert_stream(readings: DataFrame, threshold: int = 10) -> DataFr
 
 
 def login_fail_arrival_stream(events: DataFrame, bound: int = 2) -> DataFrame:
+    """Arrival-order failure after a failure within ``bound`` seconds, on a stream."""
     res = previous_row(events.select("seq", "user_id", "event_type", "ts"), ["user_id"], ["seq"],
                        ["event_type", "ts", "seq"])
     hit = ((F.col("event_type") == "fail") & (F.col("prev_event_type") == "fail")
@@ -54,6 +59,7 @@ def login_fail_arrival_stream(events: DataFrame, bound: int = 2) -> DataFrame:
 
 
 def word_count_running_stream(lines: DataFrame, prefix: str = "landing/words/") -> DataFrame:
+    """Every word occurrence with its word's count so far, on a stream."""
     words = words_of_lines(lines.where(F.col("path").startswith(prefix)), keep=("line_id", "arrived_at"))
     res = running_scan(words, ["word"], ["arrived_at", "line_id", "pos"], None)
     return res.select("line_id", "pos", "word", F.col("run_rows").alias("n"))
@@ -67,6 +73,7 @@ def unique_visitors_stream(behavior: DataFrame) -> DataFrame:
 
 
 def sensor_count_window_stream(readings: DataFrame, size: int = 3, slide: int | None = None) -> DataFrame:
+    """Count windows of readings per sensor, on a stream."""
     from tidewater.streaming.processors import count_windows_stream
     res = count_windows_stream(readings, ["id"], "seq", "vc", size, slide)
     return res.select("id", "last_seq", "n", F.col("value_sum").alias("vc_sum"))

@@ -24,6 +24,7 @@ from tidewater.streaming.sequences import state_tuples
 
 
 class KeyedFunctionProcessor(StatefulProcessor):
+    """Runs a ``KeyedFunction`` in event-time order with stored state and timers."""
     def __init__(self, fn: KeyedFunction, fields: list[str], row_schema: str, time_col: str, seq_col: str,
                  out_names: list[str]):
         self.fn, self.fields, self.row_schema = fn, fields, row_schema

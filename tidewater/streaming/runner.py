@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 def run_available(stream: DataFrame, sink_dir: str, checkpoint: str, fmt: str = "parquet",
                   output_mode: str = "append", partition_by: list[str] | None = None) -> None:
+    """Write ``stream`` to ``sink_dir`` until the available input is consumed."""
     writer = (stream.writeStream.format(fmt).option("path", sink_dir)
               .option("checkpointLocation", checkpoint).outputMode(output_mode)
               .trigger(availableNow=True))
