@@ -51,3 +51,10 @@ def test_policies_and_ablations(ledger):
 
 def test_empty_table(spark):
     assert quality.rule_ledger(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passing_rows_keep_their_columns(spark):
+    # Texts made up for the test.
+    good = " ".join(f"word{i}" for i in range(40))
+    frame = spark.createDataFrame([(1, good, 5), (2, "too short", 6), (None, good, None), (3, None, 1)], "doc_id long, text string, n_words int")
+    assert sorted(map(str, map(tuple, quality.passing_documents(frame).collect()))) == sorted(map(str, [(1, good, 5), (None, good, None)]))

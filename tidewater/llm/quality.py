@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.llm.frames import slices
 from tidewater.llm.words import SPACE, Texts, lines, mix, windows, words
@@ -99,17 +100,28 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     with a word that equal an earlier line; words in five-word windows found
     twice or more in the text; words equal to the word before; lines with a word.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    kind = source.schema["id"].dataType.simpleString()
+    return _ledger(docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))).withColumnRenamed("id", id_col)
+
+
+def _ledger(source: DataFrame) -> DataFrame:
+    """The ledger of ``text``, next to all other columns."""
+    others = [field for field in source.schema if field.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
             found = measure(piece.column("text"))
-            yield pa.RecordBatch.from_arrays([piece.column("id"), *(pa.array(found[m]) for m in MEASURES)], ["id", *MEASURES])
+            yield pa.RecordBatch.from_arrays([*(piece.column(field.name) for field in others), *(pa.array(found[m]) for m in MEASURES)],
+                                             [*(field.name for field in others), *MEASURES])
 
-    measured = source.mapInArrow(run, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
+    schema = StructType([*others, *(StructField(m, LongType()) for m in MEASURES)])
     bits = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in RULES.values())
-    return measured.withColumn("failed", F.expr(bits)).withColumnRenamed("id", id_col)
+    return source.mapInArrow(run, schema).withColumn("failed", F.expr(bits))
+
+
+def passing_documents(docs: DataFrame, policy: str = "v1", text_col: str = "text") -> DataFrame:
+    """The rows whose text passes a policy, with all their columns."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return _ledger(docs.select(F.col(text_col).cast("string").alias("text"), row.alias("row"))).where(passes(policy)).select("row.*")
 
 
 def passes(policy: str = "v1") -> Column:
