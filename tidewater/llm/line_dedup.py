@@ -13,11 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import tiled
-from tidewater.llm.tokens import common_tokens, line_sets, shared_tokens
+from tidewater.llm.tiles import map_tiles, tiled
+from tidewater.llm.tokens import common_tokens, line_sets, meeting_rows
 
 BLOCK = 512
 NGRAM = 5
@@ -25,7 +26,7 @@ LINE = ["id", "line"]
 
 
 def later_matches(order: np.ndarray, sets: list[np.ndarray], at: np.ndarray, block: np.ndarray | None, percent: int) -> np.ndarray:
-    """Which rows match a row that comes earlier in ``order`` (distinct numbers).
+    """Which rows match a row that comes earlier in ``order``.
 
     ``at`` is the place of the shared token in each set.  With ``block``, only
     rows of different blocks are compared.
@@ -62,20 +63,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     common = common_tokens(F.col("text"), source, NGRAM, by_line=True)
 
-    def read_lines(piece: pa.RecordBatch):
-        rows, counts, found = line_sets(piece.column("text"), NGRAM, common)
-        keep = np.flatnonzero(counts >= min_words)
-        owner = rows.owners()
-        numbers = np.arange(len(owner)) - rows.first[:-1][owner]
-        one, two = found.signatures()
-        columns = [piece.column("id").take(pa.array(owner[keep])), pa.array(numbers[keep].astype(np.int32)), pa.array(one[keep]), pa.array(two[keep])]
-        return columns, found, keep
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            columns, found, keep = read_lines(piece)
+            lines, counts, found = line_sets(piece.column("text"), NGRAM, common)
+            keep = np.flatnonzero(counts >= min_words)
+            owner = lines.owners()
+            numbers = (np.arange(len(owner)) - lines.first[:-1][owner])[keep].astype(np.int32)
+            one, two = found.signatures()
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(found.sizes()[keep].astype(np.int32)), found.prefixes(percent).take(pa.array(keep))],
+                [piece.column("id").take(pa.array(owner[keep])), pa.array(numbers), pa.array(one[keep]), pa.array(two[keep]),
+                 pa.array(found.sizes()[keep].astype(np.int32)), found.prefixes(percent).take(pa.array(keep))],
                 [*LINE, "sig", "sig2", "n", "prefix"])
 
     rows = saved(source.mapInArrow(features, "id long, line int, sig long, sig2 long, n int, prefix array<long>"), "lines")
@@ -85,31 +82,31 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = saved(join_checked(rows.select(*LINE, "sig", "sig2"), folded, ["sig", "sig2"], "inner", 64)
                    .where(F.struct(*LINE) != F.col("first")).select(*LINE).distinct(), "later-copies")
 
-    index = (join_checked(rows, copies, LINE, "left_anti", 32).dropDuplicates(LINE)
-             .select(*LINE, "n", F.posexplode("prefix").alias("at", "token")))
-    keyed = index.withColumn("row", F.xxhash64(*LINE))
-    shared = saved(shared_tokens(keyed, "row"), "shared-tokens")
-    met = saved(join_checked(keyed, shared, ["token"], "inner", 32), "met")
-    wanted = saved(met.select("id").distinct(), "met-ids")
+    index = (join_checked(rows, copies, LINE, "left_anti", 32).select(*LINE, "n", F.posexplode("prefix").alias("at", "token"))
+             .withColumn("row", F.xxhash64(*LINE)))
+    met = saved(meeting_rows(index, "row", percent, BLOCK), "met")
+    wanted = saved(met.groupBy("id").agg(F.collect_set("line").alias("wanted")), "met-lines")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            columns, found, keep = read_lines(piece)
-            yield pa.RecordBatch.from_arrays([*columns[:2], found.binaries(keep)], [*LINE, "tokens"])
+            numbers, _, found = line_sets(piece.column("text"), NGRAM, common)
+            lists = piece.column("wanted")
+            owner, lines = np.repeat(np.arange(len(piece)), pc.list_value_length(lists)), lists.flatten().to_numpy()
+            at = numbers.first[:-1][owner] + lines
+            yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(owner)), pa.array(lines), found.binaries(at)], [*LINE, "tokens"])
 
-    sets = (join_checked(source, wanted, ["id"], "left_semi", 16).mapInArrow(arrays, "id long, line int, tokens binary")
-            .join(met.select(*LINE).distinct(), LINE, "left_semi").dropDuplicates(LINE))
-    meeting = tiled(met, ["token"], "row", BLOCK).join(sets, LINE)
+    sets = join_checked(source, wanted, ["id"], "inner", 128).mapInArrow(arrays, "id long, line int, tokens binary").dropDuplicates(LINE)
+    meeting = tiled(met.drop("rows"), ["token"], "row", BLOCK).join(sets, LINE)
 
     def remove(tile: pa.Table) -> pa.Table:
-        order = np.empty(len(tile), np.int64)
-        order[np.lexsort((tile.column("line").to_numpy(), tile.column("id").to_numpy()))] = np.arange(len(tile))
+        places = np.rec.fromarrays([tile.column("id").to_numpy(), tile.column("line").to_numpy()])
+        order = np.unique(places, return_inverse=True)[1]
         blocks_meet = tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
         found = later_matches(order, [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()],
                               tile.column("at").to_numpy(), tile.column("tile_b").to_numpy() if blocks_meet else None, percent)
         return tile.select(LINE).filter(pa.array(found))
 
-    near = meeting.groupBy("token", "tile_i", "tile_j").applyInArrow(remove, "id long, line int")
+    near = map_tiles(meeting, ["token"], met.count(), remove, "id long, line int")
     return (copies.unionAll(near).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
             .withColumnRenamed("id", id_col))
 

@@ -19,28 +19,50 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import tiled
-from tidewater.llm.tokens import common_tokens, shared_tokens, text_sets
+from tidewater.llm.tiles import map_tiles, tiled
+from tidewater.llm.tokens import common_tokens, meeting_rows, text_sets
 
 # Rows of a hot token that one tile takes from each of its two blocks.
 BLOCK = 512
 # A bitmap has about this many bits per token, so few tokens share a bit.
 BITS_PER_TOKEN = 16
 _TILE_BITS = 1 << 27
+# Bits of the bitmap that is kept for every document.
+STORED_BITS = 2048
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A hashed bitmap per set, all of one width that follows the largest set."""
-    most = max(len(tokens) for tokens in sets) * BITS_PER_TOKEN
-    width = 64
+def bitmap(tokens: np.ndarray, width: int) -> np.ndarray:
+    """A hashed bitmap of a set, as 64-bit words."""
+    flags = np.zeros(width, dtype=bool)
+    flags[((tokens * 0x9E3779B97F4A7C1) >> 20) & (width - 1)] = True
+    return np.packbits(flags).view(np.uint64)
+
+
+def bitmap_width(sets: list[np.ndarray]) -> int:
+    """A width for the bitmaps of a tile that follows its largest set."""
+    most, width = max(map(len, sets)) * BITS_PER_TOKEN, 64
     while width < most and 2 * width * len(sets) <= _TILE_BITS:
         width *= 2
-    out = np.zeros((len(sets), width // 8), dtype=np.uint8)
-    for row, tokens in zip(out, sets):
-        flags = np.zeros(width, dtype=bool)
-        flags[((tokens * 0x9E3779B97F4A7C1) >> 20) & (width - 1)] = True
-        row[:] = np.packbits(flags)
-    return out.view(np.uint64)
+    return width
+
+
+def fitting_pairs(sizes: np.ndarray, bits: np.ndarray, apart: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs ``i < j`` of a tile whose bitmaps allow a similarity of ``percent``.
+
+    Rows with equal values in ``apart`` are not compared, except value -1.
+    """
+    count = len(sizes)
+    ones = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    step = max(1, (1 << 21) // (bits.shape[1] * count))
+    for start in range(0, count, step):
+        rows = np.arange(start, min(count, start + step))
+        both = np.bitwise_count(bits[rows, None] & bits[None]).sum(axis=2, dtype=np.int64)
+        # A bit that only one side sets stands for a token or more that only this side has.
+        most = np.minimum(sizes[rows, None] - (ones[rows, None] - both), sizes - (ones - both))
+        fits = 100 * most >= percent * (sizes[rows, None] + sizes - most)
+        fits &= (rows[:, None] < np.arange(count)) & ((apart[rows, None] != apart) | (apart == -1))
+        left, right = np.nonzero(fits)
+        yield left + start, right
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -52,14 +74,8 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def tile_links(ids: np.ndarray, sets: list[np.ndarray], apart: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect the similar sets of a tile.
-
-    Rows with equal values in ``apart`` are not compared, except value -1.
-    """
-    count, sizes = len(ids), np.array([len(tokens) for tokens in sets], dtype=np.int64)
-    bits = bitmaps(sets)
-    ones = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    parent = list(range(count))
+    """Links that connect the similar sets of a tile; ``apart`` as in ``fitting_pairs``."""
+    parent = list(range(len(ids)))
 
     def root(i: int) -> int:
         while parent[i] != i:
@@ -67,18 +83,9 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], apart: np.ndarray, perce
             i = parent[i]
         return i
 
-    links = []
-    step = max(1, (1 << 21) // (bits.shape[1] * count))
-    for start in range(0, count, step):
-        rows = np.arange(start, min(count, start + step))
-        both = np.bitwise_count(bits[rows, None] & bits[None]).sum(axis=2, dtype=np.int64)
-        # A bit that only one side sets stands for a token or more that only this side has.
-        most = np.minimum(sizes[rows, None] - (ones[rows, None] - both), sizes - (ones - both))
-        fits = 100 * most >= percent * (sizes[rows, None] + sizes - most)
-        fits &= rows[:, None] < np.arange(count)
-        fits &= (apart[rows, None] != apart) | (apart == -1)
-        left, right = np.nonzero(fits)
-        for i, j in zip((left + start).tolist(), right.tolist()):
+    links, width = [], bitmap_width(sets)
+    for left, right in fitting_pairs(np.array(list(map(len, sets))), np.stack([bitmap(tokens, width) for tokens in sets]), apart, percent):
+        for i, j in zip(left.tolist(), right.tolist()):
             if root(i) != root(j):
                 same = overlap(sets[i], sets[j])
                 if 100 * same >= percent * (len(sets[i]) + len(sets[j]) - same):
@@ -87,6 +94,13 @@ def tile_links(ids: np.ndarray, sets: list[np.ndarray], apart: np.ndarray, perce
     return links
 
 
+def _apart(tile: pa.Table) -> np.ndarray:
+    """Rows of a tile that another tile compares: guests among each other, or the rows of one block where two blocks meet."""
+    if tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py():
+        return tile.column("tile_b").to_numpy().astype(np.int64)
+    return np.where(tile.column("guest").to_numpy(), 0, -1)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """``<id>, n_shingles, component_id`` for every document row.
 
@@ -105,21 +119,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = text_sets(piece.column("text"), size, common)
             one, two = found.signatures()
             yield pa.RecordBatch.from_arrays(
-                [piece.column("id"), pa.array(found.sizes()), pa.array(one), pa.array(two), found.prefixes(percent)],
-                ["id", "n", "sig", "sig2", "prefix"])
+                [piece.column("id"), pa.array(found.sizes()), pa.array(one), pa.array(two), found.prefixes(percent),
+                 pa.array([bitmap(found.tokens[a:b], STORED_BITS).tobytes() for a, b in zip(found.first[:-1], found.first[1:])], pa.binary())],
+                ["id", "n", "sig", "sig2", "prefix", "bits"])
 
-    rows = saved(source.mapInArrow(features, "id long, n long, sig long, sig2 long, prefix array<long>"), "shingles")
+    rows = saved(source.mapInArrow(features, "id long, n long, sig long, sig2 long, prefix array<long>, bits binary"), "shingles")
     known = rows.where("n > 0 and id is not null")
     classes = known.groupBy("sig", "sig2").agg(F.min("id").alias("head"), F.count("*").alias("copies"))
     copied = saved(classes.where("copies > 1"), "copied-texts")
 
     # Each class is represented by its smallest id; the other copies leave the join here.
-    heads = (join_checked(known, copied, ["sig", "sig2"], "left", 64).where("head is null or head = id")
-             .dropDuplicates(["id", "sig", "sig2"]))
-    index = heads.select("id", "sig", "n", F.explode("prefix").alias("token"))
-    shared = saved(shared_tokens(index, "sig"), "shared-tokens")
-    met = saved(join_checked(index, shared, ["token"], "inner", 32), "met")
-    wanted = saved(met.select("id").distinct(), "met-ids")
+    heads = join_checked(known, copied, ["sig", "sig2"], "left", 64).where("head is null or head = id")
+    index = heads.select("id", "sig", "n", F.posexplode("prefix").alias("at", "token"))
+    met = saved(meeting_rows(index, "sig", percent, BLOCK), "met")
+
+    # Only hot tokens are cut by size.  Similar sets lie in one size band or in two that touch, so each of their rows
+    # enters its own band and, as a guest, the next.
+    own = F.when(F.col("rows") > BLOCK, F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)).otherwise(-1)
+    bands = F.when(F.col("rows") > BLOCK, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
+    banded = met.withColumn("own", own).withColumn("band", F.explode(bands)).withColumn("guest", F.col("own") < F.col("band")).drop("rows", "at", "own")
+    stored = rows.select("id", "sig", "bits").dropDuplicates(["id", "sig"])
+    kept = ["id", "sig", "n", "token", "band", "guest", "tile_b", "tile_i", "tile_j"]
+
+    def filter_rows(tile: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
+        fits = np.zeros(len(tile), dtype=bool)
+        for left, right in fitting_pairs(tile.column("n").to_numpy(), bits, _apart(tile), percent):
+            fits[left] = fits[right] = True
+        return tile.select(kept).filter(pa.array(fits))
+
+    # The stored bitmaps thin the tiles out first, so that few documents have to be read again for their whole sets.
+    near = saved(map_tiles(tiled(banded, ["token", "band"], "sig", BLOCK).join(stored, ["id", "sig"]), ["token", "band"], met.count(), filter_rows,
+                           "id long, sig long, n long, token long, band long, guest boolean, tile_b int, tile_i int, tile_j int"), "near")
+    wanted = saved(near.select("id").distinct(), "near-ids")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -130,27 +162,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = (join_checked(source, wanted, ["id"], "left_semi", 16).mapInArrow(arrays, "id long, sig long, tokens binary")
             .dropDuplicates(["id", "sig"]))
 
-    # Similar sets lie in one size band or in two that touch: each row enters its own band and, as a guest, the next.
-    band = F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)
-    banded = (met.withColumn("own", band).withColumn("band", F.explode(F.array("own", F.col("own") + 1)))
-              .withColumn("guest", F.col("own") < F.col("band")))
-    meeting = tiled(banded, ["token", "band"], "sig", BLOCK).join(sets, ["id", "sig"])
-
     def links(tile: pa.Table) -> pa.Table:
-        ids, guest, block = (tile.column(c).to_numpy() for c in ("id", "guest", "tile_b"))
-        blocks_meet = tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
-        found = []
-        if not guest.all():
-            sets_here = [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()]
-            # Guests meet in the tile of their own band, and the rows of one block in the tile of that block alone.
-            if blocks_meet:
-                apart = block.astype(np.int64)
-            else:
-                apart = np.where(guest, 0, -1)
-            found = tile_links(ids, sets_here, apart, percent)
+        sets_here = [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()]
+        found = tile_links(tile.column("id").to_numpy(), sets_here, _apart(tile), percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    found = meeting.groupBy("token", "band", "tile_i", "tile_j").applyInArrow(links, "a long, b long")
+    found = map_tiles(near.join(sets, ["id", "sig"]), ["token", "band"], near.count(), links, "a long, b long")
     reached = components(found)
     labels = (copied.select("sig", "sig2", "head")
               .unionByName(heads.join(reached.select("id"), "id", "left_semi").select("sig", "sig2", F.col("id").alias("head")))

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from tidewater.session import shuffle_partitions
+
+# Small tiles are handed to Python in batches of about this many rows.
+BATCH_ROWS = 20_000
+TILE = ["tile_i", "tile_j"]
+
 
 def tiled(rows: DataFrame, keys: list[str], row_key: str, block: int) -> DataFrame:
     """Spread the rows of each key over tiles of at most about ``2 * block`` rows.
@@ -19,3 +29,26 @@ def tiled(rows: DataFrame, keys: list[str], row_key: str, block: int) -> DataFra
     return (cut.withColumn("_other", F.explode(F.expr("sequence(0, _blocks - 1)")))
             .withColumn("tile_i", F.least("tile_b", "_other")).withColumn("tile_j", F.greatest("tile_b", "_other"))
             .drop("_rows", "_blocks", "_other"))
+
+
+def _each_tile(table: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
+    columns = [table.column(key).to_numpy() for key in keys]
+    order = np.lexsort(columns)
+    new = np.any([np.diff(column[order]) != 0 for column in columns], axis=0)
+    table = table.take(pa.array(order))
+    cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(table)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield table.slice(start, end - start)
+
+
+def map_tiles(rows: DataFrame, keys: list[str], count: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply ``work`` to each tile of ``tiled`` rows; ``count`` is about how many rows there are.
+
+    Tiles are whole numbers of rows with equal ``keys``, ``tile_i`` and ``tile_j``, and tasks take many of them at once.
+    """
+    batches = max(shuffle_partitions(rows.sparkSession), -(-count // BATCH_ROWS))
+
+    def run(table: pa.Table) -> pa.Table:
+        return pa.concat_tables([work(tile) for tile in _each_tile(table, [*keys, *TILE])])
+
+    return rows.withColumn("_batch", F.pmod(F.xxhash64(*keys, *TILE), F.lit(batches))).groupBy("_batch").applyInArrow(run, schema)

@@ -13,16 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from tidewater.llm.frames import slices
-from tidewater.llm.words import Runs, Texts, lines, windows, words
+from tidewater.llm.frames import join_checked, saved, slices
+from tidewater.llm.words import Runs, Texts, lines, mix, windows, words
 
 # The order by count covers this many of the most frequent tokens.  The order only steers how much work
 # a join does, never its result, and the bound keeps the table small enough for every task.
 COMMON_TOKENS = 50_000
-# A token joins the count if this many texts of one piece of a batch hold it.
+# A token joins the count if one piece of a batch holds it this often.
 LEAST_IN_PIECE = 4
 
 _COMMON = 1 << 62
@@ -40,9 +39,12 @@ class TokenSets:
 
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """Two 64-bit values that are equal for equal sets."""
-        views = [xxhash.xxh3_128_digest(self.tokens[a:b]) for a, b in zip(self.first[:-1], self.first[1:])]
-        both = np.frombuffer(b"".join(views), dtype=np.int64).reshape(-1, 2)
-        return both[:, 0], both[:, 1]
+        tokens = self.tokens.astype(np.uint64)
+        both = []
+        for seed in (0x5851F42D4C957F2D, 0x14057B7EF767814F):
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(tokens ^ np.uint64(seed)))])
+            both.append((sums[self.first[1:]] - sums[self.first[:-1]]).astype(np.int64))
+        return both[0], both[1]
 
     def prefixes(self, percent: int) -> pa.Array:
         """The tokens of which sets as similar as ``percent`` share one at least."""
@@ -74,7 +76,11 @@ def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, common: np.ndar
         near = np.minimum(np.searchsorted(common, tokens, sorter=ranks), len(common) - 1)
         hit = common[ranks[near]] == tokens
         tokens[hit] = _COMMON + ranks[near[hit]]
-    order = np.lexsort((tokens, owner))
+    # One sort by owner and the upper bits of the token is right but for rare ties.
+    if len(counts) < 1 << 19:
+        order = np.argsort(owner << 44 | tokens >> 19)
+    if len(counts) >= 1 << 19 or np.any((np.diff(tokens[order]) < 0) & (np.diff(owner[order]) == 0)):
+        order = np.lexsort((tokens, owner))
     tokens, owner = tokens[order], owner[order]
     new = np.ones(len(tokens), dtype=bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
@@ -103,18 +109,18 @@ def line_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[Runs, np
 
 
 def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = False) -> np.ndarray:
-    """The tokens that most texts (or lines) hold, rarest first, at most ``COMMON_TOKENS`` of them.
+    """The most frequent tokens of all texts (or lines), rarest first, at most ``COMMON_TOKENS`` of them.
 
     Every text is read.  Tokens are counted per piece of a batch, rare ones
     dropped there, and the counts added up before the bounded list is taken.
     """
-    none = np.zeros(0, np.int64)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            column = piece.column("text")
-            found = line_sets(column, size, none)[2] if by_line else text_sets(column, size, none)
-            tokens, counts = np.unique(found.tokens, return_counts=True)
+            texts = lower_ascii(Texts.of(piece.column("text")))
+            found = words(texts)
+            first = np.searchsorted(found.starts, np.append(lines(texts).starts, len(texts.data))) if by_line else found.first
+            grams = windows(found.hashes(texts), first, size)[0]
+            tokens, counts = np.unique((grams >> np.uint64(2)).astype(np.int64), return_counts=True)
             often = counts >= LEAST_IN_PIECE
             yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(counts[often])], ["token", "times"])
 
@@ -124,13 +130,27 @@ def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = Fal
     return counted["token"].to_numpy(np.int64)[::-1].copy()
 
 
-def shared_tokens(index: DataFrame, row_key: str) -> DataFrame:
-    """The tokens that several rows of an index ``token, <row_key>`` hold.
+def meeting_rows(index: DataFrame, row_key: str, percent: int, block: int) -> DataFrame:
+    """The rows of an index ``token, <row_key>, n, at`` that share their token with a row they may match.
 
+    ``n`` is the size of the row's set and ``at`` the token's place in it.
     Where several tokens are held by exactly the same rows, only the first in
     the order by rarity is kept: the others would bring up the same pairs.
+    Adds ``rows``, how many rows hold the token.  Tokens of up to ``block``
+    rows lose the rows whose size fits no other row's; hot ones are left whole.
     """
-    return (index.groupBy("token").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(row_key)).alias("members"))
-            .where("rows > 1").groupBy("rows", "members").agg(F.min("token").alias("token")).select("token"))
-
-
+    shared = saved(index.groupBy("token").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64(row_key)).alias("members"))
+                   .where("rows > 1").groupBy("rows", "members").agg(F.min("token").alias("token")).select("token", "rows"), "shared-tokens")
+    met = join_checked(index, shared, ["token"], "inner", 32)
+    by_size = Window.partitionBy("token").orderBy("n", row_key)
+    near = met.where(F.col("rows") <= block)
+    for name, step in (("below", F.lag), ("above", F.lead)):
+        near = near.withColumn(name, step(F.struct("n", "at")).over(by_size))
+
+    def fits(other: str) -> Column:
+        # Two rows alone share nothing before their first shared token, so what follows it bounds the overlap.
+        size = F.col(f"{other}.n")
+        most = F.when(F.col("rows") == 2, F.least(F.col("n") - F.col("at"), size - F.col(f"{other}.at"))).otherwise(F.least("n", size))
+        return F.coalesce(100 * most >= percent * (F.col("n") + size - most), F.lit(False))
+
+    return near.where(fits("below") | fits("above")).drop("below", "above").unionByName(met.where(F.col("rows") > block))
