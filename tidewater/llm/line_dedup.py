@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import map_tiles, tiled
+from tidewater.llm.tiles import fitting_pairs, map_tiles, tiled
 from tidewater.llm.tokens import common_tokens, line_sets, meeting_rows
 
 BLOCK = 512
 NGRAM = 5
 LINE = ["id", "line"]
+# Bits of the bitmap that is kept for every line.
+STORED_BITS = 512
 
 
 def later_matches(order: np.ndarray, sets: list[np.ndarray], at: np.ndarray, block: np.ndarray | None, percent: int) -> np.ndarray:
@@ -50,6 +52,11 @@ def later_matches(order: np.ndarray, sets: list[np.ndarray], at: np.ndarray, blo
     return removed
 
 
+def _blocks_meet(tile: pa.Table) -> bool:
+    """Whether a tile compares two blocks of a hot token with each other."""
+    return tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
     """``<id>, lines``: the numbers (from 0) of each document's lines that match an earlier line.
 
@@ -72,10 +79,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             one, two = found.signatures()
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id").take(pa.array(owner[keep])), pa.array(numbers), pa.array(one[keep]), pa.array(two[keep]),
-                 pa.array(found.sizes()[keep].astype(np.int32)), found.prefixes(percent).take(pa.array(keep))],
-                [*LINE, "sig", "sig2", "n", "prefix"])
+                 pa.array(found.sizes()[keep].astype(np.int32)), found.prefixes(percent).take(pa.array(keep)),
+                 found.bitmaps(STORED_BITS).take(pa.array(keep))],
+                [*LINE, "sig", "sig2", "n", "prefix", "bits"])
 
-    rows = saved(source.mapInArrow(features, "id long, line int, sig long, sig2 long, n int, prefix array<long>"), "lines")
+    rows = saved(source.mapInArrow(features, "id long, line int, sig long, sig2 long, n int, prefix array<long>, bits binary"), "lines")
     first = F.min(F.struct(*LINE)).alias("first")
     folded = saved(rows.groupBy("sig", "sig2").agg(first, F.count("*").alias("copies")).where("copies > 1")
                    .select("sig", "sig2", "first"), "copied-lines")
@@ -85,7 +93,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     index = (join_checked(rows, copies, LINE, "left_anti", 32).select(*LINE, "n", F.posexplode("prefix").alias("at", "token"))
              .withColumn("row", F.xxhash64(*LINE)))
     met = saved(meeting_rows(index, "row", percent, BLOCK), "met")
-    wanted = saved(met.groupBy("id").agg(F.collect_set("line").alias("wanted")), "met-lines")
+    met_lines = saved(met.select(*LINE).distinct(), "met-lines")
+    stored = join_checked(rows.select(*LINE, "bits"), met_lines, LINE, "left_semi", 32).dropDuplicates(LINE)
+
+    def thin_out(tile: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
+        fits = np.zeros(len(tile), dtype=bool)
+        apart = tile.column("tile_b").to_numpy() if _blocks_meet(tile) else np.full(len(tile), -1)
+        for left, right in fitting_pairs(tile.column("n").to_numpy().astype(np.int64), bits, apart, percent):
+            fits[left] = fits[right] = True
+        return tile.drop_columns(["bits", "_batch"]).filter(pa.array(fits)).select([*LINE, "at", "token", "tile_b", "tile_i", "tile_j"])
+
+    # Small bitmaps rule out most rows that share a token, so few lines have to be read again for their whole sets.
+    near = saved(map_tiles(tiled(met.drop("rows"), ["token"], "row", BLOCK).join(stored, LINE), ["token"], met.count(), thin_out,
+                           "id long, line int, at int, token long, tile_b int, tile_i int, tile_j int"), "near")
+    wanted = saved(near.groupBy("id").agg(F.collect_set("line").alias("wanted")), "near-lines")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -96,18 +118,16 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(owner)), pa.array(lines), found.binaries(at)], [*LINE, "tokens"])
 
     sets = join_checked(source, wanted, ["id"], "inner", 128).mapInArrow(arrays, "id long, line int, tokens binary").dropDuplicates(LINE)
-    meeting = tiled(met.drop("rows"), ["token"], "row", BLOCK).join(sets, LINE)
 
     def remove(tile: pa.Table) -> pa.Table:
         places = np.rec.fromarrays([tile.column("id").to_numpy(), tile.column("line").to_numpy()])
         order = np.unique(places, return_inverse=True)[1]
-        blocks_meet = tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
         found = later_matches(order, [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()],
-                              tile.column("at").to_numpy(), tile.column("tile_b").to_numpy() if blocks_meet else None, percent)
+                              tile.column("at").to_numpy(), tile.column("tile_b").to_numpy() if _blocks_meet(tile) else None, percent)
         return tile.select(LINE).filter(pa.array(found))
 
-    near = map_tiles(meeting, ["token"], met.count(), remove, "id long, line int")
-    return (copies.unionAll(near).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    matched = map_tiles(near.join(sets, LINE), ["token"], near.count(), remove, "id long, line int")
+    return (copies.unionAll(matched).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
             .withColumnRenamed("id", id_col))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import map_tiles, tiled
+from tidewater.llm.tiles import fitting_pairs, map_tiles, tiled
 from tidewater.llm.tokens import common_tokens, meeting_rows, text_sets
 
 # Rows of a hot token that one tile takes from each of its two blocks.
@@ -46,25 +46,6 @@ def bitmap_width(sets: list[np.ndarray]) -> int:
     return width
 
 
-def fitting_pairs(sizes: np.ndarray, bits: np.ndarray, apart: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs ``i < j`` of a tile whose bitmaps allow a similarity of ``percent``.
-
-    Rows with equal values in ``apart`` are not compared, except value -1.
-    """
-    count = len(sizes)
-    ones = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-    step = max(1, (1 << 21) // (bits.shape[1] * count))
-    for start in range(0, count, step):
-        rows = np.arange(start, min(count, start + step))
-        both = np.bitwise_count(bits[rows, None] & bits[None]).sum(axis=2, dtype=np.int64)
-        # A bit that only one side sets stands for a token or more that only this side has.
-        most = np.minimum(sizes[rows, None] - (ones[rows, None] - both), sizes - (ones - both))
-        fits = 100 * most >= percent * (sizes[rows, None] + sizes - most)
-        fits &= (rows[:, None] < np.arange(count)) & ((apart[rows, None] != apart) | (apart == -1))
-        left, right = np.nonzero(fits)
-        yield left + start, right
-
-
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
     """Size of the intersection of two ascending arrays without repeats."""
     if len(a) > len(b):
@@ -120,7 +101,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             one, two = found.signatures()
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(found.sizes()), pa.array(one), pa.array(two), found.prefixes(percent),
-                 pa.array([bitmap(found.tokens[a:b], STORED_BITS).tobytes() for a, b in zip(found.first[:-1], found.first[1:])], pa.binary())],
+                 found.bitmaps(STORED_BITS)],
                 ["id", "n", "sig", "sig2", "prefix", "bits"])
 
     rows = saved(source.mapInArrow(features, "id long, n long, sig long, sig2 long, prefix array<long>, bits binary"), "shingles")

@@ -54,6 +54,15 @@ class TokenSets:
         at = np.arange(offsets[-1]) + np.repeat(self.first[:-1] - offsets[:-1], taken)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(self.tokens[at]))
 
+    def bitmaps(self, width: int) -> pa.Array:
+        """A hashed bitmap of ``width`` bits per set."""
+        words_each = width // 64
+        bit = ((self.tokens * 0x9E3779B97F4A7C1) >> 20) & (width - 1)
+        out = np.zeros(len(self.first[1:]) * words_each, dtype=np.uint64)
+        owner = np.repeat(np.arange(len(self.first) - 1), self.sizes())
+        np.bitwise_or.at(out, owner * words_each + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+        return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width // 8), len(self.first) - 1, [None, pa.py_buffer(out)]).cast(pa.binary())
+
     def binaries(self, rows: np.ndarray | slice = slice(None)) -> pa.Array:
         return pa.array([self.tokens[a:b].tobytes() for a, b in zip(self.first[:-1][rows], self.first[1:][rows])], pa.binary())
 
