@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 import os
 
@@ -10,7 +11,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["user_behavior", "sensor_readings", "marketing_events", "ad_clicks", "login_events",
-          "order_events", "file_lines", "topic_messages"]
+          "order_events", "file_lines", "topic_messages", "traffic_log"]
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
@@ -20,7 +21,12 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
+    return arrow_frame(con.execute(sql).to_arrow_table())
+
+
+def arrow_frame(table) -> pd.DataFrame:
+    """The rows of an Arrow table as plain Python values, so that null never turns whole numbers into floats."""
+    return pd.DataFrame({name: pd.Series(table.column(name).to_pylist(), dtype=object) for name in table.column_names}, columns=table.column_names)
 
 
 def _norm(v):
@@ -30,6 +36,10 @@ def _norm(v):
         v = v.asDict()
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
+    if isinstance(v, list):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else _norm(float(v))
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -56,7 +66,7 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same(spark_df, base_dir: str, sql: str, float_tol: float = 1e-6):
-    got = spark_df.toPandas()
+    got = arrow_frame(spark_df.toArrow())
     want = duck(base_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g, w = rows_of(got), rows_of(want)

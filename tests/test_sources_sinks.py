@@ -96,12 +96,16 @@ def test_csv_to_json_job_restart(spark, sf_small, tmp_path):
     stream = (spark.readStream.schema(TOPIC_MESSAGES).option("pathGlobFilter", "topic_messages.parquet")
               .parquet(os.path.dirname(src)))
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    topics.run_csv_to_json_job(spark, stream, out, ck)
-    topics.run_csv_to_json_job(spark, stream, out, ck)
-    got = spark.read.schema("partition int, offset long, out_value string").json(out)
-    want = topics.topic_csv_to_json_topic(spark, sf_small)
+    bad = str(tmp_path / "bad")
+    topics.run_csv_to_json_job(spark, stream, out, bad, ck)
+    topics.run_csv_to_json_job(spark, stream, out, bad, ck)
+    got = spark.read.parquet(out).select("value")
+    want = topics.topic_csv_to_json_topic(spark, sf_small).select("out_value")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+    rejected = topics.topic_csv_sensors(spark, sf_small).where("status = 'bad'").select("partition", "offset")
+    held = spark.read.parquet(bad)
+    assert held.count() == rejected.count() > 0 and held.select("partition", "offset").exceptAll(rejected).count() == 0
 
 
 def test_broker_records_to_landing_shape(spark):

@@ -1,7 +1,7 @@
 import pytest
 
 from tests.oracle import assert_same
-from tidewater.plans import ads, marketing, traffic
+from tidewater.plans import ads, marketing, shop_log, traffic
 
 CASES = [
     (traffic.page_views, traffic.PAGE_VIEWS_SQL),
@@ -15,6 +15,10 @@ CASES = [
     (marketing.marketing_channel_hourly, marketing.MARKETING_CHANNEL_HOURLY_SQL),
     (ads.ad_clicks_by_province, ads.AD_CLICKS_BY_PROVINCE_SQL),
     (ads.ad_clicks_province_hourly, ads.AD_CLICKS_PROVINCE_HOURLY_SQL),
+    (shop_log.ad_purchase_attribution, shop_log.AD_PURCHASE_ATTRIBUTION_SQL),
+    (shop_log.ad_click_blacklist, shop_log.AD_CLICK_BLACKLIST_SQL),
+    (shop_log.traffic_running_counts, shop_log.TRAFFIC_RUNNING_COUNTS_SQL),
+    (shop_log.hot_items, shop_log.HOT_ITEMS_SQL),
 ]
 
 

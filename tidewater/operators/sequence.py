@@ -47,14 +47,10 @@ class SplitOptions:
     skipping the sample; ``sample_fraction`` sizes the sample otherwise.
     """
     sample_fraction: float = 0.01
-    hot_share: float | None = None      # default: 1 / (2 * shuffle partitions)
-    max_hot: int | None = None          # default: 2 * shuffle partitions
+    hot_share: float = 1 / 256          # keys with a larger share of the rows are split, at any table size
     pieces_per_partition: int = 4
     hot_keys: list[tuple] | None = None
     seed: int = 7
-    # Keys (and whole inputs) estimated below this many rows are never split:
-    # one task handles them comfortably.
-    min_split_rows: int = 1_000_000
     # A fixed chunk expression, non-decreasing in the ordering, used for every
     # row instead of sampling (for example the day of an epoch-seconds column).
     chunk_by: Column | None = None
@@ -74,20 +70,18 @@ def _hot_table(df: DataFrame, keys: list[str], order_col: str, opts: SplitOption
     """Small table ``keys, _lo, _width, _pieces`` of the keys to split, or None."""
     spark = df.sparkSession
     parts = shuffle_partitions(spark)
-    max_hot = opts.max_hot or 2 * parts
-    share = opts.hot_share if opts.hot_share is not None else 1.0 / (2 * parts)
     num = order_number(df, order_col).alias("_o")
     # The sample is read by up to three small jobs; keep it (spilling to disk
     # if needed, recomputed from its lineage if an executor is lost).
     sample = df.select(*keys, num).sample(False, opts.sample_fraction, opts.seed) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts)
+        return _hot_rows(spark, df, keys, sample, parts, opts)
     finally:
         sample.unpersist()
 
 
-def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame | None:
+def _hot_rows(spark, df, keys, sample, parts, opts) -> DataFrame | None:
     """Pick the hot keys from the sample and size their ranges."""
     if opts.hot_keys is not None:
         if not opts.hot_keys:
@@ -108,15 +102,14 @@ def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame
                 hot.append((key, max(shares[key][0], 0.5), shares[key][1]))
     else:
         total = sample.count()
-        if total == 0 or total / opts.sample_fraction < opts.min_split_rows:
+        if total == 0:
             return None
         not_null = F.col(keys[0]).isNotNull()
         for k in keys[1:]:
             not_null = not_null & F.col(k).isNotNull()
         counts = sample.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        threshold = max(2, math.ceil(share * total),
-                        math.ceil(opts.min_split_rows * opts.sample_fraction))
-        top = counts.where(F.col("_n") >= threshold).orderBy(F.desc("_n")).limit(max_hot).collect()
+        threshold = max(2, math.ceil(opts.hot_share * total))
+        top = counts.where(F.col("_n") >= threshold).collect()
         if not top:
             return None
         key_schema = T.StructType([df.schema[k] for k in keys])
@@ -141,7 +134,7 @@ def _hot_rows(spark, df, keys, sample, parts, max_hot, share, opts) -> DataFrame
     schema = T.StructType([df.schema[k] for k in keys] + [
         T.StructField("_lo", T.DoubleType()), T.StructField("_width", T.DoubleType()),
         T.StructField("_pieces", T.IntegerType())])
-    # At most max_hot rows: safe to broadcast.
+    # Each key holds at least hot_share of the sample, so there are at most 1 / hot_share: safe to broadcast.
     return spark.createDataFrame(out, schema)
 
 
@@ -163,10 +156,9 @@ def with_chunks(df: DataFrame, keys: list[str], order_col: str,
         parts = shuffle_partitions(df.sparkSession)
         pieces = parts * opts.pieces_per_partition
         fraction = max(opts.sample_fraction, 0.05)
-        n, q = (df.select(num.alias("_o")).sample(False, fraction, opts.seed)
-                .agg(F.count(F.lit(1)), F.percentile_approx("_o", [0.001, 0.999], 10000)).first())
-        small = opts.hot_keys is None and n / fraction < opts.min_split_rows
-        if small or not q or q[0] is None:
+        q = (df.select(num.alias("_o")).sample(False, fraction, opts.seed)
+             .agg(F.percentile_approx("_o", [0.001, 0.999], 10000)).first()[0])
+        if not q or q[0] is None:
             # One chunk: no carries needed.
             return df.withColumn(CHUNK, F.lit(0)).withColumn(HOT, F.lit(False))
         lo, hi = float(q[0]), float(q[1])

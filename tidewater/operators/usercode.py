@@ -108,7 +108,7 @@ def keyed_process(df: DataFrame, keys: list[str], order: list[str], fn: KeyedFun
         out: list[dict] = []
         for batch in batches:
             for row in batch.to_dict("records"):
-                key = tuple(row[k] for k in keys)
+                key = tuple(None if pd.isna(row[k]) else row[k] for k in keys)
                 if key != current:
                     if current is not None:
                         for t in timers.due(None):
@@ -184,7 +184,8 @@ def aggregate_with(df: DataFrame, keys: list[str], value: str, acc: MergeableAcc
                 batch = pd.concat([pending, batch], ignore_index=True)
             merged = acc.merge(batch.groupby(keys, dropna=False, sort=False)[acc.acc_fields]).reset_index()
             last = batch.iloc[[-1]][keys]
-            is_last = (merged[keys].astype(object).values == last.astype(object).values).all(axis=1)
+            equal = merged[keys].astype(object).values == last.astype(object).values
+            is_last = (equal | (merged[keys].isna().values & last.isna().values)).all(axis=1)
             pending = merged[is_last][keys + acc.acc_fields]
             done = merged[~is_last]
             if not done.empty:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.combine import union_all
 from tidewater.sources import read_table
-from tidewater.sources.topics import csv_readings, json_readings, valid
+from tidewater.sources.topics import csv_readings, json_readings, quarantine, valid
 
 __all__ = ["topic_json_sensors", "topic_csv_sensors", "topic_json_filter_sensor", "topic_csv_to_json_topic",
            "topic_sql_tumble_event", "topic_sql_tumble_clock", "unified_sensor_readings",
@@ -77,8 +77,9 @@ def topic_csv_to_json_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     return csv_to_json_messages(spark, messages(spark, base_dir))
 
 
-def _tumble_sql(spark: SparkSession, msgs: DataFrame, time_col: str) -> DataFrame:
-    src = declare_csv_table(spark, msgs)
+def tumble_sql(spark: SparkSession, msgs: DataFrame, time_col: str, delay: str = "5 seconds") -> DataFrame:
+    """Level sum per id in 10 s windows of ``rt`` or ``pt``; on a stream, messages may come up to ``delay`` late."""
+    src = declare_csv_table(spark, msgs, watermark=delay)
     return spark.sql(f"""
         SELECT id, sum(vc) AS vc_sum, window.start AS stt, window.end AS ent
         FROM {src} GROUP BY id, window({time_col}, '10 seconds')""")
@@ -86,12 +87,12 @@ def _tumble_sql(spark: SparkSession, msgs: DataFrame, time_col: str) -> DataFram
 
 def topic_sql_tumble_event(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level sum per id in 10 s windows of event time ``rt`` (watermark 5 s on streams)."""
-    return _tumble_sql(spark, messages(spark, base_dir), "rt")
+    return tumble_sql(spark, messages(spark, base_dir), "rt")
 
 
 def topic_sql_tumble_clock(spark: SparkSession, base_dir: str) -> DataFrame:
     """The same on the processing clock, supplied as the broker time."""
-    return _tumble_sql(spark, messages(spark, base_dir), "pt")
+    return tumble_sql(spark, messages(spark, base_dir), "pt")
 
 
 def unified_readings(table: DataFrame, msgs: DataFrame) -> DataFrame:
@@ -237,15 +238,25 @@ SELECT 'sensor' AS index, topic || '/' || partition || '/' || "offset" AS doc_id
 """
 
 
-def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir: str, bad_dir: str, checkpoint: str) -> None:
     """Continuous SQL insert job: CSV topic in, JSON messages out.
 
-    The output here is a folder of JSON message files (one message per
-    line), checkpointed so a restart neither loses nor repeats a batch; with
-    a broker connector, ``sinks.stores.write_topic`` sends the same rows.
+    ``out_dir`` gets the messages with the column ``value`` that
+    ``sinks.stores.write_topic`` sends, ``bad_dir`` the topic, partition and
+    offset of those that do not parse.  Each micro-batch is written under its
+    number, so a restart neither loses nor repeats a message.
     """
-    from tidewater.streaming.runner import run_available
-    run_available(csv_to_json_messages(spark, messages_stream), out_dir, checkpoint, fmt="json")
+    from tidewater.streaming.runner import run_available_batches
+
+    def handle(batch: DataFrame, number: int) -> None:
+        batch = batch.persist()
+        session = batch.sparkSession
+        (csv_to_json_messages(session, batch).select(F.col("out_value").alias("value"))
+         .write.mode("overwrite").parquet(f"{out_dir}/batch={number}"))
+        quarantine(csv_readings(batch)).write.mode("overwrite").parquet(f"{bad_dir}/batch={number}")
+        batch.unpersist()
+
+    run_available_batches(messages_stream, handle, checkpoint)
 
 
 def upsert_latest_stream(messages_stream: DataFrame, factory, checkpoint: str):

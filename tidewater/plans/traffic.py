@@ -18,11 +18,9 @@ from tidewater.sources import read_table
 __all__ = ["page_views", "unique_visitors", "unique_visitors_running", "hourly_page_views",
            "hourly_unique_visitors", "approx_hourly_unique_visitors", "behavior_counts_by_category"]
 
-# Precision of the hourly visitor sketch: 2^14 registers, about 0.8 % relative
-# standard error (5 % is over six standard errors).
+# Size of the hourly visitor sketch: 2^14 hashes, about 0.8 % relative
+# standard error beyond as many visitors (5 % is over six standard errors).
 SKETCH_LG_K = 14
-# Hours estimated below this many visitors are recounted exactly.
-EXACT_BELOW_ESTIMATE = 128
 
 
 def page_view_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,31 +76,13 @@ def hourly_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_hourly_unique_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct visitors per hour from a fixed-size HLL sketch per hour.
-
-    Memory per hour is bounded by the sketch (``SKETCH_LG_K``), whatever
-    the number of visitors.  Hours whose estimate is below
-    ``EXACT_BELOW_ESTIMATE`` are recounted exactly: the sketch is exact for
-    few visitors only up to rare hash collisions, and those hours hold few
-    visitors by definition, so the recount is small (the list of such hours
-    has at most one row per hour and is broadcast).
+    """Distinct visitors per hour from one theta sketch per hour.
+
+    Memory per hour is bounded by the sketch (``SKETCH_LG_K``), whatever the
+    number of visitors.  Up to the sketch's size the count is exact.
     """
-    pv = page_view_rows(spark, base_dir)
-    sketched = _hourly(pv, {"sketch": F.hll_sketch_agg("user_id", SKETCH_LG_K)})
-    # One row per hour; read twice below, so written once to the shared
-    # checkpoint folder instead of sketching the log twice.
-    checkpoint_root(spark)
-    estimates = sketched.select("window_start", "window_end",
-                                F.hll_sketch_estimate("sketch").cast("long").alias("uv_approx")
-                                ).checkpoint(eager=True)
-    small_hours = estimates.where(F.col("uv_approx") < EXACT_BELOW_ESTIMATE).select("window_start")
-    hour = F.timestamp_seconds(F.col("ts") - F.pmod(F.col("ts"), F.lit(3600)))
-    exact = (pv.select(hour.alias("window_start"), "user_id")
-             .join(F.broadcast(small_hours), "window_start", "left_semi")
-             .groupBy("window_start").agg(F.count_distinct("user_id").alias("uv_exact")))
-    return (estimates.join(exact, "window_start", "left")
-            .select("window_start", "window_end",
-                    F.coalesce(F.col("uv_exact"), F.col("uv_approx")).alias("uv_approx")))
+    sketched = _hourly(page_view_rows(spark, base_dir), {"sketch": F.theta_sketch_agg("user_id", SKETCH_LG_K)})
+    return sketched.select("window_start", "window_end", F.theta_sketch_estimate("sketch").cast("long").alias("uv_approx"))
 
 
 def behavior_counts_by_category(spark: SparkSession, base_dir: str) -> DataFrame:

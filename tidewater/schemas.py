@@ -69,7 +69,19 @@ TOPIC_MESSAGES = T.StructType([
     T.StructField("ts", T.TimestampType()),       # broker append time
 ])
 
+TRAFFIC_LOG = T.StructType([
+    T.StructField("seq", T.LongType()),           # arrival order, unique
+    T.StructField("source", T.StringType()),      # shop, app or ad
+    T.StructField("user_id", T.LongType()),
+    T.StructField("behavior", T.StringType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("ad_id", T.LongType()),
+    T.StructField("province", T.StringType()),
+    T.StructField("ts", T.LongType()),            # epoch milliseconds
+])
+
 TABLES = {
+    "traffic_log": TRAFFIC_LOG,
     "user_behavior": USER_BEHAVIOR,
     "sensor_readings": SENSOR_READINGS,
     "marketing_events": MARKETING_EVENTS,

@@ -26,17 +26,17 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, base_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` as a stream of the files landing in ``base_dir``.
+    """The table ``name`` as a stream of its files.
 
-    Only files named like the table are picked up, so one folder can hold the
-    landing files of several tables.
+    The table is one Parquet file or a folder of part files; part files that
+    land in the folder later are picked up too.
     """
     ensure_utc(spark)
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    # As a pattern the path matches a single file as well as a folder.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parquet*")
 
 
 def read_landing_stream(spark: SparkSession, folder: str, name: str,

@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Instants are 64-bit counts of microseconds.
+MAX_MICROS = 2 ** 63 - 1
+
 INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 # Integer and decimal number patterns for delimited text fields.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _kind(v: Column, field: str) -> Column:
@@ -32,16 +35,27 @@ def parse_json_reading(value: Column) -> Column:
     matter.  Invalid text (truncated, duplicate keys, wrong types) gives
     ``ok = false`` and null fields.
     """
-    return reading_from_variant(F.try_parse_json(value))
+    return reading_from_variant(parse_alone(value))
+
+
+def parse_alone(value: Column) -> Column:
+    """The text as the first item of a two-item variant array, with 0 as the second.
+
+    The parser ignores what follows a complete value, so the 0 is only found
+    if nothing else follows the message's own value.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
 
 
-def reading_from_variant(v: Column) -> Column:
-    """``parse_json_reading`` on text already parsed to a variant."""
+def reading_from_variant(pair: Column) -> Column:
+    """``parse_json_reading`` on the result of ``parse_alone``."""
+    v = F.try_variant_get(pair, "$[0]", "variant")
+    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
     id_ok = (_kind(v, "id") == "STRING") & (F.try_variant_get(v, "$.id", "string") != "")
     ts_ok = _kind(v, "ts").isin(*INT_TYPES)
     vc_kind = _kind(v, "vc")
     vc_ok = vc_kind.isin(*INT_TYPES, "DOUBLE", "FLOAT") | vc_kind.startswith("DECIMAL")
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT") & id_ok & ts_ok & vc_ok, F.lit(False))
+    ok = F.coalesce(alone & F.schema_of_variant(v).startswith("OBJECT") & id_ok & ts_ok & vc_ok, F.lit(False))
     return F.struct(
         F.when(ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
         F.when(ok, F.try_variant_get(v, "$.ts", "bigint")).alias("ts"),
@@ -68,7 +82,8 @@ def parse_csv_reading(value: Column, sep: str = ",") -> Column:
         ok.alias("ok"))
 
 
-def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, pre=None) -> DataFrame:
+def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, most: int, pre=None) -> DataFrame:
+    """Typed readings; a valid ``ts`` beyond ``most`` has no instant, and its ``rt`` is null."""
     rows = messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
     rows = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"),
                        (pre if pre is not None else F.col("value")).alias("parsed_value"))
@@ -79,18 +94,18 @@ def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, pre=None)
                       F.inline(F.array(parsed(F.col("parsed_value")))))
     return out.select(
         "topic", "partition", "offset", "broker_ts", "id", "ts", "vc",
-        F.when(F.col("ok"), ts_to_instant(F.col("ts"))).alias("rt"),
+        F.when(F.col("ok") & (F.abs(F.col("ts")) <= most), ts_to_instant(F.col("ts"))).alias("rt"),
         F.when(F.col("ok"), F.lit("ok")).otherwise(F.lit("bad")).alias("status"))
 
 
 def json_readings(messages: DataFrame, topic: str = "sensor_json") -> DataFrame:
     """Typed readings of a JSON topic; ``ts`` in epoch ms, ``rt`` its instant."""
-    return _readings(messages, topic, reading_from_variant, F.timestamp_millis, pre=F.try_parse_json("value"))
+    return _readings(messages, topic, reading_from_variant, F.timestamp_millis, MAX_MICROS // 10 ** 3, pre=parse_alone(F.col("value")))
 
 
 def csv_readings(messages: DataFrame, topic: str = "sensor_csv") -> DataFrame:
     """Typed readings of a CSV topic; ``ts`` in epoch seconds, ``rt`` its instant."""
-    return _readings(messages, topic, parse_csv_reading, F.timestamp_seconds)
+    return _readings(messages, topic, parse_csv_reading, F.timestamp_seconds, MAX_MICROS // 10 ** 6)
 
 
 def valid(readings: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.streaming.runner import with_ties
 from tidewater.operators.usercode import KeyedFunction, Timers
 from tidewater.streaming.sequences import state_tuples
 
@@ -84,6 +85,6 @@ def keyed_process_stream(stream: DataFrame, keys: list[str], fields: list[str],
     """Stream form of ``keyed_process``; ``time_col`` is epoch seconds."""
     row_schema = ", ".join(f"{f} {stream.schema[f].dataType.simpleString()}" for f in fields)
     prepared = (stream.select(*keys, *[f for f in fields if f not in keys])
-                .withColumn("event_rt", F.timestamp_seconds(time_col)).withWatermark("event_rt", delay))
+                .withColumn("event_rt", F.timestamp_seconds(time_col)).withWatermark("event_rt", with_ties(delay)))
     proc = KeyedFunctionProcessor(fn, fields, row_schema, time_col, seq_col, schema.fieldNames())
     return prepared.groupBy(*keys).transformWithStateInPandas(proc, schema, "Append", "EventTime")

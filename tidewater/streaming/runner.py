@@ -33,3 +33,8 @@ def run_available_batches(stream: DataFrame, handle, checkpoint: str, output_mod
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def with_ties(delay: str) -> str:
+    """A watermark delay that keeps later rows of the largest event time seen: a millisecond more."""
+    return f"{delay} 1 millisecond"

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.streaming.runner import with_ties
+
 Matcher = Callable[[tuple, list, list, int, Callable[[int], None]], tuple[list, list]]
 
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
@@ -151,7 +153,7 @@ def next_event_matcher(bound: int, type_i: int, ts_i: int, seq_i: int, tx_i: int
 
 
 def _prepare(stream: DataFrame, delay: str) -> DataFrame:
-    return stream.withColumn("event_rt", F.timestamp_seconds("ts")).withWatermark("event_rt", delay)
+    return stream.withColumn("event_rt", F.timestamp_seconds("ts")).withWatermark("event_rt", with_ties(delay))
 
 
 def strict_pattern_stream(stream: DataFrame, keys: list[str], flags: list, out_fields: list[str],
