@@ -18,7 +18,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidewater.llm.frames import slices
+from tidewater.llm.frames import saved, slices
 from tidewater.llm.tokens import common_tokens, lower_ascii
 from tidewater.llm.words import Texts, run_hashes, windows, words
 
@@ -29,7 +29,7 @@ NEIGHBOURS = 3
 # Hashed columns for those words and for the parts of the path.
 WORD_SLOTS, PATH_SLOTS = 64, 16
 # At most this many labelled findings train the forest.
-TRAIN_ROWS = 50_000
+TRAIN_ROWS = 10_000
 
 SECRET = re.compile(r"[A-Za-z0-9+/=_.~-]{%d,}" % LEAST_LENGTH)
 FINDING = "start long, length long, value string, before array<string>"
@@ -129,7 +129,7 @@ def train(labelled: DataFrame, known: np.ndarray, trees: int = 40, seed: int = 7
     """
     rows = labelled.where("secret is not null and value is not null").orderBy(F.xxhash64("value", "before"), "value").limit(TRAIN_ROWS)
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=8, seed=seed, featureSubsetStrategy="onethird")
-    return forest.fit(with_features(rows.withColumn("label", F.col("secret").cast("double")), known))
+    return forest.fit(saved(with_features(rows.withColumn("label", F.col("secret").cast("double")), known).select("label", "features"), "labelled"))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
