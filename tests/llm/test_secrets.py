@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import secrets
@@ -43,4 +44,4 @@ def test_findings_in_texts(spark):
 @pytest.mark.parametrize("value, share", [("releasewindow", 1.0), ("xqzvjkwp1234", 0.0), ("", 0.0)])
 def test_dictionary_coverage(spark, value, share):
     docs = spark.createDataFrame([(i, "release window") for i in range(9)], "doc_id long, text string").coalesce(1)
-    assert secrets.coverage(value, secrets.dictionary(docs)) == share
+    assert secrets.coverage(pa.array(["xq", value, None]), secrets.dictionary(docs)).tolist() == [0.0, share, 0.0]

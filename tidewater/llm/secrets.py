@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tidewater.llm.frames import saved, slices
 from tidewater.llm.tokens import common_tokens, lower_ascii
 from tidewater.llm.words import Texts, run_hashes, windows, words
+from tidewater.session import shuffle_partitions
 
 # Words shorter than this are no candidates.
 LEAST_LENGTH = 12
@@ -30,6 +31,8 @@ NEIGHBOURS = 3
 WORD_SLOTS, PATH_SLOTS = 64, 16
 # At most this many labelled findings train the forest.
 TRAIN_ROWS = 10_000
+# Places in values that are compared with the dictionary at once.
+PIECE = 1 << 20
 
 SECRET = re.compile(r"[A-Za-z0-9+/=_.~-]{%d,}" % LEAST_LENGTH)
 FINDING = "start long, length long, value string, before array<string>"
@@ -82,19 +85,23 @@ def dictionary(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.sort(common_tokens(F.col(text_col), docs, 1))
 
 
-def coverage(value: str, known: np.ndarray) -> float:
-    """Share of a value's characters that dictionary words of four letters or more cover."""
-    texts = lower_ascii(Texts.of(pa.array([value])))
-    size = len(texts.data)
-    spans = np.array([(a, a + n) for n in range(4, 13) for a in range(size - n + 1)], dtype=np.int64).reshape(-1, 2)
-    if not len(spans) or not len(known):
-        return 0.0
-    hashes = run_hashes(texts.data, spans[:, 0], spans[:, 1])
-    tokens = (windows(hashes, np.arange(len(hashes) + 1), 1)[0] >> np.uint64(2)).astype(np.int64)
-    covered = np.zeros(size, dtype=bool)
-    for a, b in spans[known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens]:
-        covered[a:b] = True
-    return float(covered.mean())
+def coverage(values: pa.Array, known: np.ndarray) -> np.ndarray:
+    """Share of each value's characters that dictionary words of 4 to 12 letters cover."""
+    texts = lower_ascii(Texts.of(values))
+    size, lengths = len(texts.data), texts.ends - texts.starts
+    last = np.repeat(texts.ends, lengths)
+    edges = np.zeros(size + 1, dtype=np.int64)  # how many words start at a byte, less those that end before it
+    for start in range(0, size if len(known) else 0, PIECE):
+        at = np.arange(start, min(size, start + PIECE))
+        for length in range(4, 13):
+            at = at[at + length <= last[at]]
+            hashes = run_hashes(texts.data, at, at + length)
+            tokens = (windows(hashes, np.array([0, len(at)]), 1)[0] >> np.uint64(2)).astype(np.int64)
+            hits = at[known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens]
+            edges[hits] += 1
+            edges[hits + length] -= 1
+    covered = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
+    return (covered[texts.ends] - covered[texts.starts]) / np.maximum(1, lengths)
 
 
 def with_features(findings: DataFrame, known: np.ndarray) -> DataFrame:
@@ -102,15 +109,15 @@ def with_features(findings: DataFrame, known: np.ndarray) -> DataFrame:
 
     @F.pandas_udf("array<double>")
     def shape(values):
-        rows = []
-        for value in values.fillna(""):
+        rows, values = [], values.fillna("")
+        for value, share_known in zip(values, coverage(pa.array(values, pa.string()), known)):
             codes = np.frombuffer(value.encode(), dtype=np.uint8)
             kinds = _kinds(codes)
             steps = np.bincount(kinds[:-1] * 4 + kinds[1:], minlength=16)[:16] / max(1, len(kinds) - 1)
             share = np.bincount(codes, minlength=1) / max(1, len(codes))
             entropy = -float(np.sum(share[share > 0] * np.log2(share[share > 0])))
             hexadecimal = float(re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) is not None)
-            rows.append([float(len(value)), entropy, hexadecimal, coverage(value, known), *steps])
+            rows.append([float(len(value)), entropy, hexadecimal, float(share_known), *steps])
         return type(values)(rows)
 
     def slots(items: Column, count: int) -> Column:
@@ -127,9 +134,12 @@ def train(labelled: DataFrame, known: np.ndarray, trees: int = 40, seed: int = 7
 
     Fitted on at most ``TRAIN_ROWS`` of them, chosen by a hash of their values.
     """
-    rows = labelled.where("secret is not null and value is not null").orderBy(F.xxhash64("value", "before"), "value").limit(TRAIN_ROWS)
+    rows = (labelled.where("secret is not null and value is not null").withColumn("label", F.col("secret").cast("double"))
+            .orderBy(F.xxhash64("value", "before"), "value").limit(TRAIN_ROWS))
+    # The limit leaves all rows in one partition.
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), "value")
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=8, seed=seed, featureSubsetStrategy="onethird")
-    return forest.fit(saved(with_features(rows.withColumn("label", F.col("secret").cast("double")), known).select("label", "features"), "labelled"))
+    return forest.fit(saved(with_features(spread, known).select("label", "features"), "labelled"))
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
