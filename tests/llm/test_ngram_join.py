@@ -44,6 +44,8 @@ def corpus():
             copy[rng.randrange(len(copy))] = word()
         texts.append(" ".join(copy))
     texts += [passage + " " + word() for _ in range(5)] + [text.upper() for text in texts[:5]] + texts[:10]
+    long = [word() + str(i) for i in range(4400)]
+    texts += [" ".join([*long[:size], *(word() for _ in range(20))]) for size in (1950, 2040, 2100, 4000, 4090, 4200)]
     texts += [None, "", "  \n", "one two", "One  two", "one", "x" * 5000, "w " * 3000, "one two three"]
     rng.shuffle(texts)
     return list(enumerate(texts, start=3))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.components import components
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import fitting_pairs, map_tiles, tiled
+from tidewater.llm.tiles import first_tokens, fitting_pairs, fitting_scaled, map_tiles, met_before, tiled
 from tidewater.llm.tokens import common_tokens, meeting_rows, text_sets
 
 # Rows of a hot token that one tile takes from each of its two blocks.
@@ -27,8 +27,8 @@ BLOCK = 512
 # A bitmap has about this many bits per token, so few tokens share a bit.
 BITS_PER_TOKEN = 16
 _TILE_BITS = 1 << 27
-# Bits of the bitmap that is kept for every document.
-STORED_BITS = 2048
+# Bits of the bitmap that is kept for every document: at least, and at most for large sets.
+STORED_BITS = (2048, 65536)
 
 
 def bitmap(tokens: np.ndarray, width: int) -> np.ndarray:
@@ -101,7 +101,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             one, two = found.signatures()
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(found.sizes()), pa.array(one), pa.array(two), found.prefixes(percent),
-                 found.bitmaps(STORED_BITS)],
+                 found.scaled_bitmaps(*STORED_BITS)],
                 ["id", "n", "sig", "sig2", "prefix", "bits"])
 
     rows = saved(source.mapInArrow(features, "id long, n long, sig long, sig2 long, prefix array<long>, bits binary"), "shingles")
@@ -119,17 +119,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     own = F.when(F.col("rows") > BLOCK, F.floor(F.log(F.col("n").cast("double")) / float(np.log(100 / percent)) + 1e-9)).otherwise(-1)
     bands = F.when(F.col("rows") > BLOCK, F.array("own", F.col("own") + 1)).otherwise(F.array("own"))
     banded = met.withColumn("own", own).withColumn("band", F.explode(bands)).withColumn("guest", F.col("own") < F.col("band")).drop("rows", "at", "own")
-    stored = rows.select("id", "sig", "bits").dropDuplicates(["id", "sig"])
+    stored = first_tokens(met, ["id", "sig"]).join(rows.select("id", "sig", "bits").dropDuplicates(["id", "sig"]), ["id", "sig"])
     kept = ["id", "sig", "n", "token", "band", "guest", "tile_b", "tile_i", "tile_j"]
 
     def filter_rows(tile: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
+        bits = tile.column("bits").to_pylist()
         fits = np.zeros(len(tile), dtype=bool)
-        for left, right in fitting_pairs(tile.column("n").to_numpy(), bits, _apart(tile), percent):
-            fits[left] = fits[right] = True
+        first = tile.column("first").combine_chunks()
+        for left, right in fitting_scaled(tile.column("n").to_numpy(), bits, _apart(tile), percent):
+            if len(left):
+                new = ~met_before(tile.column("token")[0].as_py(), first, left, right)
+                fits[left[new]] = fits[right[new]] = True
         return tile.select(kept).filter(pa.array(fits))
 
     # The stored bitmaps thin the tiles out first, so that few documents have to be read again for their whole sets.
+    # A pair counts in the first tile that it meets in, so near copies don't take their sets to every token they share.
     near = saved(map_tiles(tiled(banded, ["token", "band"], "sig", BLOCK).join(stored, ["id", "sig"]), ["token", "band"], met.count(), filter_rows,
                            "id long, sig long, n long, token long, band long, guest boolean, tile_b int, tile_i int, tile_j int"), "near")
     wanted = saved(near.select("id").distinct(), "near-ids")
@@ -140,8 +144,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             yield pa.RecordBatch.from_arrays(
                 [piece.column("id"), pa.array(found.signatures()[0]), found.binaries()], ["id", "sig", "tokens"])
 
-    sets = (join_checked(source, wanted, ["id"], "left_semi", 16).mapInArrow(arrays, "id long, sig long, tokens binary")
-            .dropDuplicates(["id", "sig"]))
+    sets = (join_checked(source, wanted, ["id"], "left_semi", 16).dropDuplicates(["id", "text"])
+            .mapInArrow(arrays, "id long, sig long, tokens binary"))
 
     def links(tile: pa.Table) -> pa.Table:
         sets_here = [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()]

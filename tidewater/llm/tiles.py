@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from tidewater.session import shuffle_partitions
@@ -13,6 +14,9 @@ from tidewater.session import shuffle_partitions
 # Small tiles are handed to Python in batches of about this many rows.
 BATCH_ROWS = 20_000
 TILE = ["tile_i", "tile_j"]
+# So many of a row's first tokens tell whether a pair met before, and so many of them are compared in a tile.  Fewer
+# only mean that some pairs are looked at again.
+FIRST_TOKENS, COMPARED_TOKENS = 32, 1024
 
 
 def tiled(rows: DataFrame, keys: list[str], row_key: str, block: int) -> DataFrame:
@@ -71,3 +75,38 @@ def fitting_pairs(sizes: np.ndarray, bits: np.ndarray, apart: np.ndarray, percen
         fits &= (rows[:, None] < np.arange(count)) & ((apart[rows, None] != apart) | (apart == -1))
         left, right = np.nonzero(fits)
         yield left + start, right
+
+
+def fitting_scaled(sizes: np.ndarray, bitmaps: list[bytes], apart: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``fitting_pairs`` for bitmaps whose widths grow with the sets in powers of two; of a pair, the wider is folded."""
+    widths = np.array(list(map(len, bitmaps)))
+    for width in np.unique(widths):
+        # Similar sets are of similar sizes, so their widths differ by less than 200 / percent times.
+        rows = np.flatnonzero((widths >= width) & (percent * widths <= 200 * width))
+        bits = np.stack([np.bitwise_or.reduce(np.frombuffer(bitmaps[i], dtype=np.uint64).reshape(-1, width // 8)) for i in rows])
+        for left, right in fitting_pairs(sizes[rows], bits, apart[rows], percent):
+            left, right = rows[left], rows[right]
+            here = (widths[left] == width) | (widths[right] == width)
+            yield left[here], right[here]
+
+
+def first_tokens(met: DataFrame, keys: list[str]) -> DataFrame:
+    """``<keys>, first``: up to ``FIRST_TOKENS`` of the tokens under which each row of ``met`` meets others, in order."""
+    return met.groupBy(*keys).agg(F.slice(F.array_sort(F.collect_set("token")), 1, FIRST_TOKENS).alias("first"))
+
+
+def met_before(token: int, first: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which pairs of a tile's rows also meet under a token before ``token``, going by their ``first_tokens``."""
+    rows = np.repeat(np.arange(len(first)), pc.list_value_length(first).to_numpy(zero_copy_only=False))
+    tokens = first.flatten().to_numpy()
+    early = tokens < token
+    rows = rows[early]
+    _, slot, counts = np.unique(tokens[early], return_inverse=True, return_counts=True)
+    rank = np.empty(len(counts), dtype=np.int64)
+    rank[np.argsort(-counts, kind="stable")] = np.arange(len(counts))
+    width = min(int(np.count_nonzero(counts > 1)), COMPARED_TOKENS)
+    place = rank[slot]
+    held = np.zeros((len(first), width // 64 + 1), dtype=np.uint64)
+    rows, place = rows[place < width], place[place < width]
+    np.bitwise_or.at(held, (rows, place >> 6), np.uint64(1) << (place & 63).astype(np.uint64))
+    return (held[left] & held[right]).any(axis=1)

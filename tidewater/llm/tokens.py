@@ -63,6 +63,15 @@ class TokenSets:
         np.bitwise_or.at(out, owner * words_each + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
         return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width // 8), len(self.first) - 1, [None, pa.py_buffer(out)]).cast(pa.binary())
 
+    def scaled_bitmaps(self, least: int, most: int) -> pa.Array:
+        """A hashed bitmap per set with a bit or more per token: a power of two from ``least`` to ``most`` bits wide."""
+        width = np.clip(1 << np.ceil(np.log2(np.maximum(self.sizes(), 1))).astype(np.int64), least, most)
+        begin = np.concatenate([[0], np.cumsum(width // 64)])
+        bit = ((self.tokens * 0x9E3779B97F4A7C1) >> 20) & (np.repeat(width, self.sizes()) - 1)
+        out = np.zeros(begin[-1], dtype=np.uint64)
+        np.bitwise_or.at(out, np.repeat(begin[:-1], self.sizes()) + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+        return pa.Array.from_buffers(pa.large_binary(), len(width), [None, pa.py_buffer(begin * 8), pa.py_buffer(out)]).cast(pa.binary())
+
     def binaries(self, rows: np.ndarray | slice = slice(None)) -> pa.Array:
         return pa.array([self.tokens[a:b].tobytes() for a, b in zip(self.first[:-1][rows], self.first[1:][rows])], pa.binary())
 
