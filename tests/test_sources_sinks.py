@@ -220,3 +220,17 @@ def test_partition_sink_sees_every_row_once(spark, tmp_path):
     assert write_with(df, lambda: RecordingSink(str(tmp_path / "rec"))) == 10_000
     back = spark.read.parquet(str(tmp_path / "rec"))
     assert back.count() == 10_000 and back.exceptAll(df).count() == 0
+
+
+def test_recording_sink_hides_unfinished_files(spark, tmp_path):
+    import pyarrow as pa
+
+    from tidewater.sinks.custom import RecordingSink
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2]})
+    killed, failed, done = (RecordingSink(str(tmp_path)) for _ in range(3))
+    for sink in (killed, failed, done):
+        sink.open(0)
+        sink.write(batch)
+    failed.close(ValueError("made up for the test"))
+    done.close(None)
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [1, 2]

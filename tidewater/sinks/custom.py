@@ -77,7 +77,12 @@ def mounted_path(uri: str) -> str:
 
 class RecordingSink(PartitionSink):
     """Writes received batches to one new Parquet file per partition attempt
-    in ``folder`` (a shared file system mounted on every executor)."""
+    in ``folder`` (a shared file system mounted on every executor).
+
+    A file gets its final name once it is complete.  Until then its name starts
+    with an underscore, which readers skip, so a killed or failed task leaves
+    nothing that they see.
+    """
 
     def __init__(self, folder: str):
         self.folder = mounted_path(folder)
@@ -85,14 +90,16 @@ class RecordingSink(PartitionSink):
 
     def open(self, partition_id: int) -> None:
         os.makedirs(self.folder, exist_ok=True)
-        self.path = os.path.join(self.folder, f"part-{partition_id:05d}-{uuid.uuid4().hex}.parquet")
+        self.name = f"part-{partition_id:05d}-{uuid.uuid4().hex}.parquet"
 
     def write(self, batch: pa.RecordBatch) -> None:
         if self.writer is None:
-            self.writer = pq.ParquetWriter(self.path, batch.schema)
+            self.writer = pq.ParquetWriter(os.path.join(self.folder, f"_{self.name}"), batch.schema)
         self.writer.write_batch(batch)
 
     def close(self, error: BaseException | None) -> None:
         if self.writer is not None:
             self.writer.close()
             self.writer = None
+            if error is None:
+                os.rename(os.path.join(self.folder, f"_{self.name}"), os.path.join(self.folder, self.name))
