@@ -15,7 +15,7 @@ def corpus():
     blank = [" ", " ", " ", "  ", "\n", "\t", "\r\n", " ", "  ", " 　", "\u0085\n", "\x1c", "\x0b"]
     word = lambda: "".join(rng.choice("abcdeéß漢🙂'$1,.") for _ in range(rng.randint(1, 8)))
     texts = ["".join(word() + rng.choice(blank) for _ in range(int(rng.paretovariate(0.8) * 8) % 6000)) for _ in range(250)]
-    return [*texts, None, "", " ", "\n\n\n", "don't  stop ", "x" * 3000, "a b " * 4000, "<|endoftext|> ok", texts[0], texts[0]]
+    return [*texts, None, "", " ", "\n\n\n", "don't  stop ", "x" * 3000, "a b " * 4000, "<|endoftext|> ok", "a  <|endoftext|><|endoftext|>\n b", texts[0], texts[0]]
 
 
 def test_ids_and_places(spark, monkeypatch):
@@ -23,7 +23,6 @@ def test_ids_and_places(spark, monkeypatch):
     texts = corpus()
     rows = packing.pack_documents(spark.createDataFrame([(i, text, 1) for i, text in enumerate(texts)], "doc_id long, text string, length int")).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = {}
     for row in rows:
         pieces.setdefault(row.doc_id, {})[row.piece] = row

@@ -16,7 +16,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ from tidewater.llm.words import SPACE, Texts, run_hashes
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# A text that holds this string gets the vocabulary's token for it, not the tokens of its characters.
+SPECIAL = {"<|endoftext|>": 50256}
 CAPACITY = 2048
 END = 0
 # Documents of one length are numbered in groups of about this many.
@@ -38,7 +40,7 @@ GROUP_ROWS = 1_000_000
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
 def encode(column: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
@@ -61,7 +63,9 @@ def encode(column: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, n
     ends = np.append(starts[1:], len(data))[:len(starts)]
     _, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
-    parts = [encoding.encode_ordinary(raw[a:b].decode()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    special = any(token.encode() in raw for token in SPECIAL)
+    encode_word = partial(encoding.encode, allowed_special="all") if special else encoding.encode_ordinary
+    parts = [encode_word(raw[a:b].decode()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     sizes = np.array([len(part) for part in parts], dtype=np.int64)
     flat = np.array([token for part in parts for token in part], dtype="<u4")
     begin = np.cumsum(sizes) - sizes
