@@ -24,7 +24,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidewater.llm.frames import saved, slices
-from tidewater.llm.words import SPACE, Texts, run_hashes
+from tidewater.llm.words import Texts, is_space, run_hashes
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,7 +51,7 @@ def encode(column: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, n
     """
     texts = Texts.of(column)
     data = texts.data
-    white = SPACE[data]
+    white = is_space(data)
     starts = np.flatnonzero(white[1:] & ~white[:-1]) + 1
     back = [data[np.maximum(starts - k, 0)] for k in (1, 2, 3)]
     # Other Unicode white space would join the run that follows it: no cut after it.

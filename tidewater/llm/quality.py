@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tidewater.llm.frames import slices
-from tidewater.llm.words import SPACE, Texts, lines, mix, windows, words
+from tidewater.llm.words import Texts, is_space, lines, mix, windows, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_stutter_words", "n_lines"]
 
@@ -81,7 +81,7 @@ def measure(column: pa.Array) -> dict[str, np.ndarray]:
 
     same = np.zeros(len(hashes), dtype=bool)
     same[1:] = (hashes[1:] == hashes[:-1]) & (owner[1:] == owner[:-1])
-    letters = ~SPACE[data] & ((data & 0xC0) != 0x80)
+    letters = ~is_space(data) & ((data & 0xC0) != 0x80)
     return {
         "n_words": np.diff(found.first).astype(np.int64),
         "word_chars": total(letters, texts.starts, texts.ends),

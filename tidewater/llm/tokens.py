@@ -25,6 +25,7 @@ COMMON_TOKENS = 50_000
 LEAST_IN_PIECE = 4
 
 _COMMON = 1 << 62
+_LOW_BITS = (1 << 20) - 1
 
 
 @dataclass
@@ -90,10 +91,14 @@ def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, common: np.ndar
             owner = np.concatenate([owner, short])
     tokens = (grams >> np.uint64(2)).astype(np.int64)
     if len(common):
+        # The lowest bits rule out nearly all tokens that are not common, so few are searched for.
+        maybe = np.zeros(_LOW_BITS + 1, dtype=bool)
+        maybe[common & _LOW_BITS] = True
+        at = np.flatnonzero(maybe[tokens & _LOW_BITS])
         ranks = np.argsort(common)
-        near = np.minimum(np.searchsorted(common, tokens, sorter=ranks), len(common) - 1)
-        hit = common[ranks[near]] == tokens
-        tokens[hit] = _COMMON + ranks[near[hit]]
+        near = np.minimum(np.searchsorted(common, tokens[at], sorter=ranks), len(common) - 1)
+        hit = common[ranks[near]] == tokens[at]
+        tokens[at[hit]] = _COMMON + ranks[near[hit]]
     # One sort by owner and the upper bits of the token is right but for rare ties.
     if len(counts) < 1 << 19:
         order = np.argsort(owner << 44 | tokens >> 19)
@@ -107,8 +112,8 @@ def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, common: np.ndar
 
 def lower_ascii(texts: Texts) -> Texts:
     """The texts with A-Z in lower case."""
-    upper = (texts.data >= 0x41) & (texts.data <= 0x5A)
-    return Texts(np.where(upper, texts.data | 0x20, texts.data), texts.starts, texts.ends)
+    upper = texts.data - np.uint8(0x41) < 26  # bytes below A wrap around
+    return Texts(texts.data | upper.view(np.uint8) << 5, texts.starts, texts.ends)
 
 
 def text_sets(column: pa.Array, size: int, common: np.ndarray) -> TokenSets:

@@ -17,9 +17,6 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-SPACE = np.zeros(256, dtype=bool)
-SPACE[[0x20, *range(0x09, 0x0E)]] = True
-
 # Runs longer than this are hashed one by one; shorter ones eight bytes at a time, all together.
 LONG_RUN = 256
 
@@ -29,9 +26,17 @@ _MASKS = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
 
 def mix(value: np.ndarray) -> np.ndarray:
     """Scatter the bits of 64-bit values (a bijection)."""
-    value = (value ^ (value >> np.uint64(32))) * _M2
-    value = (value ^ (value >> np.uint64(29))) * _M1
-    return value ^ (value >> np.uint64(32))
+    value = value ^ (value >> np.uint64(32))
+    value *= _M2
+    value ^= value >> np.uint64(29)
+    value *= _M1
+    value ^= value >> np.uint64(32)
+    return value
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes stand between words: space, and tab to carriage return."""
+    return (data == 0x20) | (data - np.uint8(0x09) < 5)  # bytes below tab wrap around
 
 
 @dataclass
@@ -95,7 +100,7 @@ class Runs:
 
 def words(texts: Texts) -> Runs:
     """The words of each text."""
-    solid = ~SPACE[texts.data]
+    solid = ~is_space(texts.data)
     edge = np.zeros(len(solid) + 1, dtype=bool)  # a text starts or ends here
     edge[texts.starts] = edge[texts.ends] = True
     before = np.concatenate([[False], solid[:-1]]) if len(solid) else solid
@@ -132,5 +137,6 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], counts)
     out = np.full(len(at), np.uint64(size), dtype=np.uint64)
     for i in range(size):
-        out = mix(out * _M1 + hashes[at + i])
-    return out, begin
+        out *= _M1
+        out += hashes[at + i]
+    return mix(out), begin
