@@ -97,27 +97,30 @@ def repeated_relaxed(df: DataFrame, keys: list[str], order: list[str], condition
 def _relaxed(df, keys, order, stages, fields, within, opts):
     """Distinct stage conditions: chain "first later row satisfying c_i".
 
-    A row is identified by its ordering values.  For every row and stage
-    ``i``, a prefix minimum in reversed order finds the identity of the next
-    row satisfying ``c_i``; stages are then followed with equi-joins on
-    ``(key, identity)``.
+    A row is identified by its key and ordering values.  For every row and
+    stage ``i``, a prefix minimum in reversed order finds the next row
+    satisfying ``c_i``, with its fields, so two stages need no join.  Each
+    further stage is found with an equi-join on the identity of the row of
+    the stage before.  Fields must be of types that can be ordered.
     """
     flags = [f"_c{i}" for i in range(len(stages))]
     base = df.select("*", *[F.coalesce(s.condition, F.lit(False)).alias(f) for s, f in zip(stages, flags)])
     reverse = [f"_rev{i}" for i in range(len(order))]
     base = base.select("*", *[(-order_number(df, c)).alias(r) for c, r in zip(order, reverse)])
-    ident = F.struct(*[F.col(c) for c in order])
-    nxt = {f"_nx{i}": ("min", F.when(F.col(flags[i]), ident)) for i in range(1, len(stages))}
-    table = running_aggregates(base, keys, reverse, nxt, inclusive=False, opts=opts) if nxt else base
     cols = list(dict.fromkeys(fields + ([within.column] if within else [])))
-    current = table.where(F.col(flags[0])).select(
-        *keys, F.struct(*[F.col(f) for f in cols]).alias(stages[0].name),
-        *[F.col(f"_nx{i}") for i in range(1, len(stages))][:1])
+    row = F.struct(*[F.col(f) for f in cols])
+    # No two rows of a key are equal in the first part, so the minimum never compares fields.
+    found = F.struct(F.struct(*order).alias("at"), row.alias("row"))
+    nxt = {f"_nx{i}": ("min", F.when(F.col(flags[i]), found)) for i in range(1, len(stages))}
+    table = running_aggregates(base, keys, reverse, nxt, inclusive=False, opts=opts) if nxt else base
+    current = table.where(F.col(flags[0])).select(*keys, row.alias(stages[0].name), *list(nxt)[:1])
     for i in range(1, len(stages)):
-        right = table.where(F.col(flags[i])).select(
-            *keys, ident.alias(f"_nx{i}"), F.struct(*[F.col(f) for f in cols]).alias(stages[i].name),
-            *([F.col(f"_nx{i + 1}")] if i + 1 < len(stages) else []))
-        current = current.join(right, keys + [f"_nx{i}"], "inner").drop(f"_nx{i}")
+        current = current.where(F.col(f"_nx{i}").isNotNull()).withColumn(stages[i].name, F.col(f"_nx{i}.row"))
+        if i + 1 < len(stages):
+            # Keys inside the struct are compared with null equal to null.
+            after = table.where(F.col(flags[i])).select(F.struct(*keys, F.struct(*order).alias("at")).alias("_row"), f"_nx{i + 1}")
+            current = current.withColumn("_row", F.struct(*keys, F.col(f"_nx{i}.at").alias("at"))).join(after, "_row").drop("_row")
+        current = current.drop(f"_nx{i}")
     cond = F.lit(True)
     if within:
         cond = _within_ok(F.col(f"{stages[0].name}.{within.column}"),

@@ -56,30 +56,17 @@ def count_windows(df: DataFrame, keys: list[str], order: str, value: str,
     (fewer at the start).  Output: keys, ``last_<order>`` (of the window's
     last row), ``n`` and ``vc_sum``-style ``value_sum`` (nulls add 0).
 
-    Rows are numbered with a prefix count, then each row is sent to the
-    windows that contain it and the windows are ordinary groups, so no
-    window function ever holds a whole key.
+    A window's sum is the running sum at its last row less the running sum
+    ``size`` rows before.  Both scans share one partitioning, so the rows are
+    shuffled once, and no window function ever holds a whole hot key.
     """
-    numbered = running_aggregates(df, keys, [order], {"_rn": ("count", F.lit(1))}, opts=opts)
-    val = F.coalesce(F.col(value).cast("long"), F.lit(0))
-    if slide is None:
-        grouped = numbered.withColumn("_w", F.floor((F.col("_rn") - 1) / size))
-        res = (grouped.groupBy(*keys, "_w")
-               .agg(F.max(order).alias(f"last_{order}"), F.count(F.lit(1)).alias("n"),
-                    F.sum(val).alias("value_sum"))
-               .where(F.col("n") == size))
-    else:
-        # Row r belongs to the windows ending at rows e = r .. r + size - 1
-        # with e a multiple of slide.
-        ends = F.filter(F.sequence(F.col("_rn"), F.col("_rn") + size - 1),
-                        lambda e: e % slide == 0)
-        exploded = numbered.select(*keys, order, "_rn", val.alias("_v"), F.explode(ends).alias("_end"))
-        res = (exploded.groupBy(*keys, "_end")
-               .agg(F.max(order).alias(f"last_{order}"), F.max("_rn").alias("_last_rn"),
-                    F.count(F.lit(1)).alias("n"), F.sum("_v").alias("value_sum"))
-               .where(F.col("_last_rn") == F.col("_end"))
-               .drop("_last_rn"))
-    return res.select(*keys, f"last_{order}", F.col("n").cast("int").alias("n"), "value_sum")
+    scanned = running_aggregates(df.select(*keys, order, value), keys, [order], {
+        "_number": ("count", F.lit(1)),
+        "_sum": ("sum", F.coalesce(F.col(value).cast("long"), F.lit(0))),
+    }, opts=opts, keep_chunks=True)
+    ends = with_neighbors(scanned, keys, [order], ["_sum"], [-size], opts=opts).where(F.col("_number") % (slide or size) == 0)
+    return ends.select(*keys, F.col(order).alias(f"last_{order}"), F.least("_number", F.lit(size)).cast("int").alias("n"),
+                       (F.col("_sum") - F.coalesce(F.col(f"prev{size}__sum"), F.lit(0))).alias("value_sum"))
 
 
 def sum_changes(df: DataFrame, keys: list[str], order: str, value: str,
