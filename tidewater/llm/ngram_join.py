@@ -28,7 +28,7 @@ BLOCK = 512
 BITS_PER_TOKEN = 16
 _TILE_BITS = 1 << 27
 # Bits of the bitmap that is kept for every document: at least, and at most for large sets.
-STORED_BITS = (2048, 65536)
+STORED_BITS = (512, 65536)
 
 
 def bitmap(tokens: np.ndarray, width: int) -> np.ndarray:
