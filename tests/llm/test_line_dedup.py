@@ -43,6 +43,13 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert {row.doc_id: row.lines for row in got.collect()} == brute(rows)
 
 
+def test_repeated_rows_change_no_line(spark):
+    rows = corpus()
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = line_dedup.repeated_lines(frame.unionAll(frame))
+    assert {row.doc_id: row.lines for row in got.collect()} == brute(rows)
+
+
 def test_texts_lose_exactly_those_lines(spark):
     rows = corpus() + [(None, "kept as it is")]
     docs = spark.createDataFrame([(doc, text, "a", 1) for doc, text in rows], "doc_id long, text string, lines string, _n int")

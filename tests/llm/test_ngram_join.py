@@ -59,6 +59,13 @@ def test_equals_all_pairs(spark, monkeypatch):
         assert sorted(map(tuple, got.collect())) == sorted(brute(rows, size, percent))
 
 
+def test_repeated_rows_change_no_component(spark):
+    rows = corpus()
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = ngram_join.near_duplicates(frame.unionAll(frame))
+    assert sorted(map(tuple, got.collect())) == sorted(brute(rows, 5, 80) * 2)
+
+
 def test_odd_rows(spark):
     frame = spark.createDataFrame([(None, "a b c d e f", 1), (4, "a b c d e f", 1), (4, "a b c d e f", 1), (9, "A b c d e f", 2), (5, None, 0)],
                                   "doc_id long, text string, n long")

@@ -23,6 +23,8 @@ from tidewater.llm.tokens import common_tokens, line_sets, meeting_rows
 BLOCK = 512
 NGRAM = 5
 LINE = ["id", "line"]
+# Rows that repeat an id can have different texts, so the set's signature tells their lines apart.
+LINE_SET = [*LINE, "sig"]
 # Bits of the bitmap that is kept for every line.
 STORED_BITS = 512
 
@@ -90,11 +92,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     copies = saved(join_checked(rows.select(*LINE, "sig", "sig2"), folded, ["sig", "sig2"], "inner", 64)
                    .where(F.struct(*LINE) != F.col("first")).select(*LINE).distinct(), "later-copies")
 
-    index = (join_checked(rows, copies, LINE, "left_anti", 32).select(*LINE, "n", F.posexplode("prefix").alias("at", "token"))
-             .withColumn("row", F.xxhash64(*LINE)))
-    met = saved(meeting_rows(index, "row", percent, BLOCK), "met")
-    met_lines = saved(met.select(*LINE).distinct(), "met-lines")
-    stored = join_checked(rows.select(*LINE, "bits"), met_lines, LINE, "left_semi", 32).dropDuplicates(LINE)
+    # Lines with equal sets are represented by one row at their first place, also if rows of the table repeat that place.
+    classed = join_checked(rows.select(*LINE, "sig", "sig2", "n", "prefix"), folded, ["sig", "sig2"], "left", 64)
+    heads = classed.where("first is null").unionByName(classed.where(F.struct(*LINE) == F.col("first")).dropDuplicates(["sig", "sig2"]))
+    index = heads.select(*LINE_SET, "n", F.posexplode("prefix").alias("at", "token"))
+    met = saved(meeting_rows(index, "sig", percent, BLOCK), "met")
+    met_lines = saved(met.select(*LINE_SET).distinct(), "met-lines")
+    stored = join_checked(rows.select(*LINE_SET, "bits"), met_lines, LINE_SET, "left_semi", 32).dropDuplicates(LINE_SET)
 
     def thin_out(tile: pa.Table) -> pa.Table:
         bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
@@ -102,11 +106,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         apart = tile.column("tile_b").to_numpy() if _blocks_meet(tile) else np.full(len(tile), -1)
         for left, right in fitting_pairs(tile.column("n").to_numpy().astype(np.int64), bits, apart, percent):
             fits[left] = fits[right] = True
-        return tile.drop_columns(["bits", "_batch"]).filter(pa.array(fits)).select([*LINE, "at", "token", "tile_b", "tile_i", "tile_j"])
+        return tile.drop_columns(["bits", "_batch"]).filter(pa.array(fits)).select([*LINE_SET, "at", "token", "tile_b", "tile_i", "tile_j"])
 
     # Small bitmaps rule out most rows that share a token, so few lines have to be read again for their whole sets.
-    near = saved(map_tiles(tiled(met.drop("rows"), ["token"], "row", BLOCK).join(stored, LINE), ["token"], met.count(), thin_out,
-                           "id long, line int, at int, token long, tile_b int, tile_i int, tile_j int"), "near")
+    near = saved(map_tiles(tiled(met.drop("rows"), ["token"], "sig", BLOCK).join(stored, LINE_SET), ["token"], met.count(), thin_out,
+                           "id long, line int, sig long, at int, token long, tile_b int, tile_i int, tile_j int"), "near")
     wanted = saved(near.groupBy("id").agg(F.collect_set("line").alias("wanted")), "near-lines")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +119,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             lists = piece.column("wanted")
             owner, lines = np.repeat(np.arange(len(piece)), pc.list_value_length(lists)), lists.flatten().to_numpy()
             at = numbers.first[:-1][owner] + lines
-            yield pa.RecordBatch.from_arrays([piece.column("id").take(pa.array(owner)), pa.array(lines), found.binaries(at)], [*LINE, "tokens"])
+            yield pa.RecordBatch.from_arrays(
+                [piece.column("id").take(pa.array(owner)), pa.array(lines), pa.array(found.signatures()[0][at]), found.binaries(at)], [*LINE_SET, "tokens"])
 
-    sets = join_checked(source, wanted, ["id"], "inner", 128).mapInArrow(arrays, "id long, line int, tokens binary").dropDuplicates(LINE)
+    sets = join_checked(source, wanted, ["id"], "inner", 128).mapInArrow(arrays, "id long, line int, sig long, tokens binary").dropDuplicates(LINE_SET)
 
     def remove(tile: pa.Table) -> pa.Table:
         places = np.rec.fromarrays([tile.column("id").to_numpy(), tile.column("line").to_numpy()])
@@ -126,7 +131,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                               tile.column("at").to_numpy(), tile.column("tile_b").to_numpy() if _blocks_meet(tile) else None, percent)
         return tile.select(LINE).filter(pa.array(found))
 
-    matched = map_tiles(near.join(sets, LINE), ["token"], near.count(), remove, "id long, line int")
+    matched = map_tiles(near.join(sets, LINE_SET), ["token"], near.count(), remove, "id long, line int")
     return (copies.unionAll(matched).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
             .withColumnRenamed("id", id_col))
 

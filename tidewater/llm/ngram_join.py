@@ -109,8 +109,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     classes = known.groupBy("sig", "sig2").agg(F.min("id").alias("head"), F.count("*").alias("copies"))
     copied = saved(classes.where("copies > 1"), "copied-texts")
 
-    # Each class is represented by its smallest id; the other copies leave the join here.
-    heads = join_checked(known, copied, ["sig", "sig2"], "left", 64).where("head is null or head = id")
+    # Each class is represented by one row with its smallest id; the other copies leave the join here, also rows that repeat that id.
+    classed = join_checked(known.select("id", "n", "sig", "sig2", "prefix"), copied, ["sig", "sig2"], "left", 64)
+    heads = classed.where("head is null").unionByName(classed.where("head = id").dropDuplicates(["sig", "sig2"]))
     index = heads.select("id", "sig", "n", F.posexplode("prefix").alias("at", "token"))
     met = saved(meeting_rows(index, "sig", percent, BLOCK), "met")
 
