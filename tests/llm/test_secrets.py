@@ -41,6 +41,12 @@ def test_findings_in_texts(spark):
     assert got[1].secret and not got[2].secret and got[None].secret
 
 
+def test_dictionary_is_the_same_for_any_partitioning(spark):
+    docs = spark.createDataFrame([(i, f"release window w{i % 40}") for i in range(120)], "doc_id long, text string")
+    one, many = (secrets.dictionary(docs.repartition(count)).tolist() for count in (1, 60))
+    assert one == many and len(one) == 42
+
+
 @pytest.mark.parametrize("value, share", [("releasewindow", 1.0), ("xqzvjkwp1234", 0.0), ("", 0.0)])
 def test_dictionary_coverage(spark, value, share):
     docs = spark.createDataFrame([(i, "release window") for i in range(9)], "doc_id long, text string").coalesce(1)

@@ -82,7 +82,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def dictionary(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The corpus's most frequent words as sorted tokens, counted over all texts."""
-    return np.sort(common_tokens(F.col(text_col), docs, 1))
+    return np.sort(common_tokens(F.col(text_col), docs, 1, least=1))
 
 
 def coverage(values: pa.Array, known: np.ndarray) -> np.ndarray:

@@ -131,11 +131,13 @@ def line_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[Runs, np
     return rows, np.diff(first), token_sets(found.hashes(texts), first, size, common)
 
 
-def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = False) -> np.ndarray:
+def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = False, least: int = LEAST_IN_PIECE) -> np.ndarray:
     """The most frequent tokens of all texts (or lines), rarest first, at most ``COMMON_TOKENS`` of them.
 
-    Every text is read.  Tokens are counted per piece of a batch, rare ones
-    dropped there, and the counts added up before the bounded list is taken.
+    Every text is read.  Tokens are counted per piece of a batch, those with
+    fewer than ``least`` dropped there, and the counts added up before the
+    bounded list is taken.  With ``least`` 1 the counts are exact, so the list
+    does not depend on how the texts are partitioned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
@@ -144,7 +146,7 @@ def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = Fal
             first = np.searchsorted(found.starts, np.append(lines(texts).starts, len(texts.data))) if by_line else found.first
             grams = windows(found.hashes(texts), first, size)[0]
             tokens, counts = np.unique((grams >> np.uint64(2)).astype(np.int64), return_counts=True)
-            often = counts >= LEAST_IN_PIECE
+            often = counts >= least
             yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(counts[often])], ["token", "times"])
 
     counted = (docs.select(texts.cast("string").alias("text")).mapInArrow(run, "token long, times long")
