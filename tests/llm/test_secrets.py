@@ -41,6 +41,24 @@ def test_findings_in_texts(spark):
     assert got[1].secret and not got[2].secret and got[None].secret
 
 
+# Credentials made up for the test.
+@pytest.mark.parametrize("text, value", [
+    ("AccountKey=QUJDREVGR0hJSktMTU5PUFFSU1RVVg==", "QUJDREVGR0hJSktMTU5PUFFSU1RVVg=="),
+    ("storage=QUJDREVGR0hJSktMTU5PUFFSU1RVVg==.", "QUJDREVGR0hJSktMTU5PUFFSU1RVVg=="),
+    ("AccountKey=QUJDREVGR0hJSktM==;Suffix=core", "QUJDREVGR0hJSktM=="),
+    ("a1b2c3d4e5f6=a1b2c3d4e5f6", "a1b2c3d4e5f6"), ("password: p@ss!1#x", "p@ss!1#x"), ("DB_PASSWORD='two words'", "two words"), ("the password is hunter.", "hunter"),
+    ('{"pwd":"x!9"}', "x!9"), ("?token=ab12&user=me", "ab12"), ("<password>s3#t</password>", "s3#t"), ("password token qwerty", "qwerty"),
+])
+def test_candidates(text, value):
+    assert (text.rindex(value), len(value), value) in [found[:3] for found in secrets.candidates(text)]
+
+
+def test_short_values_behind_telling_words_are_found(spark):
+    # The password is made up for the test.
+    docs = spark.createDataFrame([(1, "password: p@s!1", "src/config"), (2, "none of it", "src/config")], "doc_id long, text string, source string")
+    assert [tuple(row)[:4] for row in secrets.find_candidates(docs).select("doc_id", "start", "length", "value").collect()] == [(1, 10, 5, "p@s!1")]
+
+
 def test_dictionary_is_the_same_for_any_partitioning(spark):
     docs = spark.createDataFrame([(i, f"release window w{i % 40}") for i in range(120)], "doc_id long, text string")
     one, many = (secrets.dictionary(docs.repartition(count)).tolist() for count in (1, 60))

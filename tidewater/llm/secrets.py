@@ -1,6 +1,7 @@
 """Secrets in texts: a wide candidate search, and a random forest that removes false findings.
 
-Candidates are long words with digits or mixed cases.  The forest judges them
+Candidates are long words with digits or mixed cases, and whatever follows a
+telling word such as "password", however short or plain.  The forest judges them
 by length, by how their characters follow each other, by how much of them
 dictionary words cover, by the path they were found under and by the words
 before them.  It learns from labelled findings, such as a security team's
@@ -14,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
@@ -23,7 +25,7 @@ from tidewater.llm.tokens import common_tokens, lower_ascii
 from tidewater.llm.words import Texts, run_hashes, windows, words
 from tidewater.session import shuffle_partitions
 
-# Words shorter than this are no candidates.
+# Words shorter than this are candidates only behind a telling word.
 LEAST_LENGTH = 12
 # Words before a finding that the forest sees.
 NEIGHBOURS = 3
@@ -35,6 +37,11 @@ TRAIN_ROWS = 10_000
 PIECE = 1 << 20
 
 SECRET = re.compile(r"[A-Za-z0-9+/=_.~-]{%d,}" % LEAST_LENGTH)
+# Words that announce a secret, also as part of a name such as db_password, with what stands between them and the value.
+TELLING = "passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credential"
+TOLD = re.compile(rf"""(?i:{TELLING})s?(?![a-z])[\w-]{{0,40}}+["'`]?(?:\s*+(?::=|=>|[:=>])\s*+|\s++(?:(?:is|was)\s++)?)""")
+# A value in quotes, or up to white space, a closing tag or the next name=value.
+VALUE = re.compile(r"""(["'`])(?P<quoted>(?:(?!\1)[^\n]){1,4096})\1|["'`]?(?P<plain>(?:(?![;&,][\w.-]{1,40}=|</)\S){1,4096})""")
 FINDING = "start long, length long, value string, before array<string>"
 KINDS = ("lower", "upper", "digit", "other")
 
@@ -45,14 +52,22 @@ def _kinds(value: np.ndarray) -> np.ndarray:
 
 def candidates(text: str) -> list[tuple[int, int, str, list[str]]]:
     """Possible secrets of a text: ``start, length, value`` in code points, and the words before, nearest first."""
-    found = []
+    places = set()
     for match in SECRET.finditer(text):
-        value = match[0].strip("=.-_/+~") if match[0].endswith((".", "-", "_")) else match[0]
-        value = value.rpartition("=")[2] if "=" in value.rstrip("=") else value
+        value = match[0].rstrip(".-_")
+        value = value if value == match[0] else value.lstrip("=.-_/+~")
+        value = value[value.rstrip("=").rfind("=") + 1:]  # what follows a name and "=", with its padding
         digits, upper, lower = (re.search(kind, value) for kind in ("[0-9]", "[A-Z]", "[a-z]"))
         if len(value) < LEAST_LENGTH or not (digits and (upper or lower) or upper and lower and re.search("[a-z][A-Z]", value)):
             continue
-        start = match.start() + match[0].index(value)
+        places.add((match.start() + match[0].rindex(value), value))
+    for told in TOLD.finditer(text):
+        if match := VALUE.match(text, told.end()):
+            value = match["quoted"] or match["plain"].rstrip(""".,;:"'`)]}>""")
+            if value:
+                places.add((match.start("quoted" if match["quoted"] else "plain"), value))
+    found = []
+    for start, value in sorted(places):
         before = re.findall(r"[^\W\d_]+", text[max(0, start - 80):start].lower())[::-1][:NEIGHBOURS]
         found.append((start, len(value), value, before))
     return found
@@ -65,10 +80,11 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            # Few texts have a long word, so most are passed over without a search.
+            # Few texts have a long or a telling word, so most are passed over without a search.
             texts = Texts.of(batch.column("text"))
             long = words(texts)
-            some = np.unique(long.owners()[long.ends - long.starts >= LEAST_LENGTH])
+            telling = pc.fill_null(pc.match_substring_regex(batch.column("text"), TELLING, ignore_case=True), False)
+            some = np.union1d(long.owners()[long.ends - long.starts >= LEAST_LENGTH], np.flatnonzero(telling.to_numpy(zero_copy_only=False)))
             rows = [(int(i), *row) for i in some for row in candidates(batch.column("text")[int(i)].as_py())]
             if rows:
                 owner, start, length, value, before = zip(*rows)
