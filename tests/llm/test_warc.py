@@ -47,6 +47,13 @@ def test_single_pages_and_plain_decompression(spark, archive):
     assert text.count(b"WARC/1.1\r\nWARC-Type: ") == 125
 
 
+def test_one_id_with_two_payloads(spark):
+    folder = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
+    warc.write_archives(spark.createDataFrame([(1, "u", "shared"), (1, "u", "own"), (2, "v", "shared")], "page_id long, url string, html string"), folder)
+    got = {(row.page_id, row.refers_to, row.payload and bytes(row.payload)) for row in warc.read_archives(spark, folder).collect()}
+    assert got == {(1, 2, None), (1, None, b"own"), (2, None, b"shared")}
+
+
 def test_damage_is_noticed():
     one = warc.record(1, "u", b"payload", None, "1970-01-01T00:00:00Z")
     with pytest.raises(ValueError):

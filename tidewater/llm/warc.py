@@ -120,15 +120,16 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
     """Write ``page_id, url, html`` as bundles into a new folder, any that the session can write.
 
     Of equal payloads (null is empty) the largest ``page_id`` is stored, the
-    others refer to it.  Pages without an id are always stored in full.
+    others refer to it.  Pages without an id are always stored in full.  Rows
+    that repeat an id are each judged by their own payload.
     """
     source = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
-                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
-    digests = source.where("page_id is not null").select("page_id", F.sha1(F.encode("html", "UTF-8")).alias("digest"))
+                          F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")).withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
+    digests = source.where("page_id is not null").select("page_id", "digest")
     shared = saved(digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("pages")).where("pages > 1")
                    .select("digest", "refers_to"), "shared-payloads")
     revisits = saved(join_checked(digests, shared, ["digest"], "inner", 96).where("page_id <> refers_to")
-                     .select("page_id", "refers_to").distinct(), "revisits")
+                     .select("page_id", "digest", "refers_to").distinct(), "revisits")
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = Bundle()
@@ -141,7 +142,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
         if held.places:
             yield pa.RecordBatch.from_arrays([pa.array([held.close()[:-4]])], ["value"])
 
-    bundles = join_checked(source, revisits, ["page_id"], "left", 32).mapInArrow(bundle, "value binary")
+    bundles = join_checked(source, revisits, ["page_id", "digest"], "left", 96).drop("digest").mapInArrow(bundle, "value binary")
     # Spark's text writer puts one bundle into each file and ends it with the "line separator", here the seek
     # table's last four bytes.  So bundles are committed like any Spark output, on any storage Spark can write.
     (bundles.select(F.col("value").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).option("encoding", "ISO-8859-1")
