@@ -35,6 +35,8 @@ CAPACITY = 2048
 END = 0
 # Documents of one length are numbered in groups of about this many.
 GROUP_ROWS = 1_000_000
+# So many words keep their tokens from one batch of texts to the next.
+KNOWN_WORDS = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -43,12 +45,14 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=merges, special_tokens=SPECIAL)
 
 
-def encode(column: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
+def encode(column: pa.Array, encoding: tiktoken.Encoding, known: dict[int, list[int]] | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of a batch of texts, and where each text's ids start.
 
     Tokens never join a word with the white space after it, so each distinct
-    word with the white space before it is encoded once per batch.
+    word with the white space before it is encoded once per batch, or less
+    often with a dictionary ``known`` that is passed from batch to batch.
     """
+    known = {} if known is None else known
     texts = Texts.of(column)
     data = texts.data
     white = is_space(data)
@@ -61,11 +65,20 @@ def encode(column: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, n
     full = texts.ends > texts.starts
     starts = np.unique(np.concatenate([starts[~wide], texts.starts[full]]))
     ends = np.append(starts[1:], len(data))[:len(starts)]
-    _, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    hashes, first, which = np.unique(run_hashes(data, starts, ends), return_index=True, return_inverse=True)
     raw = data.tobytes()
     special = any(token.encode() in raw for token in SPECIAL)
     encode_word = partial(encoding.encode, allowed_special="all") if special else encoding.encode_ordinary
-    parts = [encode_word(raw[a:b].decode()) for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    parts = []
+    for word, a, b in zip(hashes.tolist(), starts[first].tolist(), ends[first].tolist()):
+        part = known.get(word)
+        if part is None:
+            part = encode_word(raw[a:b].decode())
+            if b - a <= 64:
+                known[word] = part
+        parts.append(part)
     sizes = np.array([len(part) for part in parts], dtype=np.int64)
     flat = np.array([token for part in parts for token in part], dtype="<u4")
     begin = np.cumsum(sizes) - sizes
@@ -84,9 +97,9 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_col
     kind = source.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
-        for batch in slices(batches, "text", 16 * 1024 * 1024):
-            ids, first = encode(batch.column("text"), encoding)
+        encoding, known = _encoding(ranks), {}
+        for batch in slices(batches, "text"):
+            ids, first = encode(batch.column("text"), encoding, known)
             rows = []
             for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
                 own = np.append(ids[a:b], np.uint32(END)).astype("<u4")
