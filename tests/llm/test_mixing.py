@@ -52,6 +52,18 @@ def test_targets_and_words_taken(spark, docs):
         assert abs(taken[source] - target) <= max(3, 0.01 * target), source
 
 
+def test_a_long_document_or_repeated_ids_do_not_miss_the_target(spark):
+    # Documents made up for the test: one holds 30 % of its source's words, and 500 rows of another source share one id.
+    rng = random.Random(2)
+    rows = [(i, "w " * rng.randint(5, 15), "long") for i in range(700)] + [(700, "w " * 3000, "long")]
+    rows += [(-1 if i % 2 else None, "w " * rng.randint(1, 3), "same") for i in range(1000)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        got = mixing.mix_sources(frame, [1, 1], 0.5, seed=seed).groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+        for source, *values in map(tuple, got):
+            assert abs(values[0] - values[1]) <= 8, (source, seed, values)
+
+
 def test_reruns_agree_and_seeds_differ(docs):
     runs = [sorted(map(str, mixing.mix_sources(docs, [3, 1, 2], 1.5, seed=seed).collect())) for seed in (1, 1, 2)]
     assert runs[0] == runs[1] != runs[2]
