@@ -5,15 +5,15 @@ functions over ``PARTITION BY key ORDER BY ...``.  Spark runs each window
 partition in one task, so a key holding a third of all rows would put a third
 of the data through one task.  The helpers here split such keys:
 
-1. A sample of the key column finds the hot keys (a bounded list: at most
-   ``max_hot`` keys, each above a share of the sample).
+1. A sample of the key column finds the hot keys: those with more rows than a
+   shuffle partition should hold.  There are no more of them than partitions.
 2. The rows of a hot key are cut into contiguous ranges of the first ordering
    column (``_chunk``), using quantiles of that key's sampled values.  Other
    keys keep a single chunk.
 3. Windows run per ``(key, _chunk)``, which is balanced.
 4. What crosses a chunk border is small and handled exactly:
    * prefix aggregates get one *carry row* per hot chunk holding the total of
-     all earlier chunks (a table of at most ``max_hot * pieces`` rows);
+     all earlier chunks (a few rows per shuffle partition at most);
    * ``lead``/``lag`` recompute only the first and last few rows of each hot
      chunk, over the table of those border rows per key.
 
@@ -37,6 +37,8 @@ from tidewater.session import shuffle_partitions
 
 CHUNK = "_chunk"
 HOT = "_hot"
+# No smaller share makes a key hot, so that the table of hot keys stays small enough for every task.
+LEAST_HOT_SHARE = 1 / 100_000
 
 
 @dataclass
@@ -47,7 +49,7 @@ class SplitOptions:
     skipping the sample; ``sample_fraction`` sizes the sample otherwise.
     """
     sample_fraction: float = 0.01
-    hot_share: float = 1 / 256          # keys with a larger share of the rows are split, at any table size
+    hot_share: float | None = None      # keys with a larger share of the rows are split; None: a partition's fair share
     pieces_per_partition: int = 4
     hot_keys: list[tuple] | None = None
     seed: int = 7
@@ -108,7 +110,7 @@ def _hot_rows(spark, df, keys, sample, parts, opts) -> DataFrame | None:
         for k in keys[1:]:
             not_null = not_null & F.col(k).isNotNull()
         counts = sample.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        threshold = max(2, math.ceil(opts.hot_share * total))
+        threshold = max(2, math.ceil((opts.hot_share or max(1 / parts, LEAST_HOT_SHARE)) * total))
         top = counts.where(F.col("_n") >= threshold).collect()
         if not top:
             return None
@@ -134,7 +136,7 @@ def _hot_rows(spark, df, keys, sample, parts, opts) -> DataFrame | None:
     schema = T.StructType([df.schema[k] for k in keys] + [
         T.StructField("_lo", T.DoubleType()), T.StructField("_width", T.DoubleType()),
         T.StructField("_pieces", T.IntegerType())])
-    # Each key holds at least hot_share of the sample, so there are at most 1 / hot_share: safe to broadcast.
+    # Each key holds a least share of the sample, so there are at most 1 / LEAST_HOT_SHARE: safe to broadcast.
     return spark.createDataFrame(out, schema)
 
 
