@@ -52,6 +52,12 @@ def state_tuples(pdf: pd.DataFrame, fields: list[str], row_schema: str) -> list[
     return out
 
 
+def wake_at(handle: StatefulProcessorHandle, seconds: int) -> None:
+    """Have the key's timer fire once event time reaches ``seconds``, unless an earlier one is set."""
+    if min(list(handle.listTimers()), default=seconds * 1000 + 1) > seconds * 1000:
+        handle.registerTimer(seconds * 1000)
+
+
 class EventTimeSequenceProcessor(StatefulProcessor):
     """Buffer, release by watermark, match with carried context.
 
@@ -74,8 +80,7 @@ class EventTimeSequenceProcessor(StatefulProcessor):
         pdf["done"] = False
         tuples = state_tuples(pdf, self.fields, self.row_schema)
         self.buffer.appendList(tuples)
-        for t in set(int(r[self.ts_i]) for r in tuples):
-            self.handle.registerTimer(t * 1000)
+        wake_at(self.handle, min(r[self.ts_i] for r in tuples))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
@@ -91,6 +96,9 @@ class EventTimeSequenceProcessor(StatefulProcessor):
                 self.buffer.put(waiting)
             else:
                 self.buffer.clear()
+        if waiting:
+            # The timer that fires now is still listed, so this one is set without looking.
+            self.handle.registerTimer(min(r[self.ts_i] for r in waiting) * 1000)
         if new_context:
             self.context.put(new_context)
         else:
@@ -156,12 +164,16 @@ def _prepare(stream: DataFrame, delay: str) -> DataFrame:
     return stream.withColumn("event_rt", F.timestamp_seconds("ts")).withWatermark("event_rt", with_ties(delay))
 
 
+def pattern_schema(rows: T.StructType, keys: list[str], stages: int, out_fields: list[str]) -> T.StructType:
+    """The keys, then ``out_fields`` of each stage in turn, named ``<field><stage number>``."""
+    return T.StructType([rows[k] for k in keys] + [T.StructField(f"{f}{j + 1}", rows[f].dataType) for j in range(stages) for f in out_fields])
+
+
 def strict_pattern_stream(stream: DataFrame, keys: list[str], flags: list, out_fields: list[str],
                           delay: str, within: float | None = None) -> DataFrame:
     """Stream form of a strict pattern: stage ``i`` flag is ``flags[i]``.
 
-    Output: the keys, then ``out_fields`` of each stage in turn, named
-    ``<field><stage number>``.
+    Output: see ``pattern_schema``.
     """
     flag_names = [f"stage{i}_ok" for i in range(len(flags))]
     base_fields = list(dict.fromkeys(["ts", "seq"] + out_fields))
@@ -170,12 +182,10 @@ def strict_pattern_stream(stream: DataFrame, keys: list[str], flags: list, out_f
     fields = base_fields + flag_names + ["done"]
     row_schema = ", ".join([f"{f} {stream.schema[f].dataType.simpleString()}" for f in base_fields]
                            + [f"{n} boolean" for n in flag_names] + ["done boolean"])
-    out_cols = keys + [f"{f}{j + 1}" for j in range(len(flags)) for f in out_fields]
-    out_schema = T.StructType([stream.schema[k] for k in keys] + [
-        T.StructField(f"{f}{j + 1}", stream.schema[f].dataType) for j in range(len(flags)) for f in out_fields])
+    out_schema = pattern_schema(stream.schema, keys, len(flags), out_fields)
     matcher = strict_matcher(len(flags), [fields.index(n) for n in flag_names],
                              [fields.index(f) for f in out_fields], fields.index("ts"), within)
-    proc = EventTimeSequenceProcessor(fields, row_schema, matcher, out_cols)
+    proc = EventTimeSequenceProcessor(fields, row_schema, matcher, out_schema.fieldNames())
     return prepared.groupBy(*keys).transformWithStateInPandas(proc, out_schema, "Append", "EventTime")
 
 
