@@ -28,6 +28,15 @@ def time_window_aggregate(df: DataFrame, keys: list[str], time: Column, size: st
                     *aggs.keys()))
 
 
+def numbered_sessions(df: DataFrame, keys: list[str], ts: str, gap: int, tiebreak: str, opts: SplitOptions | None = None) -> DataFrame:
+    """Add ``_session``, the number of each row's session within its key; see ``session_aggregate``."""
+    # Both scans share one cut of hot keys into ranges of ts.
+    nb = with_neighbors(df, keys, [ts, tiebreak], [ts], [-1], opts=opts, keep_chunks=True)
+    starts = nb.withColumn("_start", F.when(F.col(f"prev1_{ts}").isNull() |
+                                            (F.col(ts) - F.col(f"prev1_{ts}") > gap), 1).otherwise(0))
+    return running_aggregates(starts, keys, [ts, tiebreak], {"_session": ("sum", F.col("_start"))}, opts=opts)
+
+
 def session_aggregate(df: DataFrame, keys: list[str], ts: str, gap: int, tiebreak: str,
                       aggs: list[Column], opts: SplitOptions | None = None) -> DataFrame:
     """Aggregate per key and session of epoch-number column ``ts``.
@@ -38,13 +47,7 @@ def session_aggregate(df: DataFrame, keys: list[str], ts: str, gap: int, tiebrea
     and the aggregates of ``aggs`` (output name to expression).  Sessions are numbered with a prefix sum of
     start flags, so a long-lived hot key is split like any other scan.
     """
-    # Both scans share one cut of hot keys into ranges of ts.
-    nb = with_neighbors(df, keys, [ts, tiebreak], [ts], [-1], opts=opts, keep_chunks=True)
-    starts = nb.withColumn("_start", F.when(F.col(f"prev1_{ts}").isNull() |
-                                            (F.col(ts) - F.col(f"prev1_{ts}") > gap), 1).otherwise(0))
-    numbered = running_aggregates(starts, keys, [ts, tiebreak], {"_session": ("sum", F.col("_start"))},
-                                  opts=opts)
-    return (numbered.groupBy(*keys, "_session")
+    return (numbered_sessions(df, keys, ts, gap, tiebreak, opts).groupBy(*keys, "_session")
             .agg(F.min(ts).alias("session_first"), F.max(ts).alias("session_last"),
                  *[agg.alias(name) for name, agg in aggs.items()])
             .drop("_session"))

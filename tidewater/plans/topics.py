@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.combine import union_all
-from tidewater.sources import read_table
+from tidewater.session import scratch_path
+from tidewater.sinks.history import KeyHistory
+from tidewater.sources import read_table, read_table_stream
 from tidewater.sources.topics import csv_readings, json_readings, quarantine, valid
 
-__all__ = ["topic_json_sensors", "topic_csv_sensors", "topic_json_filter_sensor", "topic_csv_to_json_topic",
+__all__ = ["topic_key_history", "topic_json_sensors", "topic_csv_sensors", "topic_json_filter_sensor", "topic_csv_to_json_topic",
            "topic_sql_tumble_event", "topic_sql_tumble_clock", "unified_sensor_readings",
            "sensor_upsert_latest", "sensor_kv_latest", "sensor_kv_hash", "sensor_search_index"]
 
@@ -106,7 +108,7 @@ def unified_readings(table: DataFrame, msgs: DataFrame) -> DataFrame:
                                       "id", ts.alias("ts"), "vc")
 
     return union_all(from_table,
-                     from_topic(json_readings(msgs), "sensor_json", F.floor(F.col("ts") / 1000).cast("long")),
+                     from_topic(json_readings(msgs), "sensor_json", F.expr("(ts - pmod(ts, 1000)) div 1000")),
                      from_topic(csv_readings(msgs), "sensor_csv", F.col("ts")))
 
 
@@ -126,6 +128,14 @@ def latest_json_readings(msgs: DataFrame) -> DataFrame:
         "id", F.col("r.ts").alias("ts"), F.col("r.vc").alias("vc"))
 
 
+def topic_key_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every value that a message key had, from when to when, from a stored table fed by a stream of the topics."""
+    history = KeyHistory(scratch_path(spark, "key-history"))
+    history.run(read_table_stream(spark, base_dir, "topic_messages"))
+    history.compact(spark)
+    return history.periods(spark)
+
+
 def sensor_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Compacted content of a keyed topic upserted with the latest readings."""
     latest = latest_json_readings(messages(spark, base_dir))
@@ -273,3 +283,9 @@ def upsert_latest_stream(messages_stream: DataFrame, factory, checkpoint: str):
                             F.to_json(F.struct("id", "vc")).alias("value_json"))
     return stream_into(payload, lambda batch: write_keyed_messages(batch, "key_json", "value_json", factory),
                        checkpoint, output_mode="update").trigger(availableNow=True).start()
+TOPIC_KEY_HISTORY_SQL = """
+WITH m AS (SELECT *, row_number() OVER w AS k, lag(value) OVER w AS old FROM topic_messages WHERE msg_key IS NOT NULL
+           WINDOW w AS (PARTITION BY topic, msg_key ORDER BY ts, partition, "offset")),
+     t AS (SELECT *, lead(ts) OVER (PARTITION BY topic, msg_key ORDER BY ts, partition, "offset") AS valid_to FROM m WHERE k = 1 OR value IS DISTINCT FROM old)
+SELECT topic, partition, "offset", msg_key, value, ts AS valid_from, valid_to FROM t WHERE value IS NOT NULL
+"""

@@ -52,10 +52,10 @@ def state_tuples(pdf: pd.DataFrame, fields: list[str], row_schema: str) -> list[
     return out
 
 
-def wake_at(handle: StatefulProcessorHandle, seconds: int) -> None:
-    """Have the key's timer fire once event time reaches ``seconds``, unless an earlier one is set."""
-    if min(list(handle.listTimers()), default=seconds * 1000 + 1) > seconds * 1000:
-        handle.registerTimer(seconds * 1000)
+def wake_at(handle: StatefulProcessorHandle, millis: int) -> None:
+    """Have the key's timer fire once event time reaches ``millis``, unless an earlier one is set."""
+    if min(list(handle.listTimers()), default=millis + 1) > millis:
+        handle.registerTimer(millis)
 
 
 class EventTimeSequenceProcessor(StatefulProcessor):
@@ -80,7 +80,7 @@ class EventTimeSequenceProcessor(StatefulProcessor):
         pdf["done"] = False
         tuples = state_tuples(pdf, self.fields, self.row_schema)
         self.buffer.appendList(tuples)
-        wake_at(self.handle, min(r[self.ts_i] for r in tuples))
+        wake_at(self.handle, min(r[self.ts_i] for r in tuples) * 1000)
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
