@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.plans import topics
@@ -196,7 +197,6 @@ def test_command_line_catalog_and_run(spark, sf_small, tmp_path, capsys):
 
 
 def test_partition_sink_closes_on_failure(spark, tmp_path):
-    import pytest
     from tidewater.sinks.custom import PartitionSink, write_with
     folder = str(tmp_path)
 
@@ -215,22 +215,63 @@ def test_partition_sink_closes_on_failure(spark, tmp_path):
 
 
 def test_partition_sink_sees_every_row_once(spark, tmp_path):
-    from tidewater.sinks.custom import RecordingSink, write_with
+    from tidewater.sinks.custom import PartitionSink, write_with
+    folder = str(tmp_path)
+
+    class Ids(PartitionSink):
+        def open(self, partition_id):
+            self.file = open(os.path.join(folder, str(partition_id)), "w")
+
+        def write(self, batch):
+            self.file.writelines(f"{value}\n" for value in batch.column("id").to_pylist())
+
+        def close(self, error):
+            self.file.close()
+
+    assert write_with(spark.range(0, 10_000, 1, 7), Ids) == 10_000
+    assert sorted(int(row.value) for row in spark.read.text(folder).collect()) == list(range(10_000))
+
+
+def test_staged_store_shows_all_rows_or_none(spark, tmp_path):
+    from tidewater.sinks.staged import ParquetStore, write_staged
+    folder = str(tmp_path / "store")
     df = spark.range(0, 10_000, 1, 7).selectExpr("id", "cast(id % 13 as int) AS v")
-    assert write_with(df, lambda: RecordingSink(str(tmp_path / "rec"))) == 10_000
-    back = spark.read.parquet(str(tmp_path / "rec"))
-    assert back.count() == 10_000 and back.exceptAll(df).count() == 0
+    write_staged(df, ParquetStore(folder))
+
+    class Refusing(ParquetStore):
+        def stage(self, batches):
+            name = super().stage(batches)
+            if name and max(self.last(name)) == 9_999:
+                raise RuntimeError("the store refused the last rows")
+            return name
 
+        def last(self, name):
+            import pyarrow.parquet as pq
+            system, path = self._open()
+            return pq.read_table(f"{path}/_staged/{name}", filesystem=system).column("id").to_pylist()
+
+    with pytest.raises(Exception):
+        write_staged(df, Refusing(folder))
+    back = spark.read.parquet(folder)
+    assert back.count() == 10_000 and back.exceptAll(df).count() == 0
 
-def test_recording_sink_hides_unfinished_files(spark, tmp_path):
-    import pyarrow as pa
 
-    from tidewater.sinks.custom import RecordingSink
-    batch = pa.RecordBatch.from_pydict({"id": [1, 2]})
-    killed, failed, done = (RecordingSink(str(tmp_path)) for _ in range(3))
-    for sink in (killed, failed, done):
-        sink.open(0)
-        sink.write(batch)
-    failed.close(ValueError("made up for the test"))
-    done.close(None)
-    assert sorted(row.id for row in spark.read.parquet(str(tmp_path)).collect()) == [1, 2]
+def test_queries_write_what_they_say(spark, sf_small, tmp_path):
+    from tidewater.plans import files, shop_log
+    parsed = files.water_lines_parse(spark, sf_small, str(tmp_path / "bad"))
+    assert sorted(row.line_id for row in spark.read.parquet(str(tmp_path / "bad")).collect()) == sorted(
+        row.line_id for row in parsed.where("status = 'bad'").collect())
+    exported = files.water_csv_range_export(spark, sf_small, str(tmp_path / "export"))
+    assert sorted(row.value for row in spark.read.text(str(tmp_path / "export")).collect()) == sorted(row.out_line for row in exported.collect())
+    counts = shop_log.ad_click_blacklist(spark, sf_small, str(tmp_path / "blacklist"))
+    blocked = spark.read.parquet(str(tmp_path / "blacklist"))
+    assert blocked.count() == blocked.select("user_id", "ad_id", "day").distinct().count()
+    assert (blocked.count() > 0) == (counts.where("blocked > 0").count() > 0)
+
+
+def test_sql_text_alone_runs_the_csv_to_json_job(spark, sf_small, tmp_path):
+    from tidewater.plans import topics
+    for statement in topics.csv_to_json_statements(f"{sf_small}/topic_messages.parquet", str(tmp_path / "out")):
+        spark.sql(statement)
+    got = sorted(row.value for row in spark.read.text(str(tmp_path / "out")).collect())
+    assert got == sorted(row.out_value for row in topics.topic_csv_to_json_topic(spark, sf_small).collect())

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import register_upper, words_of_lines
 from tidewater.operators.sequence import running_aggregates
 from tidewater.operators.windows import time_window_aggregate
+from tidewater.session import scratch_path
+from tidewater.sinks.files import write_lines
 from tidewater.sources import read_table
-from tidewater.sources.files import parse_sensor_lines, under
+from tidewater.sources.files import parse_sensor_lines, under, write_quarantine
 
 __all__ = ["word_count_files", "word_count_running", "word_clock_tumble_counts", "word_clock_sliding_counts",
            "word_upper_function", "water_lines_parse", "water_lines_key_sum", "water_csv_range_export"]
@@ -66,14 +68,21 @@ def word_upper_function(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.sql(f"SELECT line_id, pos, word, {fn}(word) AS upper_word FROM {{w}}", w=words)
 
 
-def water_lines_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Sensor CSV lines to typed readings with bad-line quarantine."""
+def water_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sensor CSV lines as typed readings, each with its status."""
     return parse_sensor_lines(under(read_table(spark, base_dir, "file_lines"), WATER_PREFIX))
 
 
+def water_lines_parse(spark: SparkSession, base_dir: str, bad_dir: str | None = None) -> DataFrame:
+    """Sensor CSV lines to typed readings; bad lines are also written to ``bad_dir``, or else to the scratch folder."""
+    parsed = water_lines(spark, base_dir)
+    write_quarantine(parsed, bad_dir or scratch_path(spark, "bad-lines"))
+    return parsed
+
+
 def water_lines_key_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level total per sensor from the landing files."""
-    good = water_lines_parse(spark, base_dir).where(F.col("status") == "ok")
+    good = water_lines(spark, base_dir).where(F.col("status") == "ok")
     return good.groupBy("id").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("vc").cast("long")).alias("vc_sum"))
 
 
@@ -84,11 +93,14 @@ def range_export_rows(good: DataFrame, from_id: str = EXPORT_FROM_ID) -> DataFra
                        F.concat_ws("|", "id", F.col("ts").cast("string"), F.col("vc").cast("string")).alias("out_line"))
 
 
-def water_csv_range_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The rows a pipe-separated export writes; ``sinks.files.write_lines``
-    writes their ``out_line`` values as headerless text files."""
-    good = water_lines_parse(spark, base_dir).where(F.col("status") == "ok")
-    return range_export_rows(good)
+def water_csv_range_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write readings from sensor_2 upward as pipe-separated text files without header, and return them with their lines.
+
+    The files go to ``out_dir``, or else to the scratch folder.
+    """
+    rows = range_export_rows(water_lines(spark, base_dir).where(F.col("status") == "ok"))
+    write_lines(rows, "out_line", out_dir or scratch_path(spark, "range-export"), mode="errorifexists")
+    return rows
 
 
 _WORDS = """

@@ -13,7 +13,7 @@ from tidewater.operators.combine import connect_tagged
 from tidewater.operators.partitioning import partition_by_key, rebalance, replicate_to_shards
 from tidewater.operators.usercode import RowResource, map_with_resource
 from tidewater.session import scratch_path
-from tidewater.sinks.custom import RecordingSink, write_with
+from tidewater.sinks.staged import ParquetStore, write_staged
 from tidewater.sources import read_table
 from tidewater.streaming.runner import run_available
 
@@ -135,15 +135,14 @@ CUSTOM_SINK_SCHEMA = "seq bigint, id string, ts bigint, vc int"
 
 
 def sensor_custom_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write every reading through a user-written sink, then read back what
-    the target recorded, with retried duplicates removed by ``seq``.
+    """Write every reading to a user-written store, then read back what it shows.
 
     The target folder lies under the session's checkpoint folder, which
     every executor can reach.
     """
     folder = scratch_path(spark, "custom-sink")
-    write_with(readings(spark, base_dir).select("seq", "id", "ts", "vc"), lambda: RecordingSink(folder))
-    return spark.read.schema(CUSTOM_SINK_SCHEMA).parquet(folder).dropDuplicates(["seq"])
+    write_staged(readings(spark, base_dir).select("seq", "id", "ts", "vc"), ParquetStore(folder))
+    return spark.read.schema(CUSTOM_SINK_SCHEMA).parquet(folder)
 
 
 def land_lines(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint: str,

@@ -51,14 +51,14 @@ def blacklist(clicks: DataFrame, most: int = DAILY_CLICKS) -> DataFrame:
     return clicks.where(F.col("click") == most + 1).select("user_id", "ad_id", "day", "seq")
 
 
-def ad_click_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
+def ad_click_blacklist(spark: SparkSession, base_dir: str, blacklist_dir: str | None = None) -> DataFrame:
     """Accepted and blocked clicks per day, province and ad.
 
     A user's clicks on one ad beyond 100 a day are blocked.  The blacklist is
-    written as a table to the shared scratch folder.
+    written as a table to ``blacklist_dir``, or else to the scratch folder.
     """
     clicks = numbered_clicks(read_table(spark, base_dir, "traffic_log"))
-    blacklist(clicks).write.parquet(scratch_path(spark, "blacklist"))
+    blacklist(clicks).write.parquet(blacklist_dir or scratch_path(spark, "blacklist"))
     return clicks.groupBy("day", "province", "ad_id").agg(
         F.count_if(F.col("click") <= DAILY_CLICKS).alias("clicks"), F.count_if(F.col("click") > DAILY_CLICKS).alias("blocked"))
 

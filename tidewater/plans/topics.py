@@ -14,7 +14,7 @@ from tidewater.operators.combine import union_all
 from tidewater.session import scratch_path
 from tidewater.sinks.history import KeyHistory
 from tidewater.sources import read_table, read_table_stream
-from tidewater.sources.topics import csv_readings, json_readings, quarantine, valid
+from tidewater.sources.topics import DECIMAL_PATTERN, INTEGER_PATTERN, csv_readings, json_readings, quarantine, valid
 
 __all__ = ["topic_key_history", "topic_json_sensors", "topic_csv_sensors", "topic_json_filter_sensor", "topic_csv_to_json_topic",
            "topic_sql_tumble_event", "topic_sql_tumble_clock", "unified_sensor_readings",
@@ -75,8 +75,23 @@ def csv_to_json_messages(spark: SparkSession, msgs: DataFrame, from_id: str = CS
 
 
 def topic_csv_to_json_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SQL job from CSV topic to JSON messages."""
-    return csv_to_json_messages(spark, messages(spark, base_dir))
+    """Run the SQL job from CSV topic to JSON messages over the topic as a stream, and read its output topic."""
+    folder = scratch_path(spark, "json-topic")
+    run_csv_to_json_job(spark, read_table_stream(spark, base_dir, "topic_messages"), f"{folder}/out", f"{folder}/bad", f"{folder}/progress")
+    return (spark.read.schema("partition int, offset bigint, value string").parquet(f"{folder}/out")
+            .select("partition", "offset", F.col("value").alias("out_value")))
+
+
+def csv_to_json_statements(source_path: str, sink_path: str, sink: str = "json_output", from_id: str = CSV_EXPORT_FROM_ID) -> list[str]:
+    """The CSV-to-JSON job as three SQL statements: declare the topic, declare the output as table ``sink``, insert."""
+    return [f"""
+        CREATE OR REPLACE TEMPORARY VIEW csv_topic USING parquet OPTIONS (path '{source_path}')""", f"""
+        CREATE TABLE {sink} (value STRING) USING text LOCATION '{sink_path}'""", f"""
+        INSERT INTO {sink}
+        SELECT to_json(named_struct('id', part[0], 'ts', try_cast(part[1] AS BIGINT), 'vc', CAST(part[2] AS DOUBLE)))
+        FROM (SELECT split(value, ',', -1) AS part FROM csv_topic WHERE topic = 'sensor_csv' AND value IS NOT NULL)
+        WHERE size(part) = 3 AND part[0] >= '{from_id}' AND part[0] <> '' AND try_cast(part[1] AS BIGINT) IS NOT NULL
+          AND part[1] RLIKE r'{INTEGER_PATTERN}' AND part[2] RLIKE r'{DECIMAL_PATTERN}'"""]
 
 
 def tumble_sql(spark: SparkSession, msgs: DataFrame, time_col: str, delay: str = "5 seconds") -> DataFrame:
@@ -252,7 +267,7 @@ def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir
     """Continuous SQL insert job: CSV topic in, JSON messages out.
 
     ``out_dir`` gets the messages with the column ``value`` that
-    ``sinks.stores.write_topic`` sends, ``bad_dir`` the topic, partition and
+    ``sinks.stores.write_topic`` sends and the place of their source, ``bad_dir`` the topic, partition and
     offset of those that do not parse.  Each micro-batch is written under its
     number, so a restart neither loses nor repeats a message.
     """
@@ -261,7 +276,7 @@ def run_csv_to_json_job(spark: SparkSession, messages_stream: DataFrame, out_dir
     def handle(batch: DataFrame, number: int) -> None:
         batch = batch.persist()
         session = batch.sparkSession
-        (csv_to_json_messages(session, batch).select(F.col("out_value").alias("value"))
+        (csv_to_json_messages(session, batch).select("partition", "offset", F.col("out_value").alias("value"))
          .write.mode("overwrite").parquet(f"{out_dir}/batch={number}"))
         quarantine(csv_readings(batch)).write.mode("overwrite").parquet(f"{bad_dir}/batch={number}")
         batch.unpersist()

@@ -1,21 +1,14 @@
 """User-written sinks: an object opened once per partition, fed the
 partition's rows as Arrow record batches, and closed at the end (also on
-failure).
-
-``RecordingSink`` is a ready-made sink that writes what it receives to one
-Parquet file per partition attempt in a shared folder; reading the folder
-back and removing duplicates by a key gives the target's final content, even
-when Spark retried a task.
+failure).  Stores that can hold rows back until a job is complete are better
+served by ``sinks.staged``, which delivers exactly once.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -62,44 +55,3 @@ def write_with(df: DataFrame, factory: Callable[[], PartitionSink]) -> int:
 
     total = df.mapInArrow(run, "rows long").agg(F.sum("rows")).first()[0]
     return int(total or 0)
-
-
-def mounted_path(uri: str) -> str:
-    """The POSIX path of a ``file:`` URI (or of a plain path)."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        raise ValueError(f"RecordingSink needs a folder mounted on every executor, got {uri!r}")
-    return uri
-
-
-class RecordingSink(PartitionSink):
-    """Writes received batches to one new Parquet file per partition attempt
-    in ``folder`` (a shared file system mounted on every executor).
-
-    A file gets its final name once it is complete.  Until then its name starts
-    with an underscore, which readers skip, so a killed or failed task leaves
-    nothing that they see.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = mounted_path(folder)
-        self.writer = None
-
-    def open(self, partition_id: int) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        self.name = f"part-{partition_id:05d}-{uuid.uuid4().hex}.parquet"
-
-    def write(self, batch: pa.RecordBatch) -> None:
-        if self.writer is None:
-            self.writer = pq.ParquetWriter(os.path.join(self.folder, f"_{self.name}"), batch.schema)
-        self.writer.write_batch(batch)
-
-    def close(self, error: BaseException | None) -> None:
-        if self.writer is not None:
-            self.writer.close()
-            self.writer = None
-            if error is None:
-                os.rename(os.path.join(self.folder, f"_{self.name}"), os.path.join(self.folder, self.name))
