@@ -49,7 +49,7 @@ class SplitOptions:
     skipping the sample; ``sample_fraction`` sizes the sample otherwise.
     """
     sample_fraction: float = 0.01
-    hot_share: float | None = None      # keys with a larger share of the rows are split; None: a partition's fair share
+    hot_share: float | None = None      # keys with a larger share of the rows are split; None: twice a partition's fair share
     pieces_per_partition: int = 4
     hot_keys: list[tuple] | None = None
     seed: int = 7
@@ -110,7 +110,7 @@ def _hot_rows(spark, df, keys, sample, parts, opts) -> DataFrame | None:
         for k in keys[1:]:
             not_null = not_null & F.col(k).isNotNull()
         counts = sample.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-        threshold = max(2, math.ceil((opts.hot_share or max(1 / parts, LEAST_HOT_SHARE)) * total))
+        threshold = max(2, math.ceil((opts.hot_share or max(2 / parts, LEAST_HOT_SHARE)) * total))
         top = counts.where(F.col("_n") >= threshold).collect()
         if not top:
             return None

@@ -23,10 +23,6 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
-def _kind(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}", "variant"))
-
-
 def parse_json_reading(value: Column) -> Column:
     """Struct ``(id, ts, vc, ok)`` from a JSON object text.
 
@@ -35,7 +31,8 @@ def parse_json_reading(value: Column) -> Column:
     matter.  Invalid text (truncated, duplicate keys, wrong types) gives
     ``ok = false`` and null fields.
     """
-    return reading_from_variant(parse_alone(value))
+    pair = parse_alone(value)
+    return _checked(_is_alone(pair), *(F.try_variant_get(pair, f"$[0].{name}", "variant") for name in ("id", "ts", "vc")))
 
 
 def parse_alone(value: Column) -> Column:
@@ -47,20 +44,17 @@ def parse_alone(value: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
 
 
-def reading_from_variant(pair: Column) -> Column:
-    """``parse_json_reading`` on the result of ``parse_alone``."""
-    v = F.try_variant_get(pair, "$[0]", "variant")
-    alone = (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    id_ok = (_kind(v, "id") == "STRING") & (F.try_variant_get(v, "$.id", "string") != "")
-    ts_ok = _kind(v, "ts").isin(*INT_TYPES)
-    vc_kind = _kind(v, "vc")
-    vc_ok = vc_kind.isin(*INT_TYPES, "DOUBLE", "FLOAT") | vc_kind.startswith("DECIMAL")
-    ok = F.coalesce(alone & F.schema_of_variant(v).startswith("OBJECT") & id_ok & ts_ok & vc_ok, F.lit(False))
-    return F.struct(
-        F.when(ok, F.try_variant_get(v, "$.id", "string")).alias("id"),
-        F.when(ok, F.try_variant_get(v, "$.ts", "bigint")).alias("ts"),
-        F.when(ok, F.try_variant_get(v, "$.vc", "double")).alias("vc"),
-        ok.alias("ok"))
+def _is_alone(pair: Column) -> Column:
+    return (F.try_variant_get(pair, "$[1]", "string") == "0") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+
+
+def _checked(alone: Column, sensor: Column, ts: Column, vc: Column) -> Column:
+    """The reading of three variants, which are null where the message's value has no such field or is no object."""
+    vc_kind = F.schema_of_variant(vc)
+    ok = F.coalesce(alone & (F.schema_of_variant(sensor) == "STRING") & (sensor.cast("string") != "") & F.schema_of_variant(ts).isin(*INT_TYPES)
+                    & (vc_kind.isin(*INT_TYPES, "DOUBLE", "FLOAT") | vc_kind.startswith("DECIMAL")), F.lit(False))
+    return F.struct(F.when(ok, sensor.cast("string")).alias("id"), F.when(ok, F.try_variant_get(ts, "$", "bigint")).alias("ts"),
+                    F.when(ok, F.try_variant_get(vc, "$", "double")).alias("vc"), ok.alias("ok"))
 
 
 def parse_csv_reading(value: Column, sep: str = ",") -> Column:
@@ -82,16 +76,18 @@ def parse_csv_reading(value: Column, sep: str = ",") -> Column:
         ok.alias("ok"))
 
 
-def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, most: int, pre=None) -> DataFrame:
-    """Typed readings; a valid ``ts`` beyond ``most`` has no instant, and its ``rt`` is null."""
+def _values(messages: DataFrame, topic: str) -> DataFrame:
     rows = messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-    rows = rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"),
-                       (pre if pre is not None else F.col("value")).alias("parsed_value"))
+    return rows.select("topic", "partition", "offset", F.col("ts").alias("broker_ts"), "value")
+
+
+def _readings(rows: DataFrame, reading: Column, ts_to_instant, most: int) -> DataFrame:
+    """Typed readings; a valid ``ts`` beyond ``most`` has no instant, and its ``rt`` is null."""
     # The checks come out of a one-element generator, so later filters on
     # the fields stay above it: each message is parsed and checked once,
     # instead of once per predicate pushed down into the scan.
     out = rows.select("topic", "partition", "offset", "broker_ts",
-                      F.inline(F.array(parsed(F.col("parsed_value")))))
+                      F.inline(F.array(reading)))
     return out.select(
         "topic", "partition", "offset", "broker_ts", "id", "ts", "vc",
         F.when(F.col("ok") & (F.abs(F.col("ts")) <= most), ts_to_instant(F.col("ts"))).alias("rt"),
@@ -100,12 +96,16 @@ def _readings(messages: DataFrame, topic: str, parsed, ts_to_instant, most: int,
 
 def json_readings(messages: DataFrame, topic: str = "sensor_json") -> DataFrame:
     """Typed readings of a JSON topic; ``ts`` in epoch ms, ``rt`` its instant."""
-    return _readings(messages, topic, reading_from_variant, F.timestamp_millis, MAX_MICROS // 10 ** 3, pre=parse_alone(F.col("value")))
+    # One step each, so that a message is parsed once and each field taken out of it once.
+    place = ["topic", "partition", "offset", "broker_ts"]
+    pairs = _values(messages, topic).select(*place, parse_alone(F.col("value")).alias("pair"))
+    fields = pairs.select(*place, _is_alone(F.col("pair")).alias("alone"), *(F.try_variant_get("pair", f"$[0].{name}", "variant").alias(f"{name}_field") for name in ("id", "ts", "vc")))
+    return _readings(fields, _checked(*(F.col(name) for name in ("alone", "id_field", "ts_field", "vc_field"))), F.timestamp_millis, MAX_MICROS // 10 ** 3)
 
 
 def csv_readings(messages: DataFrame, topic: str = "sensor_csv") -> DataFrame:
     """Typed readings of a CSV topic; ``ts`` in epoch seconds, ``rt`` its instant."""
-    return _readings(messages, topic, parse_csv_reading, F.timestamp_seconds, MAX_MICROS // 10 ** 6)
+    return _readings(_values(messages, topic), parse_csv_reading(F.col("value")), F.timestamp_seconds, MAX_MICROS // 10 ** 6)
 
 
 def valid(readings: DataFrame) -> DataFrame:
