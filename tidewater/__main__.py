@@ -15,7 +15,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ["traffic", "marketing", "ads", "sensors", "sensor_tables", "logins", "orders", "files",
-                "topics", "custom"]
+                "topics", "custom", "shop_log", "sensor_levels", "visits"]
 
 
 def catalog() -> dict:
