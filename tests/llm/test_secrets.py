@@ -69,3 +69,14 @@ def test_dictionary_is_the_same_for_any_partitioning(spark):
 def test_dictionary_coverage(spark, value, share):
     docs = spark.createDataFrame([(i, "release window") for i in range(9)], "doc_id long, text string").coalesce(1)
     assert secrets.coverage(pa.array(["xq", value, None]), secrets.dictionary(docs)).tolist() == [0.0, share, 0.0]
+
+
+def test_long_values_and_empty_tables(spark):
+    # A secret made up for the test, longer than usual, and one in a long text without spaces.
+    long = "".join(chr(97 + i * 7 % 26) + str(i % 10) for i in range(3000))
+    assert (10, 6000, long, ["password"]) in secrets.candidates(f'password="{long}"')
+    assert (6, 6000, long) in [row[:3] for row in secrets.candidates(f"token={long} and more")]
+    docs = spark.createDataFrame([(1, "password=hunter22x", "a")], "doc_id long, text string, source string")
+    labelled = spark.createDataFrame([], "path string, value string, before array<string>, secret int")
+    assert [tuple(row)[-2:] for row in secrets.find_secrets(docs, labelled).collect()] == [(0.5, True)]
+    assert secrets.find_secrets(docs.limit(0), labelled).count() == 0

@@ -40,8 +40,9 @@ SECRET = re.compile(r"[A-Za-z0-9+/=_.~-]{%d,}" % LEAST_LENGTH)
 # Words that announce a secret, also as part of a name such as db_password, with what stands between them and the value.
 TELLING = "passw(?:or)?d|passphrase|passcode|pwd|secret|token|key|credential"
 TOLD = re.compile(rf"""(?i:{TELLING})s?(?![a-z])[\w-]{{0,40}}+["'`]?(?:\s*+(?::=|=>|[:=>])\s*+|\s++(?:(?:is|was)\s++)?)""")
-# A value in quotes, or up to white space, a closing tag or the next name=value.
-VALUE = re.compile(r"""(["'`])(?P<quoted>(?:(?!\1)[^\n]){1,4096})\1|["'`]?(?P<plain>(?:(?![;&,][\w.-]{1,40}=|</)\S){1,4096})""")
+# A value is in quotes, or goes up to white space, a closing tag or the next name=value.
+QUOTED = re.compile(r"""(["'`])(?P<quoted>(?:(?!\1)[^\n])++)\1""")
+STOP = re.compile(r"\s|[;&,][\w.-]{1,40}=|</|\Z")
 FINDING = "start long, length long, value string, before array<string>"
 KINDS = ("lower", "upper", "digit", "other")
 
@@ -61,11 +62,17 @@ def candidates(text: str) -> list[tuple[int, int, str, list[str]]]:
         if len(value) < LEAST_LENGTH or not (digits and (upper or lower) or upper and lower and re.search("[a-z][A-Z]", value)):
             continue
         places.add((match.start() + match[0].rindex(value), value))
+    stop = -1
     for told in TOLD.finditer(text):
-        if match := VALUE.match(text, told.end()):
-            value = match["quoted"] or match["plain"].rstrip(""".,;:"'`)]}>""")
-            if value:
-                places.add((match.start("quoted" if match["quoted"] else "plain"), value))
+        start = told.end()
+        if match := QUOTED.match(text, start):
+            places.add((match.start("quoted"), match["quoted"]))
+            continue
+        start += text[start:start + 1] in ("'", '"', "`")
+        if stop < start:  # else the place found for an earlier value ends this one too
+            stop = STOP.search(text, start).start()
+        if value := text[start:stop].rstrip(""".,;:"'`)]}>"""):
+            places.add((start, value))
     found = []
     for start, value in sorted(places):
         before = re.findall(r"[^\W\d_]+", text[max(0, start - 80):start].lower())[::-1][:NEIGHBOURS]
@@ -163,10 +170,13 @@ def find_secrets(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
 
     ``start`` and ``length`` are in code points.  ``score`` is the forest's
     probability that the finding is real, ``secret`` whether it is at least one
-    half.  Null texts have no candidates; a null path is empty.
+    half.  Null texts have no candidates; a null path is empty.  Without
+    labelled findings, every candidate scores one half.
     """
     known = dictionary(docs, text_col)
     found = with_features(find_candidates(docs, id_col, text_col, path_col), known)
+    if labelled.where("secret is not null and value is not null").isEmpty():
+        return found.select(id_col, "start", "length", "value", F.lit(0.5).alias("score"), F.lit(True).alias("secret"))
     score = vector_to_array("probability")[1]
     return (train(labelled, known).transform(found).withColumn("score", score)
             .select(id_col, "start", "length", "value", "score", (F.col("score") >= 0.5).alias("secret")))
