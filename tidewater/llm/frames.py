@@ -34,8 +34,11 @@ def join_checked(left: DataFrame, right: DataFrame, on: list[str], how: str, row
     return left.join(F.broadcast(right) if fits else right, on, how)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 * 1024 * 1024) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that the texts of a piece hold about ``max_bytes``; a longer text stands alone."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 2 * 1024 * 1024) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that the texts of a piece hold about ``max_bytes``; a longer text stands alone.
+
+    Memory that is free after a batch goes back to the system, since Spark uses a Python worker for many stages.
+    """
     for batch in batches:
         start, held = 0, 0
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
@@ -46,3 +49,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 *
             held += size
         if start < len(sizes):
             yield batch.slice(start)
+        del batch, sizes
+        pa.default_memory_pool().release_unused()

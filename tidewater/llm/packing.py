@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = _encoding(ranks), {}
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4 * 1024 * 1024):
             ids, first = encode(batch.column("text"), encoding, known)
             rows = []
             for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):

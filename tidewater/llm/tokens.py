@@ -21,8 +21,8 @@ from tidewater.llm.words import Runs, Texts, lines, mix, windows, words
 # The order by count covers this many of the most frequent tokens.  The order only steers how much work
 # a join does, never its result, and the bound keeps the table small enough for every task.
 COMMON_TOKENS = 50_000
-# A token joins the count if one piece of a batch holds it this often.
-LEAST_IN_PIECE = 4
+# A token joins the count if one piece of a batch, of about so many bytes, holds it this often.
+LEAST_IN_PIECE, PIECE_BYTES = 4, 4 * 1024 * 1024
 
 _COMMON = 1 << 62
 _LOW_BITS = (1 << 20) - 1
@@ -140,7 +140,7 @@ def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = Fal
     does not depend on how the texts are partitioned.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches, "text"):
+        for piece in slices(batches, "text", PIECE_BYTES):
             texts = lower_ascii(Texts.of(piece.column("text")))
             found = words(texts)
             first = np.searchsorted(found.starts, np.append(lines(texts).starts, len(texts.data))) if by_line else found.first
