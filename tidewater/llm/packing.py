@@ -36,7 +36,7 @@ END = 0
 # Documents of one length are numbered in groups of about this many.
 GROUP_ROWS = 1_000_000
 # So many words keep their tokens from one batch of texts to the next.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 50_000
 
 
 @lru_cache(maxsize=2)
@@ -98,7 +98,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, id_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = _encoding(ranks), {}
-        for batch in slices(batches, "text", 4 * 1024 * 1024):
+        for batch in slices(batches, "text", 1024 * 1024):
             ids, first = encode(batch.column("text"), encoding, known)
             rows = []
             for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
