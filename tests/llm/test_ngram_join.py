@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from tidewater.llm import ngram_join, tiles
 from tidewater.llm.components import components
@@ -16,7 +17,7 @@ def shingles(text, size):
 
 
 def brute(rows, size, percent):
-    """Smallest reachable id of each row, by comparing all pairs."""
+    """Smallest reachable id and number of links of each row, by comparing all pairs."""
     sets = [shingles(text, size) for _, text in rows]
     label = {doc: doc for doc, _ in rows}
     changed = True
@@ -28,7 +29,8 @@ def brute(rows, size, percent):
             low = min(label[a], label[b])
             changed |= label[a] != low or label[b] != low
             label[a] = label[b] = low
-    return [(doc, len(s), label[doc]) for (doc, _), s in zip(rows, sets)]
+    count = Counter(doc for link in links for doc in link)
+    return [(doc, len(s), label[doc], count[doc]) for (doc, _), s in zip(rows, sets)]
 
 
 def corpus():
@@ -63,14 +65,16 @@ def test_repeated_rows_change_no_component(spark):
     rows = corpus()
     frame = spark.createDataFrame(rows, "doc_id long, text string")
     got = ngram_join.near_duplicates(frame.unionAll(frame))
-    assert sorted(map(tuple, got.collect())) == sorted(brute(rows, 5, 80) * 2)
+    # A row also links with its own copy.
+    want = [(doc, size, component, 2 * links + (size > 0)) for doc, size, component, links in brute(rows, 5, 80)]
+    assert sorted(map(tuple, got.collect())) == sorted(want * 2)
 
 
 def test_odd_rows(spark):
     frame = spark.createDataFrame([(None, "a b c d e f", 1), (4, "a b c d e f", 1), (4, "a b c d e f", 1), (9, "A b c d e f", 2), (5, None, 0)],
                                   "doc_id long, text string, n long")
     got = sorted(map(str, map(tuple, ngram_join.near_duplicates(frame).collect())))
-    assert got == ["(4, 2, 4)", "(4, 2, 4)", "(5, 0, 5)", "(9, 2, 4)", "(None, 2, None)"]
+    assert got == ["(4, 2, 4, 2)", "(4, 2, 4, 2)", "(5, 0, 5, 0)", "(9, 2, 4, 2)", "(None, 2, None, 0)"]
     assert ngram_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.frames import join_checked, saved, slices
 from tidewater.llm.tiles import fitting_pairs, map_tiles, tiled
-from tidewater.llm.tokens import common_tokens, line_sets, meeting_rows
+from tidewater.llm.tokens import line_sets, meeting_rows, token_rarity
 
 BLOCK = 512
 NGRAM = 5
@@ -65,16 +65,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines of all documents are ordered by document id and place.  A line
     matches another when the Jaccard similarity of their token sets is at
     least ``percent`` / 100 (A-Z in lower case).  Lines of fewer than
-    ``min_words`` words never match: short ones recur by chance.  Documents
+    five words match only equal lines, and lines of fewer than ``min_words``
+    words none, so blank lines stay.  Documents
     without such lines have no row.  Rows without an id are left out.  Of
     rows that repeat an id and a text, all keep the first place's line.
     """
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    common = common_tokens(F.col("text"), source, NGRAM, by_line=True)
+    rarity = token_rarity(F.col("text"), source, NGRAM, by_line=True)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            lines, counts, found = line_sets(piece.column("text"), NGRAM, common)
+            lines, counts, found = line_sets(piece.column("text"), NGRAM, rarity)
             keep = np.flatnonzero(counts >= min_words)
             owner = lines.owners()
             numbers = (np.arange(len(owner)) - lines.first[:-1][owner])[keep].astype(np.int32)
@@ -115,7 +116,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text"):
-            numbers, _, found = line_sets(piece.column("text"), NGRAM, common)
+            numbers, _, found = line_sets(piece.column("text"), NGRAM, rarity)
             lists = piece.column("wanted")
             owner, lines = np.repeat(np.arange(len(piece)), pc.list_value_length(lists)), lists.flatten().to_numpy()
             at = numbers.first[:-1][owner] + lines

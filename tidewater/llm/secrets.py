@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidewater.llm.frames import saved, slices
-from tidewater.llm.tokens import common_tokens, lower_ascii
+from tidewater.llm.tokens import common_words, lower_ascii
 from tidewater.llm.words import Texts, run_hashes, windows, words
 from tidewater.session import shuffle_partitions
 
@@ -105,7 +105,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def dictionary(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """The corpus's most frequent words as sorted tokens, counted over all texts."""
-    return np.sort(common_tokens(F.col(text_col), docs, 1, least=1))
+    return np.sort(common_words(F.col(text_col), docs))
 
 
 def coverage(values: pa.Array, known: np.ndarray) -> np.ndarray:

@@ -1,9 +1,11 @@
 """Word n-gram sets of texts or lines, ordered from rare to common tokens for prefix filters.
 
-A token is the 62-bit hash of ``size`` consecutive words; fewer words make one
-token together.  Tokens are numbered so that their natural order is the order
-by rarity: tokens that many texts share come last, by growing count, and all
-others come before them in hash order.
+A token is a hash of ``size`` consecutive words; fewer words make one token
+together.  Tokens are numbered so that their natural order is an order by
+rarity: tokens that many texts share come last, by growing count.  For all
+others, counts would be as many as the corpus has words, so they are ordered
+by how frequent their words are.  Windows of rare words hardly ever recur by
+chance, in a corpus of any size.
 """
 
 from __future__ import annotations
@@ -18,16 +20,25 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tidewater.llm.frames import join_checked, saved, slices
 from tidewater.llm.words import Runs, Texts, lines, mix, windows, words
 
-# The order by count covers this many of the most frequent tokens.  The order only steers how much work
-# a join does, never its result, and the bound keeps the table small enough for every task.
+# The order by count covers this many of the most frequent tokens, and as many words.  The order only steers how
+# much work a join does, never its result, and the bound keeps the tables small enough for every task.
 COMMON_TOKENS = 50_000
 # A token joins the count if one piece of a batch, of about so many bytes, holds it this often.
 LEAST_IN_PIECE, PIECE_BYTES = 4, 4 * 1024 * 1024
 
-_COMMON = 1 << 62
+# From the highest bit: common or not; a common token's rank, or another's level; bits of the hash.
+_COMMON, _RANK_AT, _LEVEL_AT, _MAX_LEVEL = 1 << 62, 45, 56, 63
 _LOW_BITS = (1 << 20) - 1
 
 
+@dataclass
+class Rarity:
+    """What orders tokens: the common ones, rarest first, and a level for each slot of hashed words, 0 for rare words."""
+
+    common: np.ndarray
+    levels: np.ndarray
+
+
 @dataclass
 class TokenSets:
     """Distinct tokens of each text or line, ascending: ``tokens[first[i]:first[i + 1]]``."""
@@ -77,11 +88,15 @@ class TokenSets:
         return pa.array([self.tokens[a:b].tobytes() for a, b in zip(self.first[:-1][rows], self.first[1:][rows])], pa.binary())
 
 
-def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, common: np.ndarray) -> TokenSets:
-    """Sets of ``size``-word tokens of the word runs ``first[i]:first[i + 1]``; ``common`` lists common tokens, rarest first."""
-    counts = np.diff(first)
+def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, rarity: Rarity) -> TokenSets:
+    """Sets of ``size``-word tokens of the word runs ``first[i]:first[i + 1]``."""
+    counts, common = np.diff(first), rarity.common
     grams, begin = windows(hashes, first, size)
     owner = np.repeat(np.arange(len(counts)), np.diff(begin))
+    single = (windows(hashes, np.array([0, len(hashes)]), 1)[0] >> np.uint64(2)).astype(np.int64)
+    sums = np.concatenate([[0], np.cumsum(rarity.levels[single & _LOW_BITS], dtype=np.int64)])
+    at = np.arange(len(grams)) + (first[:-1] - begin[:-1])[owner]
+    levels = np.minimum(sums[at + size] - sums[at], _MAX_LEVEL)
     for words_left in range(1, size):
         short = np.flatnonzero(counts == words_left)
         if len(short):
@@ -89,16 +104,18 @@ def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, common: np.ndar
             at = (first[:-1][short][:, None] + np.arange(words_left)).ravel()
             grams = np.concatenate([grams, windows(hashes[at], ends, words_left)[0]])
             owner = np.concatenate([owner, short])
-    tokens = (grams >> np.uint64(2)).astype(np.int64)
+    hashed = (grams >> np.uint64(2)).astype(np.int64)
+    tokens = hashed & ((1 << _LEVEL_AT) - 1)
+    tokens[:len(levels)] |= levels << _LEVEL_AT
     if len(common):
         # The lowest bits rule out nearly all tokens that are not common, so few are searched for.
         maybe = np.zeros(_LOW_BITS + 1, dtype=bool)
         maybe[common & _LOW_BITS] = True
-        at = np.flatnonzero(maybe[tokens & _LOW_BITS])
+        at = np.flatnonzero(maybe[hashed & _LOW_BITS])
         ranks = np.argsort(common)
-        near = np.minimum(np.searchsorted(common, tokens[at], sorter=ranks), len(common) - 1)
-        hit = common[ranks[near]] == tokens[at]
-        tokens[at[hit]] = _COMMON + ranks[near[hit]]
+        near = np.minimum(np.searchsorted(common, hashed[at], sorter=ranks), len(common) - 1)
+        hit = common[ranks[near]] == hashed[at]
+        tokens[at[hit]] = _COMMON | ranks[near[hit]] << _RANK_AT | hashed[at[hit]] & ((1 << _RANK_AT) - 1)
     # One sort by owner and the upper bits of the token is right but for rare ties.
     if len(counts) < 1 << 19:
         order = np.argsort(owner << 44 | tokens >> 19)
@@ -116,43 +133,64 @@ def lower_ascii(texts: Texts) -> Texts:
     return Texts(texts.data | upper.view(np.uint8) << 5, texts.starts, texts.ends)
 
 
-def text_sets(column: pa.Array, size: int, common: np.ndarray) -> TokenSets:
+def text_sets(column: pa.Array, size: int, rarity: Rarity) -> TokenSets:
     """The token set of each text, A-Z in lower case."""
     texts = lower_ascii(Texts.of(column))
     found = words(texts)
-    return token_sets(found.hashes(texts), found.first, size, common)
+    return token_sets(found.hashes(texts), found.first, size, rarity)
 
 
-def line_sets(column: pa.Array, size: int, common: np.ndarray) -> tuple[Runs, np.ndarray, TokenSets]:
+def line_sets(column: pa.Array, size: int, rarity: Rarity) -> tuple[Runs, np.ndarray, TokenSets]:
     """The lines of each text, each line's number of words, and its token set."""
     texts = lower_ascii(Texts.of(column))
     rows, found = lines(texts), words(texts)
     first = np.searchsorted(found.starts, np.concatenate([rows.starts, rows.ends[-1:]]))
-    return rows, np.diff(first), token_sets(found.hashes(texts), first, size, common)
+    return rows, np.diff(first), token_sets(found.hashes(texts), first, size, rarity)
 
 
-def common_tokens(texts: Column, docs: DataFrame, size: int, by_line: bool = False, least: int = LEAST_IN_PIECE) -> np.ndarray:
-    """The most frequent tokens of all texts (or lines), rarest first, at most ``COMMON_TOKENS`` of them.
+def token_counts(texts: Column, docs: DataFrame, sizes: tuple[int, ...], by_line: bool, least: int) -> DataFrame:
+    """``size, token, times``: how often windows of each of the ``sizes`` occur in all texts (or lines).
 
-    Every text is read.  Tokens are counted per piece of a batch, those with
-    fewer than ``least`` dropped there, and the counts added up before the
-    bounded list is taken.  With ``least`` 1 the counts are exact, so the list
-    does not depend on how the texts are partitioned.
+    Every text is read.  Windows are counted per piece of a batch, those with
+    fewer than ``least`` dropped there, and the counts added up.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in slices(batches, "text", PIECE_BYTES):
             texts = lower_ascii(Texts.of(piece.column("text")))
             found = words(texts)
             first = np.searchsorted(found.starts, np.append(lines(texts).starts, len(texts.data))) if by_line else found.first
-            grams = windows(found.hashes(texts), first, size)[0]
-            tokens, counts = np.unique((grams >> np.uint64(2)).astype(np.int64), return_counts=True)
-            often = counts >= least
-            yield pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(counts[often])], ["token", "times"])
-
-    counted = (docs.select(texts.cast("string").alias("text")).mapInArrow(run, "token long, times long")
-               .groupBy("token").agg(F.sum("times").alias("times"))
-               .orderBy(F.desc("times"), "token").limit(COMMON_TOKENS).select("token").toPandas())
-    return counted["token"].to_numpy(np.int64)[::-1].copy()
+            hashes = found.hashes(texts)
+            for size in sizes:
+                tokens, counts = np.unique((windows(hashes, first, size)[0] >> np.uint64(2)).astype(np.int64), return_counts=True)
+                often = counts >= least
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(np.count_nonzero(often), size, np.int32)), pa.array(tokens[often]),
+                                                  pa.array(counts[often])], ["size", "token", "times"])
+
+    return (docs.select(texts.cast("string").alias("text")).mapInArrow(run, "size int, token long, times long")
+            .groupBy("size", "token").agg(F.sum("times").alias("times")))
+
+
+def _most_frequent(counts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``COMMON_TOKENS`` tokens and their counts, rarest first."""
+    top = counts.where(F.col("size") == size).orderBy(F.desc("times"), "token").limit(COMMON_TOKENS).select("token", "times").toPandas()[::-1]
+    return top["token"].to_numpy(np.int64).copy(), top["times"].to_numpy(np.int64).copy()
+
+
+def common_words(texts: Column, docs: DataFrame) -> np.ndarray:
+    """The hashes of the most frequent words of all texts, rarest first; the same however the texts are partitioned."""
+    return _most_frequent(token_counts(texts, docs, (1,), False, 1), 1)[0]
+
+
+def token_rarity(texts: Column, docs: DataFrame, size: int, by_line: bool = False) -> Rarity:
+    """The order by rarity of the ``size``-word tokens of all texts (or lines)."""
+    counts = saved(token_counts(texts, docs, tuple({1, size}), by_line, LEAST_IN_PIECE), "token-counts")
+    hashes, times = _most_frequent(counts, 1)
+    levels = np.zeros(_LOW_BITS + 1, dtype=np.uint8)
+    if len(times):
+        # A level is a doubling of the count.
+        level = np.minimum(1 + np.log2(times / times[0]), _MAX_LEVEL // size).astype(np.uint8)
+        np.maximum.at(levels, hashes & _LOW_BITS, level)
+    return Rarity(_most_frequent(counts, size)[0], levels)
 
 
 def meeting_rows(index: DataFrame, row_key: str, percent: int, block: int) -> DataFrame:
