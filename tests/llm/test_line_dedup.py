@@ -6,7 +6,7 @@ from tests.llm.test_ngram_join import WORD, shingles
 from tidewater.llm import line_dedup
 
 
-def brute(rows, percent=80, min_words=5):
+def brute(rows, percent=80, min_words=1):
     """Line numbers per document that match any earlier line, by comparing all pairs."""
     lines = [(doc, i, shingles(line, 5)) for doc, text in sorted(rows) for i, line in enumerate((text or "").split("\n"))
              if len(WORD.findall(line)) >= min_words]

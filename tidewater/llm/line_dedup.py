@@ -59,7 +59,7 @@ def _blocks_meet(tile: pa.Table) -> bool:
     return tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 5) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """``<id>, lines``: the numbers (from 0) of each document's lines that match an earlier line.
 
     Lines of all documents are ordered by document id and place.  A line
