@@ -20,8 +20,11 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of the corpus; documents keep their rows."""
-    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs))
+    """Remove lines that repeat an earlier line of the corpus; documents keep their rows.
+
+    Lines under five words stay: headings and short replies recur in sound texts.
+    """
+    return line_dedup.without_lines(docs, line_dedup.repeated_lines(docs, min_words=5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
