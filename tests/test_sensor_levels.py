@@ -112,6 +112,16 @@ def test_strict_pattern_job_across_restarts(spark, sf_small, tmp_path):
     _same(got.where("id <> 'new'").select("id", "seq1", "seq2", "seq3", "ts1", "ts3"), levels.sensor_pattern_strict_stream(spark, sf_small))
 
 
+def test_strict_pattern_on_a_session_with_default_settings(spark, tmp_path):
+    """Spark's default state store can't hold the job's state, so the library picks one that can."""
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    # Readings made up for the test.
+    rows = [(1, "a", 10, 31), (2, "a", 12, 33), (3, "a", 11, 32), (4, "b", 11, 40), (5, "b", 12, None), (6, "a", 13, 30)]
+    plain.createDataFrame([(*row, None) for row in rows], SENSOR_READINGS).write.parquet(f"{tmp_path}/sensor_readings.parquet")
+    assert [tuple(row) for row in levels.sensor_pattern_strict_stream(plain, str(tmp_path)).collect()] == [("a", 1, 3, 2, 10, 12)]
+
+
 def test_changelogs_replay_to_the_table(spark, sf_small):
     readings = read_table(spark, sf_small, "sensor_readings")
     counted = readings.select("seq", "id", F.lit(1).cast("long").alias("n"), F.coalesce(F.col("vc").cast("long"), F.lit(0)).alias("vc_sum"))

@@ -46,6 +46,13 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def ensure_state_store(spark: SparkSession) -> None:
+    """Replace Spark's default state store, which can't hold several states per key; another choice is kept."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(setting).endswith(".HDFSBackedStateStoreProvider"):
+        spark.conf.set(setting, DEFAULT_CONF[setting])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 

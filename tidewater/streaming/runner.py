@@ -10,6 +10,10 @@ what landed since, so a stop and restart neither loses nor repeats rows
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from tidewater.session import ensure_state_store
 
 
 def run_available(stream: DataFrame, sink_dir: str, checkpoint: str, fmt: str = "parquet",
@@ -35,6 +39,12 @@ def run_available_batches(stream: DataFrame, handle, checkpoint: str, output_mod
         raise query.exception()
 
 
+def process_with_state(stream: DataFrame, keys: list[str], processor: StatefulProcessor, schema: T.StructType | str, time_mode: str = "None") -> DataFrame:
+    """The rows that ``processor`` gives for each key of ``stream``, on any session."""
+    ensure_state_store(stream.sparkSession)
+    return stream.groupBy(*keys).transformWithStateInPandas(processor, schema, "Append", time_mode)
+
+
 def with_ties(delay: str) -> str:
     """A watermark delay that keeps later rows of the largest event time seen: a millisecond more."""
     return f"{delay} 1 millisecond"

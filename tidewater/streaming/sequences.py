@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from tidewater.streaming.runner import with_ties
+from tidewater.streaming.runner import process_with_state, with_ties
 
 Matcher = Callable[[tuple, list, list, int, Callable[[int], None]], tuple[list, list]]
 
@@ -186,7 +186,7 @@ def strict_pattern_stream(stream: DataFrame, keys: list[str], flags: list, out_f
     matcher = strict_matcher(len(flags), [fields.index(n) for n in flag_names],
                              [fields.index(f) for f in out_fields], fields.index("ts"), within)
     proc = EventTimeSequenceProcessor(fields, row_schema, matcher, out_schema.fieldNames())
-    return prepared.groupBy(*keys).transformWithStateInPandas(proc, out_schema, "Append", "EventTime")
+    return process_with_state(prepared, keys, proc, out_schema, "EventTime")
 
 
 ORDER_STATUS_SCHEMA = ("order_id bigint, create_seq bigint, create_ts bigint, status string, "
@@ -202,7 +202,7 @@ def order_status_stream(events: DataFrame, bound: int = 900, delay: str = "15 se
     matcher = next_event_matcher(bound, 2, 0, 1, 3, 4)
     out_cols = ["order_id", "create_seq", "create_ts", "status", "pay_seq", "pay_ts", "tx_id"]
     proc = EventTimeSequenceProcessor(fields, row_schema, matcher, out_cols)
-    return prepared.groupBy("order_id").transformWithStateInPandas(proc, ORDER_STATUS_SCHEMA, "Append", "EventTime")
+    return process_with_state(prepared, ["order_id"], proc, ORDER_STATUS_SCHEMA, "EventTime")
 
 
 def run_order_status_stream(events: DataFrame, matches_dir: str, timeouts_dir: str, checkpoint: str,
