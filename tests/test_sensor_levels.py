@@ -122,6 +122,16 @@ def test_strict_pattern_on_a_session_with_default_settings(spark, tmp_path):
     assert [tuple(row) for row in levels.sensor_pattern_strict_stream(plain, str(tmp_path)).collect()] == [("a", 1, 3, 2, 10, 12)]
 
 
+def test_running_streams_on_a_session_with_default_settings(spark, tmp_path):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    # Readings made up for the test.
+    rows = [(1, "a", 0, 10), (2, "a", 5, 50), (3, "b", 1, 7)]
+    plain.createDataFrame([(*row, None) for row in rows], SENSOR_READINGS).write.parquet(f"{tmp_path}/landing/piece-0")
+    run_available(levels.sensor_daily_rise_stream(_stream(plain, f"{tmp_path}/landing", SENSOR_READINGS)), f"{tmp_path}/rise", f"{tmp_path}/checkpoint")
+    assert {row.seq: row.rise for row in plain.read.parquet(f"{tmp_path}/rise").collect()} == {1: 0, 2: 40, 3: 0}
+
+
 def test_changelogs_replay_to_the_table(spark, sf_small):
     readings = read_table(spark, sf_small, "sensor_readings")
     counted = readings.select("seq", "id", F.lit(1).cast("long").alias("n"), F.coalesce(F.col("vc").cast("long"), F.lit(0)).alias("vc_sum"))

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.operators.folds import OrderedFold
-from tidewater.streaming.runner import with_ties
+from tidewater.streaming.runner import process_with_state, with_ties
 from tidewater.streaming.sequences import state_tuples, wake_at
 
 
@@ -45,7 +45,7 @@ def running_fold_stream(stream: DataFrame, keys: list[str], order: list[str], fo
     """Stream form of ``operators.folds.running_fold``; each key's rows must arrive in order from batch to batch."""
     columns = list(dict.fromkeys([*keys, *stream.columns]))
     schema = T.StructType([stream.schema[c] for c in columns] + _field_types(fold))
-    return stream.groupBy(*keys).transformWithStateInPandas(FoldProcessor(order, fold, columns), schema, "Append", "None")
+    return process_with_state(stream, keys, FoldProcessor(order, fold, columns), schema)
 
 
 class SessionFoldProcessor(StatefulProcessor):
@@ -119,7 +119,7 @@ def session_fold_stream(stream: DataFrame, keys: list[str], ts: str, gap: int, t
     row_schema = ", ".join(f"{name} {stream.schema[name].dataType.simpleString()}" for name in fields)
     schema = T.StructType([stream.schema[k] for k in keys] + _field_types(fold))
     timed = stream.select(*dict.fromkeys([*keys, *fields])).withColumn("event_rt", F.timestamp_millis(ts)).withWatermark("event_rt", with_ties(delay))
-    return timed.groupBy(*keys).transformWithStateInPandas(SessionFoldProcessor(fields, row_schema, fold, gap, schema.fieldNames()), schema, "Append", "EventTime")
+    return process_with_state(timed, keys, SessionFoldProcessor(fields, row_schema, fold, gap, schema.fieldNames()), schema, "EventTime")
 
 
 class FirstSightProcessor(StatefulProcessor):
@@ -150,4 +150,4 @@ class FirstSightProcessor(StatefulProcessor):
 def first_sight_stream(stream: DataFrame, keys: list[str], order: list[str], value: str) -> DataFrame:
     """Rows with ``first`` (no row of the key came before) and ``first_of_value`` (none with this value did)."""
     schema = T.StructType([*stream.schema, T.StructField("first", T.BooleanType()), T.StructField("first_of_value", T.BooleanType())])
-    return stream.groupBy(*keys).transformWithStateInPandas(FirstSightProcessor(order, value, stream.columns), schema, "Append", "None")
+    return process_with_state(stream, keys, FirstSightProcessor(order, value, stream.columns), schema)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tidewater.operators.usercode import KeyedFunction, Timers
-from tidewater.streaming.runner import with_ties
+from tidewater.streaming.runner import process_with_state, with_ties
 from tidewater.streaming.sequences import state_tuples
 
 
@@ -87,4 +87,4 @@ def keyed_process_stream(stream: DataFrame, keys: list[str], fields: list[str],
     prepared = (stream.select(*keys, *[f for f in fields if f not in keys])
                 .withColumn("event_rt", F.timestamp_seconds(time_col)).withWatermark("event_rt", with_ties(delay)))
     proc = KeyedFunctionProcessor(fn, fields, row_schema, time_col, seq_col, schema.fieldNames())
-    return prepared.groupBy(*keys).transformWithStateInPandas(proc, schema, "Append", "EventTime")
+    return process_with_state(prepared, keys, proc, schema, "EventTime")

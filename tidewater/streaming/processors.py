@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
+from tidewater.streaming.runner import process_with_state
 from tidewater.streaming.sequences import state_tuples
 
 RUN_FIELDS = [
@@ -92,8 +93,7 @@ def running_scan(stream: DataFrame, keys: list[str], order: list[str], value: st
     """Every row with ``run_total``, ``run_values`` and ``run_rows`` of its key."""
     columns = list(dict.fromkeys(keys + order + [c for c in stream.columns if c not in keys + order]))
     schema = _schema(stream, columns, RUN_FIELDS)
-    return stream.groupBy(*keys).transformWithStateInPandas(
-        RunningScanProcessor(order, value, columns), schema, "Append", "None")
+    return process_with_state(stream, keys, RunningScanProcessor(order, value, columns), schema)
 
 
 def previous_row(stream: DataFrame, keys: list[str], order: list[str], fields: list[str]) -> DataFrame:
@@ -101,9 +101,8 @@ def previous_row(stream: DataFrame, keys: list[str], order: list[str], fields: l
     columns = list(dict.fromkeys(keys + order + [c for c in stream.columns if c not in keys + order]))
     field_schema = ", ".join(f"{f} {stream.schema[f].dataType.simpleString()}" for f in fields)
     extra = [T.StructField(f"prev_{f}", stream.schema[f].dataType) for f in fields]
-    return stream.groupBy(*keys).transformWithStateInPandas(
-        PreviousRowProcessor(order, fields, field_schema, columns), _schema(stream, columns, extra),
-        "Append", "None")
+    return process_with_state(
+        stream, keys, PreviousRowProcessor(order, fields, field_schema, columns), _schema(stream, columns, extra))
 
 
 class CountWindowProcessor(StatefulProcessor):
@@ -163,5 +162,4 @@ def count_windows_stream(stream: DataFrame, keys: list[str], order: str, value:
         T.StructField(f"last_{order}", stream.schema[order].dataType), T.StructField("n", T.IntegerType()),
         T.StructField("value_sum", T.LongType())])
     proc = CountWindowProcessor([order], value, order, size, slide, schema.fieldNames())
-    return stream.select(*keys, order, value).groupBy(*keys).transformWithStateInPandas(
-        proc, schema, "Append", "None")
+    return process_with_state(stream.select(*keys, order, value), keys, proc, schema)
