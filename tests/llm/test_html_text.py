@@ -56,6 +56,16 @@ def test_copies_are_passed_over(spark):
     assert {row.page_id: row.text.split("\n\n") for row in got} == want
 
 
+def test_marked_articles_are_compared_too(spark):
+    # Pages made up for the test: a menu without a telling name and a common sentence in the article; each links to a source of its own.
+    article = """<html><body><article><p>Story {0} begins.</p><p>All rights reserved.</p><p>See <a href="/x">the rules</a>.</p><p><a href="/s{0}">Source {0}</a></p>
+        <div><a href="/back">Back</a> | <a href="/on">Next</a></div></article></body></html>"""
+    rows = [(i, f"http://a.example/{i}", article.format(i)) for i in range(6)] + [(9, "http://alone.example/9", article.format(9))]
+    got = {row.page_id: row.text for row in html_text.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    text = "Story {0} begins.\n\nAll rights reserved.\n\nSee the rules.\n\nSource {0}"
+    assert got == {i: text.format(i) for i in range(6)} | {9: text.format(9) + "\n\nBack | Next"}
+
+
 def test_template_lines_of_neighbours_go(spark):
     rows = [(i, f"http://{host}/{folder}/{i:03d}", page(["Home", "About us", f"Story {i} of {host}", "It ends.", f"All rights {folder}"]), "t")
             for i, (host, folder) in enumerate((h, f) for h in ("a.example", "b.example") for f in ("x", "y") for _ in range(12))]

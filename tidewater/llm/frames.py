@@ -14,14 +14,15 @@ from tidewater.session import scratch_path
 BROADCAST_BYTES = 32 * 1024 * 1024
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write a frame as Parquet in the cluster's shared scratch folder and read it back.
 
     Later steps start from the files, so nothing before them runs again when
-    an executor is lost, or when several steps need the rows.
+    an executor is lost, or when several steps need the rows.  ``options`` go
+    to the Parquet writer.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

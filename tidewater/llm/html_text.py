@@ -1,11 +1,13 @@
 """Main text of web pages: element roles, and differences between neighbouring pages of a site.
 
 A page is read as blocks of text.  Blocks inside elements that are no article
-by their meaning (menus, footers, forms, ...) are dropped.  If the page marks
-its article, the article's blocks are its text.  If not, the page is compared
-with the page of the same host whose URL path is nearest: lines that the
-longest common subsequence of both pages aligns are template, and are deleted.
-Copies and near copies of a page share its article too, so they are passed over.
+by their meaning (menus, footers, forms, ...) are dropped, and so is what lies
+outside the article if the page marks one.  Then every page is compared with
+the page of the same host whose URL path is nearest: lines that the longest
+common subsequence of both pages aligns are template.  They are deleted, but in
+a marked article only if they are all links, as menus are: articles of a site
+may well share a sentence.  Copies and near copies of a page share its article
+too, so they are passed over.
 """
 
 from __future__ import annotations
@@ -60,25 +62,34 @@ def _apart(name: str, attributes: str, in_main: bool, nested: bool) -> bool:
 
 def blocks(page: str) -> tuple[list[str], bool]:
     """The visible blocks of a page that no element sets apart, and whether they lie in a marked article."""
-    found: list[tuple[bool, str]] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, set apart, in the article
-    apart, main, text, at = False, False, [], 0
+    found, marked = blocks_and_links(page)
+    return [line for line, _ in found], marked
+
+
+def blocks_and_links(page: str) -> tuple[list[tuple[str, bool]], bool]:
+    """Like ``blocks``, each block with whether all its words are links."""
+    found: list[tuple[bool, str, bool]] = []
+    stack: list[tuple[str, bool, bool, bool]] = []  # name, set apart, in the article, in a link
+    apart, main, link, text, unlinked, at = False, False, False, [], [], 0
 
     def end_block() -> None:
         if text:
             if line := " ".join(html.unescape("".join(text)).split()):
-                found.append((main, line))
+                found.append((main, line, len(unlinked) < len(text) and not re.search(r"\w", html.unescape("".join(unlinked)))))
             text.clear()
+            unlinked.clear()
 
     def leave(depth: int) -> None:
-        nonlocal apart, main
+        nonlocal apart, main, link
         del stack[depth:]
-        _, apart, main = stack[-1] if stack else ("", False, False)
+        _, apart, main, link = stack[-1] if stack else ("", False, False, False)
 
     while True:
         tag = TAG.search(page, at)
         if not apart:
             text.append(page[at:tag.start() if tag else len(page)])
+            if not link:
+                unlinked.append(text[-1])
         if not tag:
             break
         at = tag.end()
@@ -89,6 +100,7 @@ def blocks(page: str) -> tuple[list[str], bool]:
             end_block()
         elif name == "br":
             text.append(" ")
+            unlinked.append(" ")
         if closing:
             for depth in range(len(stack) - 1, -1, -1):
                 if stack[depth][0] == name:
@@ -107,13 +119,14 @@ def blocks(page: str) -> tuple[list[str], bool]:
                     break
                 if stack[depth][0] in HOLDERS:
                     break
-            nested = name == "article" and any(holder == name for holder, _, _ in stack)
+            nested = name == "article" and any(holder == name for holder, *_ in stack)
             apart = apart or _apart(name, attributes, main, nested)
             main = main or name in MAIN or 'role="main"' in attributes
-            stack.append((name, apart, main))
+            link = link or name == "a" and "href" in attributes.lower()
+            stack.append((name, apart, main, link))
     end_block()
-    inside = [line for in_main, line in found if in_main]
-    return (inside, True) if inside else ([line for _, line in found], False)
+    inside = [block for in_main, *block in found if in_main]
+    return (inside, True) if inside else ([block for _, *block in found], False)
 
 
 def common_lines(own: list[int], other: list[int]) -> list[int]:
@@ -205,29 +218,37 @@ def extract_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     def read_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            read = [blocks(page or "") for page in batch.column("html").to_pylist()]
-            lines = [[xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63) for line in own] for own, _ in read]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(lines, pa.list_(pa.int64())), pa.array([marked for _, marked in read], pa.bool_()),
-                                              pa.array([None if marked else "\n".join(own) for own, marked in read], pa.string())],
-                                             ["id", "url", "lines", "marked", "text"])
-
-    # Menus and articles that the page itself marks need no neighbour, so only unmarked pages are paired.
-    unmarked = saved(source.mapInArrow(read_lines, "id long, url string, lines array<long>, marked boolean, text string")
-                     .where("not marked and size(lines) > 0 and id is not null and url is not null").dropDuplicates(["id"]), "page-lines")
-    place = (unmarked.withColumn("host", F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)))
+            read = [blocks_and_links(page or "") for page in batch.column("html").to_pylist()]
+            lines = [[xxhash.xxh3_64_intdigest(line.encode("utf-8", "surrogatepass")) - (1 << 63) for line, _ in own] for own, _ in read]
+            loose = [[i for i, (_, links) in enumerate(own) if links or not marked] for own, marked in read]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("url"), pa.array(lines, pa.list_(pa.int64())), pa.array(loose, pa.list_(pa.int32())),
+                                              pa.array([marked for _, marked in read], pa.bool_()), pa.array(["\n".join(line for line, _ in own) for own, _ in read], pa.string())],
+                                             ["id", "url", "lines", "loose", "marked", "text"])
+
+    # Lines are loose if the page's own marks don't make them part of the article.
+    read = saved(source.mapInArrow(read_lines, "id long, url string, lines array<long>, loose array<int>, marked boolean, text string")
+                 .where("size(lines) > 0 and id is not null and url is not null").withColumn("mark", F.xxhash64("url", "text", "loose", "marked")), "page-blocks", compression="zstd")
+    # One page per id is compared.  Few ids repeat, so the texts need no shuffle for that.
+    repeated = saved(read.groupBy("id").agg(F.count("*").alias("rows"), F.min("mark").alias("first")).where("rows > 1"), "repeated-pages")
+    texts = join_checked(read, repeated, ["id"], "left", 32).where("first is null or first = mark")
+    compared = saved(texts.select("id", "url", "lines", "loose", "marked").dropDuplicates(["id"]), "page-lines")
+    # Pages of a host that mark their article have another template than those that don't, so each kind is a host of its own.
+    host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
+    place = (compared.withColumn("host", F.concat_ws("/", host, F.when(F.col("marked"), "article")))
              .withColumn("path", F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*://)?[^/?#]*([^?#]*)", 1)).select("id", "host", "path"))
-    copies = near_duplicates(unmarked, "id", "text", size=3, percent=90).select("id", F.col("component_id").alias("copy"))
+    copies = near_duplicates(texts, "id", "text", size=3, percent=90).select("id", F.col("component_id").alias("copy")).dropDuplicates(["id"])
     pairs = nearest_pages(place.join(copies, "id"))
 
     def template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             gone = [common_lines(own, other) for own, other in zip(batch.column("lines").to_pylist(), batch.column("other").to_pylist())]
-            gone = [[] if len(cut) == size else cut for cut, size in zip(gone, batch.column("size").to_pylist())]
+            gone = [[] if len(cut) == size else sorted(set(cut).intersection(loose))
+                    for cut, size, loose in zip(gone, batch.column("size").to_pylist(), batch.column("loose").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(gone, pa.list_(pa.int32()))], ["id", "gone"])
 
-    lines = unmarked.select("id", "lines")
-    gone = saved(pairs.join(lines, "id").join(lines.select(F.col("id").alias("near"), F.col("lines").alias("other")), "near")
-                 .select("id", "lines", "other", F.size("lines").alias("size")).mapInArrow(template, "id long, gone array<int>").where("size(gone) > 0"), "template-lines")
+    lines = compared.select("id", "lines")
+    gone = saved(pairs.join(compared.select("id", "lines", "loose"), "id").join(lines.select(F.col("id").alias("near"), F.col("lines").alias("other")), "near")
+                 .select("id", "lines", "loose", "other", F.size("lines").alias("size")).mapInArrow(template, "id long, gone array<int>").where("size(gone) > 0"), "template-lines")
 
     def write_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
