@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.test_ngram_join import WORD, shingles
 from tidewater.llm import line_dedup
+from tidewater.llm.tiles import tile_pairs
 
 
 def brute(rows, percent=80, min_words=1):
@@ -62,3 +65,15 @@ def test_texts_lose_exactly_those_lines(spark):
 
 def test_empty_table(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_many_tiles_are_compared_at_once():
+    # Two thousand tiles of three rows, then one of two blocks, whose own rows do not meet.
+    cuts = np.array([*range(0, 6001, 3), 6004])
+    split = np.arange(6004) >= 6000
+    table = pa.table({"tile_i": np.zeros(6004, int), "tile_j": split.astype(int), "tile_b": np.where(split, np.arange(6004) % 2, 0)})
+    steps = list(tile_pairs(table, cuts))
+    assert len(steps) == 1
+    pairs = {(int(i), int(j)) for i, j in zip(*steps[0])}
+    assert pairs == ({(i + a, i + b) for i in range(0, 6000, 3) for a, b in ((0, 1), (0, 2), (1, 2))}
+                     | {(6000, 6001), (6000, 6003), (6001, 6002), (6002, 6003)})

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidewater.llm.frames import join_checked, saved, slices
-from tidewater.llm.tiles import fitting_pairs, map_tiles, tiled
+from tidewater.llm.tiles import map_tile_batches, tile_pairs, tiled
 from tidewater.llm.tokens import line_sets, meeting_rows, token_rarity
 
 BLOCK = 512
@@ -27,38 +27,57 @@ LINE = ["id", "line"]
 LINE_SET = [*LINE, "sig"]
 # Bits of the bitmap that is kept for every line.
 STORED_BITS = 512
-
-
-def later_matches(order: np.ndarray, sets: list[np.ndarray], at: np.ndarray, block: np.ndarray | None, percent: int) -> np.ndarray:
-    """Which rows match a row that comes earlier in ``order``.
-
-    ``at`` is the place of the shared token in each set.  With ``block``, only
-    rows of different blocks are compared.
-    """
-    sizes = np.array([len(tokens) for tokens in sets], dtype=np.int64)
-    left = sizes - at
-    removed = np.zeros(len(sets), dtype=bool)
-    for i in range(len(sets)):
-        # Up to the shared token nothing else is shared, or the pair meets at an earlier token.
-        most = np.minimum(left[i], left)
-        fits = (order < order[i]) & (100 * most >= percent * (sizes[i] + sizes - most))
-        if block is not None:
-            fits &= block != block[i]
-        for j in np.flatnonzero(fits):
-            a, b = (i, j) if sizes[i] < sizes[j] else (j, i)
-            near = np.minimum(np.searchsorted(sets[b], sets[a]), sizes[b] - 1)
-            same = int(np.count_nonzero(sets[b][near] == sets[a]))
-            if 100 * same >= percent * (sizes[i] + sizes[j] - same):
-                removed[i] = True
-                break
+# Tokens that are looked up at once.
+TOKENS = 1 << 20
+
+
+def _may_match(n: np.ndarray, at: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs the sizes ``n`` of their sets and the places ``at`` of the shared token in them leave possible."""
+    # Up to the shared token nothing else is shared, or the pair meets at an earlier token.
+    most = np.minimum((n - at)[left], (n - at)[right])
+    return 100 * most >= percent * (n[left] + n[right] - most)
+
+
+def _shared(keys: np.ndarray, codes: np.ndarray, first: np.ndarray, span: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens the sets of each pair share; ``keys`` are ``row * span + code`` of all sets, ascending."""
+    sizes = np.diff(first)[left]
+    ends = np.cumsum(sizes)
+    wanted = codes[np.arange(ends[-1]) + np.repeat(first[left] - ends + sizes, sizes)] + np.repeat(right * span, sizes)
+    found = keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+    return np.add.reduceat(found, ends - sizes, dtype=np.int64)
+
+
+def later_matches(table: pa.Table, cuts: np.ndarray, percent: int) -> np.ndarray:
+    """Which rows of a batch of tiles match a row of their tile that comes earlier by id and line."""
+    ids, lines, at = (table.column(name).to_numpy().astype(np.int64) for name in (*LINE, "at"))
+    sets = table.column("tokens").to_pylist()
+    first = np.concatenate([[0], np.cumsum([len(tokens) // 8 for tokens in sets])])
+    distinct, codes = np.unique(np.frombuffer(b"".join(sets), dtype=np.int64), return_inverse=True)
+    n, span = np.diff(first), len(distinct)
+    # Tokens ascend within a set, so their numbers do too.
+    keys = np.repeat(np.arange(len(n)) * span, n) + codes
+    removed = np.zeros(len(n), dtype=bool)
+    for left, right in tile_pairs(table, cuts):
+        fits = _may_match(n, at, left, right, percent) & ((ids[left] != ids[right]) | (lines[left] != lines[right]))
+        left, right = left[fits], right[fits]
+        swap = (ids[left] > ids[right]) | ((ids[left] == ids[right]) & (lines[left] > lines[right]))
+        early, late = np.where(swap, right, left), np.where(swap, left, right)
+        order = np.argsort(late, kind="stable")
+        early, late = early[order], late[order]
+        # A row is done with its first match, so its pairs are compared a few at a time, each time twice as many.
+        turn, step = np.arange(len(late)) - np.searchsorted(late, late), 1
+        while len(late):
+            now = turn < step
+            a, b = early[now], late[now]
+            for some in np.array_split(np.arange(len(a)), 1 + int(n[a].sum()) // TOKENS):
+                if len(some):
+                    same = _shared(keys, codes, first, span, a[some], b[some])
+                    removed[b[some][100 * same >= percent * (n[a[some]] + n[b[some]] - same)]] = True
+            rest = ~now & ~removed[late]
+            early, late, turn, step = early[rest], late[rest], turn[rest], 2 * step
     return removed
 
 
-def _blocks_meet(tile: pa.Table) -> bool:
-    """Whether a tile compares two blocks of a hot token with each other."""
-    return tile.column("tile_i")[0].as_py() != tile.column("tile_j")[0].as_py()
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80, min_words: int = 1) -> DataFrame:
     """``<id>, lines``: the numbers (from 0) of each document's lines that match an earlier line.
 
@@ -86,32 +105,40 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  found.bitmaps(STORED_BITS).take(pa.array(keep))],
                 [*LINE, "sig", "sig2", "n", "prefix", "bits"])
 
-    rows = saved(source.mapInArrow(features, "id long, line int, sig long, sig2 long, n int, prefix array<long>, bits binary"), "lines")
-    first = F.min(F.struct(*LINE)).alias("first")
-    folded = saved(rows.groupBy("sig", "sig2").agg(first, F.count("*").alias("copies")).where("copies > 1")
-                   .select("sig", "sig2", "first"), "copied-lines")
-    copies = saved(join_checked(rows.select(*LINE, "sig", "sig2"), folded, ["sig", "sig2"], "inner", 64)
-                   .where(F.struct(*LINE) != F.col("first")).select(*LINE).distinct(), "later-copies")
-
-    # Lines with equal sets are represented by one row at their first place, also if rows of the table repeat that place.
-    classed = join_checked(rows.select(*LINE, "sig", "sig2", "n", "prefix"), folded, ["sig", "sig2"], "left", 64)
-    heads = classed.where("first is null").unionByName(classed.where(F.struct(*LINE) == F.col("first")).dropDuplicates(["sig", "sig2"]))
+    # Rows of the table can repeat an id and a text, so each line has a number of its own too.
+    rows = saved(source.mapInArrow(features, "id long, line int, sig long, sig2 long, n int, prefix array<long>, bits binary")
+                 .withColumn("row", F.monotonically_increasing_id()), "lines")
+    shared = saved(rows.groupBy("sig", "sig2").agg(F.count("*").alias("copies")).where("copies > 1").select("sig", "sig2"), "shared-sets")
+    equal = saved(join_checked(rows.select(*LINE, "row", "sig", "sig2"), shared, ["sig", "sig2"], "inner", 32), "equal-lines")
+    first = saved(equal.groupBy("sig", "sig2").agg(F.min(F.struct(*LINE, "row")).alias("first")), "first-lines")
+    later = saved(join_checked(equal, first, ["sig", "sig2"], "inner", 64).where(F.struct(*LINE, "row") != F.col("first")), "later-lines")
+    copies = later.where((F.col("id") != F.col("first.id")) | (F.col("line") != F.col("first.line"))).select(*LINE)
+
+    # Lines with equal sets are represented by the first.
+    heads = join_checked(rows.select(*LINE, "row", "sig", "n", "prefix"), later.select("row"), ["row"], "left_anti", 32)
     index = heads.select(*LINE_SET, "n", F.posexplode("prefix").alias("at", "token"))
     met = saved(meeting_rows(index, "sig", percent, BLOCK), "met")
     met_lines = saved(met.select(*LINE_SET).distinct(), "met-lines")
     stored = join_checked(rows.select(*LINE_SET, "bits"), met_lines, LINE_SET, "left_semi", 32).dropDuplicates(LINE_SET)
 
-    def thin_out(tile: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(tile.column("bits").to_pylist()), dtype=np.uint64).reshape(len(tile), -1)
-        fits = np.zeros(len(tile), dtype=bool)
-        apart = tile.column("tile_b").to_numpy() if _blocks_meet(tile) else np.full(len(tile), -1)
-        for left, right in fitting_pairs(tile.column("n").to_numpy().astype(np.int64), bits, apart, percent):
-            fits[left] = fits[right] = True
-        return tile.drop_columns(["bits", "_batch"]).filter(pa.array(fits)).select([*LINE_SET, "at", "token", "tile_b", "tile_i", "tile_j"])
+    def thin_out(table: pa.Table, cuts: np.ndarray) -> pa.Table:
+        bits = np.frombuffer(b"".join(table.column("bits").to_pylist()), dtype=np.uint64).reshape(len(table), -1)
+        n, at = (table.column(name).to_numpy().astype(np.int64) for name in ("n", "at"))
+        ones = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        near = np.zeros(len(table), dtype=bool)
+        for left, right in tile_pairs(table, cuts):
+            fits = _may_match(n, at, left, right, percent)
+            left, right = left[fits], right[fits]
+            both = np.bitwise_count(bits[left] & bits[right]).sum(axis=1, dtype=np.int64)
+            # A bit that only one side sets stands for a token or more that only this side has.
+            most = np.minimum(n[left] - ones[left], n[right] - ones[right]) + both
+            fits = 100 * most >= percent * (n[left] + n[right] - most)
+            near[left[fits]] = near[right[fits]] = True
+        return table.filter(pa.array(near)).select([*LINE_SET, "at", "token", "tile_b", "tile_i", "tile_j"])
 
     # Small bitmaps rule out most rows that share a token, so few lines have to be read again for their whole sets.
-    near = saved(map_tiles(tiled(met.drop("rows"), ["token"], "sig", BLOCK).join(stored, LINE_SET), ["token"], met.count(), thin_out,
-                           "id long, line int, sig long, at int, token long, tile_b int, tile_i int, tile_j int"), "near")
+    near = saved(map_tile_batches(tiled(met.drop("rows"), ["token"], "sig", BLOCK).join(stored, LINE_SET), ["token"], met.count(), thin_out,
+                                  "id long, line int, sig long, at int, token long, tile_b int, tile_i int, tile_j int"), "near")
     wanted = saved(near.groupBy("id").agg(F.collect_set("line").alias("wanted")), "near-lines")
 
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +152,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     sets = join_checked(source, wanted, ["id"], "inner", 128).mapInArrow(arrays, "id long, line int, sig long, tokens binary").dropDuplicates(LINE_SET)
 
-    def remove(tile: pa.Table) -> pa.Table:
-        places = np.rec.fromarrays([tile.column("id").to_numpy(), tile.column("line").to_numpy()])
-        order = np.unique(places, return_inverse=True)[1]
-        found = later_matches(order, [np.frombuffer(value, dtype=np.int64) for value in tile.column("tokens").to_pylist()],
-                              tile.column("at").to_numpy(), tile.column("tile_b").to_numpy() if _blocks_meet(tile) else None, percent)
-        return tile.select(LINE).filter(pa.array(found))
+    def remove(table: pa.Table, cuts: np.ndarray) -> pa.Table:
+        return table.select(LINE).filter(pa.array(later_matches(table, cuts, percent)))
 
-    matched = map_tiles(near.join(sets, LINE_SET), ["token"], near.count(), remove, "id long, line int")
+    matched = map_tile_batches(near.join(sets, LINE_SET), ["token"], near.count(), remove, "id long, line int")
     return (copies.unionAll(matched).groupBy("id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
             .withColumnRenamed("id", id_col))
 

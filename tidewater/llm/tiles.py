@@ -14,6 +14,8 @@ from tidewater.session import shuffle_partitions
 # Small tiles are handed to Python in batches of about this many rows.
 BATCH_ROWS = 20_000
 TILE = ["tile_i", "tile_j"]
+# Pairs of rows that are compared at once.
+PAIRS = 1 << 17
 # So many of a row's first tokens tell whether a pair met before, and so many of them are compared in a tile.  Fewer
 # only mean that some pairs are looked at again.
 FIRST_TOKENS, COMPARED_TOKENS = 32, 1024
@@ -35,14 +37,12 @@ def tiled(rows: DataFrame, keys: list[str], row_key: str, block: int) -> DataFra
             .drop("_rows", "_blocks", "_other"))
 
 
-def _each_tile(table: pa.Table, keys: list[str]) -> Iterator[pa.Table]:
+def _by_tile(table: pa.Table, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows ordered by tile, and where each tile starts, with the number of rows at the end."""
     columns = [table.column(key).to_numpy() for key in keys]
     order = np.lexsort(columns)
     new = np.any([np.diff(column[order]) != 0 for column in columns], axis=0)
-    table = table.take(pa.array(order))
-    cuts = [0, *(np.flatnonzero(new) + 1).tolist(), len(table)]
-    for start, end in zip(cuts, cuts[1:]):
-        yield table.slice(start, end - start)
+    return table.take(pa.array(order)), np.concatenate([[0], np.flatnonzero(new) + 1, [len(table)]])
 
 
 def map_tiles(rows: DataFrame, keys: list[str], count: int, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
@@ -50,14 +50,42 @@ def map_tiles(rows: DataFrame, keys: list[str], count: int, work: Callable[[pa.T
 
     Tiles are whole numbers of rows with equal ``keys``, ``tile_i`` and ``tile_j``, and tasks take many of them at once.
     """
+    def run(table: pa.Table, cuts: np.ndarray) -> pa.Table:
+        return pa.concat_tables([work(table.slice(start, end - start)) for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist())])
+
+    return map_tile_batches(rows, keys, count, run, schema)
+
+
+def map_tile_batches(rows: DataFrame, keys: list[str], count: int, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """``map_tiles`` for work on many tiles in one call: it gets their rows in order, and where each tile starts and the last ends."""
     batches = max(shuffle_partitions(rows.sparkSession), -(-count // BATCH_ROWS))
 
     def run(table: pa.Table) -> pa.Table:
-        return pa.concat_tables([work(tile) for tile in _each_tile(table, [*keys, *TILE])])
+        return work(*_by_tile(table, [*keys, *TILE]))
 
     return rows.withColumn("_batch", F.pmod(F.xxhash64(*keys, *TILE), F.lit(batches))).groupBy("_batch").applyInArrow(run, schema)
 
 
+def tile_pairs(table: pa.Table, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of rows that meet in the tiles of a batch, about ``PAIRS`` at a time.
+
+    In a tile of two blocks, only rows of different blocks meet.
+    """
+    rows = np.arange(len(table))
+    apart = table.column("tile_i").to_numpy() != table.column("tile_j").to_numpy()
+    block = table.column("tile_b").to_numpy()
+    counts = np.repeat(cuts[1:], np.diff(cuts)) - rows - 1
+    before = np.concatenate([[0], np.cumsum(counts)])
+    start = 0
+    while start < len(rows):
+        end = max(start + 1, int(np.searchsorted(before, before[start] + PAIRS, side="right")) - 1)
+        left = np.repeat(rows[start:end], counts[start:end])
+        right = np.arange(before[start], before[end]) - before[left] + left + 1
+        meet = ~apart[left] | (block[left] != block[right])
+        yield left[meet], right[meet]
+        start = end
+
+
 def fitting_pairs(sizes: np.ndarray, bits: np.ndarray, apart: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs ``i < j`` of a tile whose bitmaps allow a similarity of ``percent``.
 

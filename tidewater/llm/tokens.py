@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,18 @@ class Rarity:
     common: np.ndarray
     levels: np.ndarray
 
+    @cached_property
+    def ranks(self) -> np.ndarray:
+        """The places of the common tokens in ascending order of their hashes."""
+        return np.argsort(self.common)
+
+    @cached_property
+    def low_bits(self) -> np.ndarray:
+        """Which lowest bits common tokens have."""
+        held = np.zeros(_LOW_BITS + 1, dtype=bool)
+        held[self.common & _LOW_BITS] = True
+        return held
+
 
 @dataclass
 class TokenSets:
@@ -68,11 +81,10 @@ class TokenSets:
 
     def bitmaps(self, width: int) -> pa.Array:
         """A hashed bitmap of ``width`` bits per set."""
-        words_each = width // 64
         bit = ((self.tokens * 0x9E3779B97F4A7C1) >> 20) & (width - 1)
-        out = np.zeros(len(self.first[1:]) * words_each, dtype=np.uint64)
-        owner = np.repeat(np.arange(len(self.first) - 1), self.sizes())
-        np.bitwise_or.at(out, owner * words_each + (bit >> 6), np.uint64(1) << (bit & 63).astype(np.uint64))
+        held = np.zeros((len(self.first) - 1) * width, dtype=bool)
+        held[np.repeat(np.arange(len(self.first) - 1) * width, self.sizes()) + bit] = True
+        out = np.packbits(held, bitorder="little")
         return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width // 8), len(self.first) - 1, [None, pa.py_buffer(out)]).cast(pa.binary())
 
     def scaled_bitmaps(self, least: int, most: int) -> pa.Array:
@@ -109,19 +121,17 @@ def token_sets(hashes: np.ndarray, first: np.ndarray, size: int, rarity: Rarity)
     tokens[:len(levels)] |= levels << _LEVEL_AT
     if len(common):
         # The lowest bits rule out nearly all tokens that are not common, so few are searched for.
-        maybe = np.zeros(_LOW_BITS + 1, dtype=bool)
-        maybe[common & _LOW_BITS] = True
-        at = np.flatnonzero(maybe[hashed & _LOW_BITS])
-        ranks = np.argsort(common)
+        at, ranks = np.flatnonzero(rarity.low_bits[hashed & _LOW_BITS]), rarity.ranks
         near = np.minimum(np.searchsorted(common, hashed[at], sorter=ranks), len(common) - 1)
         hit = common[ranks[near]] == hashed[at]
         tokens[at[hit]] = _COMMON | ranks[near[hit]] << _RANK_AT | hashed[at[hit]] & ((1 << _RANK_AT) - 1)
     # One sort by owner and the upper bits of the token is right but for rare ties.
-    if len(counts) < 1 << 19:
-        order = np.argsort(owner << 44 | tokens >> 19)
-    if len(counts) >= 1 << 19 or np.any((np.diff(tokens[order]) < 0) & (np.diff(owner[order]) == 0)):
+    order = np.argsort(owner << 44 | tokens >> 19) if len(counts) < 1 << 19 else np.lexsort((tokens, owner))
+    ordered, owners = tokens[order], owner[order]
+    if np.any((ordered[1:] < ordered[:-1]) & (owners[1:] == owners[:-1])):
         order = np.lexsort((tokens, owner))
-    tokens, owner = tokens[order], owner[order]
+        ordered, owners = tokens[order], owner[order]
+    tokens, owner = ordered, owners
     new = np.ones(len(tokens), dtype=bool)
     new[1:] = (tokens[1:] != tokens[:-1]) | (owner[1:] != owner[:-1])
     return TokenSets(tokens[new], np.searchsorted(owner[new], np.arange(len(counts) + 1)))

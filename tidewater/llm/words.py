@@ -34,6 +34,10 @@ def mix(value: np.ndarray) -> np.ndarray:
     return value
 
 
+# What the hash of a run starts from, by the run's size.
+_SEEDS = mix(np.arange(LONG_RUN + 1, dtype=np.uint64) + _M1)
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes stand between words: space, and tab to carriage return."""
     return (data == 0x20) | (data - np.uint8(0x09) < 5)  # bytes below tab wrap around
@@ -67,11 +71,13 @@ class Texts:
 def run_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each run of bytes ``data[start:end]``."""
     sizes = ends - starts
-    out = mix(sizes.astype(np.uint64) + _M1)
+    out = _SEEDS[np.minimum(sizes, LONG_RUN)]
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     lanes = np.ndarray((len(data) + 1,), dtype="<u8", buffer=padded, strides=(1,))
-    live = np.flatnonzero((sizes > 0) & (sizes <= LONG_RUN))
-    at = 0
+    usual = (sizes > 0) & (sizes <= LONG_RUN)
+    # Most words end within the first eight bytes, so these are hashed for all runs without picking any.
+    np.copyto(out, mix(out ^ (lanes[starts] & _MASKS[np.minimum(sizes, 8)])), where=usual)
+    live, at = np.flatnonzero(usual & (sizes > 8)), 8
     while len(live):
         left = sizes[live] - at
         out[live] = mix(out[live] ^ (lanes[starts[live] + at] & _MASKS[np.minimum(left, 8)]))
@@ -135,8 +141,9 @@ def windows(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarra
     counts = np.maximum(np.diff(first) - size + 1, 0)
     begin = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
     at = np.arange(begin[-1]) + np.repeat(first[:-1] - begin[:-1], counts)
-    out = np.full(len(at), np.uint64(size), dtype=np.uint64)
+    count = max(len(hashes) - size + 1, 0)
+    out = np.full(count, np.uint64(size), dtype=np.uint64)
     for i in range(size):
         out *= _M1
-        out += hashes[at + i]
-    return mix(out), begin
+        out += hashes[i:i + count]
+    return mix(out[at]), begin
